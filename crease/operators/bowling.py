@@ -277,3 +277,19 @@ def bowler_dismissals(d: DataFrame) -> DataFrame:
 def distinct_bowlers(d: DataFrame) -> DataFrame:
     """Each distinct bowler value once (NULL included), for report pickers."""
     return d.select(BOWLER).distinct()
+
+
+#: Overs treated as the death overs by default.
+DEATH_OVERS = (16, 20)
+
+
+def death_overs_strike_rate(d: DataFrame, lo: int = DEATH_OVERS[0], hi: int = DEATH_OVERS[1]) -> DataFrame:
+    """Batting strike rate per batsman on balls of overs ``lo`` to ``hi``; highest first.
+
+    Every ball counts, wides included. The over filter is a plain range
+    predicate, pushed into the Parquet scan.
+    """
+    death = d.where(F.col(R.over).between(lo, hi))
+    agg = death.groupBy("batsman").agg(M.bat_runs(R).alias("_runs"), M.counted_deliveries(R).alias("_balls"))
+    out = agg.select("batsman", M.dot_percentage_from(F.col("_runs"), F.col("_balls")).alias("death_over_strike_rate"))
+    return _desc(out, "death_over_strike_rate", "batsman")

@@ -89,3 +89,7 @@ def dismissal_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bowler_dismissals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bowler_dismissals(inputs.deliveries(spark, tables_dir))
+
+
+def death_overs_strike_rate(spark: SparkSession, tables_dir: str, lo: int = 16, hi: int = 20) -> DataFrame:
+    return B.death_overs_strike_rate(inputs.deliveries(spark, tables_dir), lo, hi)
