@@ -79,9 +79,12 @@ def expect_all_or_drop(
     """
     if log is not None:
         df = log.observe(df, dataset, rules)
+    # A WHERE clause already drops rows whose condition is NULL, so the raw
+    # predicates are used: they reach the Parquet scan as pushed filters.
     keep = None
     for cond in rules.values():
-        keep = holds(cond) if keep is None else keep & holds(cond)
+        col = F.expr(cond) if isinstance(cond, str) else cond
+        keep = col if keep is None else keep & col
     return df if keep is None else df.where(keep)
 
 
