@@ -280,20 +280,34 @@ def batting_run_progression(b: DataFrame, m: DataFrame, batsman_name: str) -> Da
 
 
 #: SQL body of the ``runs_summary`` table function (one player's progression).
+#: Running totals and innings numbers are computed on one row per match date
+#: (bounded by the calendar) and joined back, so no window sorts all of one
+#: player's innings in a single task.
 RUN_PROGRESSION_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(batsman_name STRING)
 RETURNS TABLE (id INT, match_key STRING, match_date DATE, location_match STRING, R INT, cumulative_runs INT)
 RETURN
+  WITH innings AS (
+    SELECT b.match_key, m.match_date, m.ground, b.runs_scored
+    FROM {batting} b
+    JOIN {matches} m ON b.match_key = m.match_key
+    WHERE b.batsmen = batsman_name
+  ),
+  per_day AS (
+    SELECT match_date,
+      SUM(day_runs) OVER (ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_runs,
+      SUM(day_innings) OVER (ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - day_innings AS before
+    FROM (SELECT match_date, SUM(runs_scored) AS day_runs, COUNT(*) AS day_innings FROM innings GROUP BY match_date)
+  )
   SELECT
-    ROW_NUMBER() OVER (ORDER BY m.match_date, b.match_key, b.runs_scored, m.ground) AS id,
-    CAST(b.match_key AS STRING) AS match_key,
-    m.match_date,
-    m.ground AS location_match,
-    b.runs_scored AS R,
-    SUM(b.runs_scored) OVER (ORDER BY m.match_date) AS cumulative_runs
-  FROM {batting} b
-  JOIN {matches} m ON b.match_key = m.match_key
-  WHERE b.batsmen = batsman_name
+    d.before + ROW_NUMBER() OVER (PARTITION BY i.match_date ORDER BY i.match_key, i.runs_scored, i.ground) AS id,
+    CAST(i.match_key AS STRING) AS match_key,
+    i.match_date,
+    i.ground AS location_match,
+    i.runs_scored AS R,
+    d.cumulative_runs
+  FROM innings i
+  JOIN per_day d ON i.match_date = d.match_date
 """
 
 

@@ -131,5 +131,7 @@ def batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack ``<tables_dir>/raw_archives.parquet`` into the landing area; return its records."""
     archives = read_table(spark, tables_dir, "raw_archives")
-    landing = load_landing(spark, archives, f"{work_dir(spark, 'zip_ingest')}/landing")
-    return A.archive_records(scan_table(spark, landing))
+    landed = scan_table(spark, load_landing(spark, archives, f"{work_dir(spark, 'zip_ingest')}/landing"))
+    for row in A.archive_issues(landed).limit(20).collect():
+        log.warning("archive issue: %s %s: %s", row["path"], row["member"], row["issue"])
+    return A.archive_records(landed)
