@@ -274,9 +274,19 @@ def bowler_dismissals(d: DataFrame) -> DataFrame:
     return _desc(agg, "wickets_taken")
 
 
+def distinct_values(df: DataFrame, column: str | Column) -> DataFrame:
+    """Each distinct value of one column once (NULL included), as a table, for report pickers.
+
+    Serves the player, bowler and season choice lists of the reports; the
+    list stays a DataFrame (a partially aggregated distinct), never a
+    driver-side collection.
+    """
+    return df.select(column).distinct()
+
+
 def distinct_bowlers(d: DataFrame) -> DataFrame:
-    """Each distinct bowler value once (NULL included), for report pickers."""
-    return d.select(BOWLER).distinct()
+    """Each distinct bowler value once (NULL included)."""
+    return distinct_values(d, BOWLER)
 
 
 #: Overs treated as the death overs by default.
