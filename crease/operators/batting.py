@@ -4,9 +4,9 @@ Input is silver batting (:func:`crease.operators.cleaning.silver_batting`):
 one row per player innings with ``runs_scored`` and ``balls_faced``.
 Repeated rows count again. Player names are compared exactly.
 
-Two families of figures exist, as in the source notebooks and SQL:
+Two families of figures exist:
 
-* notebook figures (``batting_average_by_year`` ...) divide runs by innings
+* innings figures (``batting_average_by_year`` ...) divide runs by innings
   rows and round the double quotient;
 * the career card divides runs by dismissals and rounds the exact decimal
   quotient.
@@ -39,7 +39,7 @@ def _desc(df: DataFrame, metric: str, *keys: str) -> DataFrame:
     return df.orderBy(F.col(metric).desc(), *[F.col(k).asc() for k in keys])
 
 
-# ------------------------------------------------------ notebook figures
+# ------------------------------------------------------- innings figures
 def batting_average_by_year(b: DataFrame, player=ALL, year=ALL) -> DataFrame:
     """Runs, innings and runs per innings per player and calendar year."""
     b = optional_filter(b, player=player, year=year)

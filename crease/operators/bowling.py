@@ -11,7 +11,7 @@ ever smaller aggregates (over -> bowler and match -> bowler and figure ->
 bowler) instead of joining ten separate aggregates.
 
 "Sparse" metrics have no row (or NULL in the fact table) when the count is
-zero, as the source pipeline's inner joins produced.
+zero, as the established fact table shows them.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def bowler_maidens(d: DataFrame, min_balls: int = 1) -> DataFrame:
     """Over groups with no runs conceded and at least ``min_balls`` balls; most first.
 
     With the default ``min_balls=1`` any over group counts, complete or not,
-    as in the source pipeline; ``min_balls=6`` counts complete overs only.
+    the default; ``min_balls=6`` counts complete overs only.
     """
     overs = _over_runs(d)
     maiden = (F.col("over_runs") == 0) & (F.col("over_balls") >= F.lit(min_balls))
@@ -248,9 +248,9 @@ def bowling_facts(d: DataFrame, fill_zero: bool = False) -> DataFrame:
     return facts.select(*FACT_COLUMNS)
 
 
-# ------------------------------------------------------ notebook analyses
+# ---------------------------------------------------- ball-level analyses
 def bowler_runs_scaled(d: DataFrame) -> DataFrame:
-    """``Bowling_average`` = total runs conceded / 10, unrounded (the notebook's figure)."""
+    """``Bowling_average`` = total runs conceded / 10, unrounded (an established dashboard figure)."""
     return d.groupBy(BOWLER).agg((M.total_runs(R).cast("double") / F.lit(10.0)).alias("Bowling_average"))
 
 
@@ -303,3 +303,49 @@ def death_overs_strike_rate(d: DataFrame, lo: int = DEATH_OVERS[0], hi: int = DE
     agg = death.groupBy("batsman").agg(M.bat_runs(R).alias("_runs"), M.counted_deliveries(R).alias("_balls"))
     out = agg.select("batsman", M.dot_percentage_from(F.col("_runs"), F.col("_balls")).alias("death_over_strike_rate"))
     return _desc(out, "death_over_strike_rate", "batsman")
+
+
+#: Phases of a T20 innings by over number: powerplay, middle overs, death overs.
+PHASES = (("powerplay", 1, 6), ("middle", 7, 15), ("death", 16, 20))
+
+
+def _phase() -> Column:
+    over = F.col(R.over)
+    phase = None
+    for name, lo, hi in PHASES:
+        phase = (F.when if phase is None else phase.when)(over.between(lo, hi), F.lit(name))
+    return phase
+
+
+def bowler_phase_economy(d: DataFrame) -> DataFrame:
+    """Balls, runs conceded, runs per over and dot-ball share per bowler and innings phase.
+
+    Runs conceded are total runs (extras included) and the rate is per six
+    balls, the usual figure for choosing who bowls the powerplay, middle and
+    death overs. One aggregate over (bowler, phase).
+    """
+    agg = d.groupBy(BOWLER, _phase().alias("phase")).agg(
+        M.balls(R).alias("balls"), M.total_runs(R).alias("runs_conceded"), M.dot_balls(R).alias("dots")
+    )
+    return agg.select(
+        BOWLER,
+        "phase",
+        "balls",
+        "runs_conceded",
+        round2(ratio(F.col("runs_conceded"), F.col("balls")) * F.lit(6.0)).alias("runs_per_over"),
+        M.dot_percentage_from(F.col("dots"), F.col("balls")).alias("dot_ball_percentage"),
+    )
+
+
+def batting_partnerships(d: DataFrame) -> DataFrame:
+    """Runs and balls per batting pair and innings.
+
+    A pair is the two batsmen at the crease (striker and non-striker, in
+    either order); runs are total runs, extras included, as partnerships are
+    usually counted. One aggregate over (match, innings, pair).
+    """
+    a, b = F.col("batsman"), F.col("non_striker")
+    agg = d.groupBy(
+        R.match, R.innings, F.least(a, b).alias("batsman_1"), F.greatest(a, b).alias("batsman_2")
+    ).agg(M.total_runs(R).alias("partnership_runs"), M.balls(R).alias("balls"))
+    return agg

@@ -90,7 +90,7 @@ def silver_matches(
     Steps, in order: drop rows breaking the three rules; keep one of each set
     of rows equal in every column; ``winner`` ``'NONE'`` becomes NULL;
     ``toss_winner_code`` becomes NULL where it was ``'NONE'`` and otherwise
-    takes the cleaned winner, as the source pipeline does. With
+    takes the cleaned winner (the established silver table). With
     ``preserve_toss_winner`` the toss column keeps the real toss winner
     (``'NONE'`` still becomes NULL). With ``resolve_sentinels=False`` both
     columns are left as text.

@@ -2,8 +2,8 @@
 
 Input is silver matches (:func:`crease.operators.cleaning.silver_matches`):
 validated, whole-row duplicates removed, ``'NONE'`` turned into NULL and,
-by default, the toss column overwritten with the winner as the source
-pipeline does. Rows of one match that differ elsewhere all count.
+by default, the toss column overwritten with the winner (the established
+silver table). Rows of one match that differ elsewhere all count.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def team_wins(m: DataFrame, null_safe: bool = False) -> DataFrame:
     """Total wins per team over both team columns.
 
     One aggregate over both sides of each match replaces two aggregates and
-    a full outer join. By default the source pipeline's results are kept: a
+    a full outer join. By default the established gold figures are kept: a
     team seen only as ``team_1`` gets a NULL total, and one seen only as
     ``team_2`` gets a NULL name and total. ``null_safe`` names every team and
     counts missing sides as 0.
@@ -101,3 +101,22 @@ def toss_success(m: DataFrame, denominator: str = "all_matches") -> DataFrame:
         )
         return per_team.withColumn("success_rate", ratio(F.col("count"), F.col("tosses_won")) * F.lit(100.0))
     raise ValueError(f"unknown denominator {denominator!r}")
+
+
+def team_season_record(m: DataFrame) -> DataFrame:
+    """Matches, wins, losses and matches without a winner per team and season.
+
+    Each match row counts once for each of its two teams; a loss is a match
+    the other team won. One aggregate over both sides of every match row.
+    """
+    sides = F.array(
+        F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("opponent")),
+        F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("opponent")),
+    )
+    rows = m.select("season", "winner", F.inline(sides))
+    return rows.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner") == F.col("team")).alias("wins"),
+        F.count_if(F.col("winner") == F.col("opponent")).alias("losses"),
+        F.count_if(F.col("winner").isNull()).alias("no_result"),
+    )

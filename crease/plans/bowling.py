@@ -93,3 +93,11 @@ def bowler_dismissals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def death_overs_strike_rate(spark: SparkSession, tables_dir: str, lo: int = 16, hi: int = 20) -> DataFrame:
     return B.death_overs_strike_rate(inputs.deliveries(spark, tables_dir), lo, hi)
+
+
+def bowler_phase_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.bowler_phase_economy(inputs.deliveries(spark, tables_dir))
+
+
+def batting_partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.batting_partnerships(inputs.deliveries(spark, tables_dir))

@@ -46,3 +46,7 @@ def toss_success_preserved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toss_success_over_tosses_won(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MA.toss_success(inputs.matches(spark, tables_dir, preserve_toss_winner=True), denominator="tosses_won")
+
+
+def team_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MA.team_season_record(inputs.matches(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crease.plans import batting
-from crease.plans.reference_sql import statement
+from crease.plans.statements import statement
 from tests.compare import assert_same
 
 REPORTS = {

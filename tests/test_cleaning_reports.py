@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crease.operators import cleaning
 from crease.operators.quality import ExpectationFailed, QualityLog, expect_all_or_drop, expect_or_fail
 from crease.plans import cleaning as plans
-from crease.plans.reference_sql import statement
+from crease.plans.statements import statement
 from crease.sources.tables import table_comment, table_properties
 from tests.compare import assert_same
 
