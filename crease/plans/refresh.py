@@ -58,9 +58,34 @@ class RefreshResult:
     issues: int = 0
 
 
-def load_landing(spark: SparkSession, archives: DataFrame, landing_root: str, partitions: int | None = None) -> str:
-    """Unpack archives and write all records and issues as a new landing version."""
-    return write_version(A.unpack_archives(archives, partitions), landing_root)
+#: Archives handed to Python per Arrow batch while unpacking. Each row holds a
+#: whole archive, so batches are kept small to bound Python worker memory.
+ARCHIVES_PER_BATCH = 8
+
+_ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def load_landing(
+    spark: SparkSession,
+    archives: DataFrame,
+    landing_root: str,
+    partitions: int | None = None,
+    archives_per_batch: int = ARCHIVES_PER_BATCH,
+) -> str:
+    """Unpack archives and write all records and issues as a new landing version.
+
+    While the unpack job runs, Arrow batches to Python carry at most
+    ``archives_per_batch`` archives; the session setting is restored after.
+    """
+    previous = spark.conf.get(_ARROW_BATCH, None)
+    spark.conf.set(_ARROW_BATCH, str(archives_per_batch))
+    try:
+        return write_version(A.unpack_archives(archives, partitions), landing_root)
+    finally:
+        if previous is None:
+            spark.conf.unset(_ARROW_BATCH)
+        else:
+            spark.conf.set(_ARROW_BATCH, previous)
 
 
 def bronze_from_landing(landing: DataFrame, table: str) -> DataFrame:
