@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators.changes import MATCH_KEY
-from crease.streaming.ingest import start_bronze_ingest
+from crease.streaming.ingest import bronze_schema, start_bronze_ingest
 from crease.streaming.upsert import read_silver, read_snapshot, start_cdc_upsert
 
 
@@ -85,7 +85,7 @@ def start_live_refresh(
     keys: Sequence[str] = MATCH_KEY,
     processing_time: str = "1 minute",
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries as always-on streams; the bronze table must already hold data."""
+    """Start both queries as always-on streams (feed files must have started to arrive)."""
     layout = LiveLayout(root)
     ingest = start_bronze_ingest(
         spark, source_dir, layout.bronze, layout.ingest_checkpoint, available_now=False, processing_time=processing_time
@@ -99,6 +99,7 @@ def start_live_refresh(
         gold_root=layout.gold,
         available_now=False,
         processing_time=processing_time,
+        schema=bronze_schema(spark, source_dir, layout.ingest_checkpoint),
     )
     return ingest, upsert
 

@@ -57,6 +57,13 @@ def remembered_schema(spark: SparkSession, source_dir: str, schema_location: str
     return schema
 
 
+def bronze_schema(spark: SparkSession, source_dir: str, checkpoint_dir: str, fmt: str = "parquet") -> T.StructType:
+    """Schema of the bronze table written by :func:`start_bronze_ingest` (without rescue)."""
+    start = remembered_schema(spark, source_dir, f"{checkpoint_dir}/schema", fmt)
+    names = normalized_names(start.fieldNames())
+    return T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
+
+
 def bronze_stream(
     spark: SparkSession,
     source_dir: str,

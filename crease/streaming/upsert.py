@@ -27,14 +27,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from crease.functions.names import normalized_names
 from crease.operators.changes import MATCH_KEY, latest_by_key, latest_feed_events
 from crease.operators.cleaning import silver_feed
 from crease.operators.live import live_bowling_facts
 from crease.operators.quality import QualityLog
-from crease.schemas import FEED_SEQUENCE
+from crease.schemas import FEED, FEED_SEQUENCE
 
 log = logging.getLogger(__name__)
 
@@ -120,9 +122,21 @@ def start_cdc_upsert(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> StreamingQuery:
-    """Stream the bronze feed table into silver snapshots (and gold snapshots when ``gold_root`` is set)."""
-    schema = spark.read.parquet(bronze_dir).schema
+    """Stream the bronze feed table into silver snapshots (and gold snapshots when ``gold_root`` is set).
+
+    ``schema`` is the bronze table's schema; by default it is read from the
+    table, or, before the first bronze file exists, the declared feed schema
+    with normalised names is used.
+    """
+    if schema is None:
+        try:
+            schema = spark.read.parquet(bronze_dir).schema
+        except AnalysisException:
+            schema = T.StructType(
+                [T.StructField(n, f.dataType, True) for n, f in zip(normalized_names(FEED.fieldNames()), FEED.fields)]
+            )
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
