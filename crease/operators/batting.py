@@ -170,7 +170,7 @@ def batting_career_card(b: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         exact_ratio2(F.col("total_runs_scored"), F.col("outs")).alias("Batting_average"),
         F.when(balls > 0, exact_ratio2(F.col("total_runs_scored"), balls, scale_by=100)).alias("strike_rate"),
         "Times_dismissed_below_10",
-    )
+    ).select(*by, *CARD_COLUMNS)
 
 
 def batting_points(card: DataFrame) -> DataFrame:
