@@ -349,3 +349,18 @@ def batting_partnerships(d: DataFrame) -> DataFrame:
         R.match, R.innings, F.least(a, b).alias("batsman_1"), F.greatest(a, b).alias("batsman_2")
     ).agg(M.total_runs(R).alias("partnership_runs"), M.balls(R).alias("balls"))
     return agg
+
+
+def bowler_head_to_head(d: DataFrame) -> DataFrame:
+    """Balls, runs off the bat, dismissals and strike rate for every (bowler, batsman) match-up.
+
+    A dismissal is a ball on which the striker is out by a mode other than
+    ``'run out'``. One partially aggregated ``groupBy`` over the pair.
+    """
+    out_to_bowler = (F.col(R.player_out) == F.col("batsman")) & F.coalesce(
+        F.col(R.dismissal) != F.lit(M.RUN_OUT), F.lit(True)
+    )
+    agg = d.groupBy(BOWLER, "batsman").agg(
+        M.balls(R).alias("balls"), M.bat_runs(R).alias("runs"), F.count_if(out_to_bowler).alias("dismissals")
+    )
+    return agg.withColumn("strike_rate", M.dot_percentage_from(F.col("runs"), F.col("balls")))

@@ -120,3 +120,18 @@ def team_season_record(m: DataFrame) -> DataFrame:
         F.count_if(F.col("winner") == F.col("opponent")).alias("losses"),
         F.count_if(F.col("winner").isNull()).alias("no_result"),
     )
+
+
+def toss_decision_outcomes(m: DataFrame) -> DataFrame:
+    """Per ground and toss decision: matches, wins by the toss winner and their share.
+
+    Needs the real toss winner (silver matches built with
+    ``preserve_toss_winner=True``). Matches without a toss winner or decision
+    are left out; the share is unrounded.
+    """
+    tossed = m.where(F.col("toss_winner_code").isNotNull() & F.col("toss_decision").isNotNull())
+    agg = tossed.groupBy("ground", "toss_decision").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("winner") == F.col("toss_winner_code")).alias("toss_winner_wins"),
+    )
+    return agg.withColumn("toss_winner_win_share", ratio(F.col("toss_winner_wins"), F.col("matches")) * F.lit(100.0))

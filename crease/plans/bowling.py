@@ -101,3 +101,7 @@ def bowler_phase_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batting_partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.batting_partnerships(inputs.deliveries(spark, tables_dir))
+
+
+def bowler_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.bowler_head_to_head(inputs.deliveries(spark, tables_dir))

@@ -50,3 +50,7 @@ def toss_success_over_tosses_won(spark: SparkSession, tables_dir: str) -> DataFr
 
 def team_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MA.team_season_record(inputs.matches(spark, tables_dir))
+
+
+def toss_decision_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MA.toss_decision_outcomes(inputs.matches(spark, tables_dir, preserve_toss_winner=True))
