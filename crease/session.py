@@ -55,11 +55,12 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode a fresh
-    local folder is created and registered; on a cluster a missing setting is
-    an error, since executors cannot share a machine-local folder.
+    Falls back to a folder set with ``SparkContext.setCheckpointDir``. When
+    neither exists and the session runs in local mode, a fresh local folder
+    is created and registered; on a cluster a missing setting is an error,
+    since executors cannot share a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -68,10 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors (for example a distributed file system path)"
         )
-    root = tempfile.mkdtemp(prefix="crease-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crease-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
