@@ -66,5 +66,15 @@ def latest_feed_events(
     :data:`BALL_KEY` to keep every latest ball. ``_rescued_data`` is removed
     when present.
     """
-    drop = [c for c in (*FEED_BROKER_COLUMNS, "_rescued_data") if c in feed.columns]
-    return latest_by_key(feed, keys, FEED_SEQUENCE, drop=drop, keep_sequence=keep_sequence)
+    return latest_by_key(feed_changes(feed), keys, FEED_SEQUENCE, keep_sequence=keep_sequence)
+
+
+def feed_changes(feed: DataFrame) -> DataFrame:
+    """Cleaned feed rows reduced to the silver columns plus the sequence column.
+
+    Broker bookkeeping (other than the sequence) and rescued data are
+    removed before any reduction, so ties on the sequence are broken by the
+    silver columns alone, the same way in batch and streaming upserts.
+    """
+    drop = [c for c in (*FEED_BROKER_COLUMNS, "_rescued_data") if c in feed.columns and c != FEED_SEQUENCE]
+    return feed.drop(*drop)

@@ -9,8 +9,7 @@ WITH clean AS (
     SELECT *, row_number() OVER (PARTITION BY match_id, inning, over_no, ball
       ORDER BY event_processed_utc_time DESC NULLS LAST, match_date DESC NULLS LAST, inning DESC NULLS LAST,
         over_no DESC NULLS LAST, ball DESC NULLS LAST, bowler DESC NULLS LAST, runs DESC NULLS LAST,
-        extras DESC NULLS LAST, partition_id DESC NULLS LAST, event_enqueued_utc_time DESC NULLS LAST,
-        umpire_note DESC NULLS LAST) AS rn
+        extras DESC NULLS LAST, umpire_note DESC NULLS LAST) AS rn
     FROM clean) WHERE rn = 1
 )
 SELECT * FROM latest

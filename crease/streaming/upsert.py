@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from crease.functions.names import normalized_names
-from crease.operators.changes import MATCH_KEY, latest_by_key, latest_feed_events
+from crease.operators.changes import MATCH_KEY, feed_changes, latest_by_key
 from crease.operators.cleaning import silver_feed
 from crease.operators.live import live_bowling_facts
 from crease.operators.quality import QualityLog
@@ -66,9 +66,11 @@ def latest_committed(spark: SparkSession, root: str, before: int | None = None)
 
 
 def commit_snapshot(spark: SparkSession, root: str, snapshot: int) -> None:
-    spark.createDataFrame([(snapshot, snapshot_path(root, snapshot))], "snapshot bigint, path string").coalesce(
-        1
-    ).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    """Append one (snapshot, path) record to the commit log of ``root``."""
+    record = spark.range(1).select(
+        F.lit(snapshot).cast("bigint").alias("snapshot"), F.lit(snapshot_path(root, snapshot)).alias("path")
+    )
+    record.write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame | None:
@@ -96,10 +98,12 @@ def upsert_batch(
     """Merge one micro-batch of bronze feed rows into silver, then rebuild gold."""
     spark = batch.sparkSession
     quality = QualityLog()
-    changes = latest_feed_events(silver_feed(batch, quality), keys, keep_sequence=True)
-    previous = latest_committed(spark, silver_root, before=batch_id)
-    if previous is not None:
-        prior = spark.read.parquet(snapshot_path(silver_root, previous))
+    changes = feed_changes(silver_feed(batch, quality))
+    # Micro-batch ids are consecutive and batch N only runs after batch N-1
+    # committed, so the previous snapshot is always N-1. One aggregate merges
+    # it with the new events; its partial step reduces the events map-side.
+    if batch_id > 0:
+        prior = spark.read.parquet(snapshot_path(silver_root, batch_id - 1))
         changes = prior.unionByName(changes)
     merged = latest_by_key(changes, keys, FEED_SEQUENCE, keep_sequence=True)
     merged.write.mode("overwrite").parquet(snapshot_path(silver_root, batch_id))
