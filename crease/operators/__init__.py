@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: quality rules, cleaning, upserts and analyses."""

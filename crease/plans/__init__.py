@@ -1,0 +1 @@
+"""Ready-made reports over a folder of tables, and the batch and live refresh jobs."""
