@@ -7,8 +7,9 @@ Steps, each a Spark job over the whole input:
 2. parse ``deliveries.csv``, ``batting.csv`` and ``matches.csv`` members (at
    any depth) by their headers into typed bronze rows and write them as new
    table versions;
-3. check the three fail rules on the written bronze data; if any is broken,
-   stop before any table is published, so earlier tables stay current;
+3. count the three fail rules while the bronze versions are written; if any
+   is broken, stop before any table is published, so earlier tables stay
+   current;
 4. publish bronze, clean to silver (drop rules counted per rule), publish;
 5. build the gold bowling fact table from the stored silver deliveries.
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import bowling, cleaning
-from crease.operators.quality import ExpectationFailed, QualityLog, violation_counts
+from crease.operators.quality import ExpectationFailed, QualityLog
 from crease.schemas import ARCHIVE_MEMBERS, ARCHIVE_SCHEMAS
 from crease.session import work_dir
 from crease.sources import archives as A
@@ -118,13 +119,16 @@ def run_batch_refresh(
         for row in issues.limit(20).collect():
             log.warning("archive issue: %s %s: %s", row["path"], row["member"], row["issue"])
 
-    staged = {}
+    # Fail rules are counted while the bronze versions are written (no extra
+    # scan); a broken rule stops the job before any table is published.
+    staged, fail_counts = {}, QualityLog()
     for table in ARCHIVE_MEMBERS:
-        staged[table] = write_version(bronze_from_landing(landing, table), f"{root}/bronze/{table}")
-    for table, path in staged.items():
-        for rule, count in violation_counts(scan_table(spark, path), _FAIL_RULES[table]).items():
-            if count:
-                raise ExpectationFailed(rule, count, table)
+        bronze = fail_counts.observe(bronze_from_landing(landing, table), table, _FAIL_RULES[table])
+        staged[table] = write_version(bronze, f"{root}/bronze/{table}")
+    for table, counts in fail_counts.counts().items():
+        for rule in _FAIL_RULES[table]:
+            if counts.get(rule):
+                raise ExpectationFailed(rule, counts[rule], table)
     for table, path in staged.items():
         register_table(spark, f"{table_prefix}{table}_bronze", path, f"Raw {table} from archived dumps",
                        {"quality": "bronze"})
