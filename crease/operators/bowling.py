@@ -117,8 +117,8 @@ def _over_runs(d: DataFrame) -> DataFrame:
 def bowler_maidens(d: DataFrame, min_balls: int = 1) -> DataFrame:
     """Over groups with no runs conceded and at least ``min_balls`` balls; most first.
 
-    With the default ``min_balls=1`` any over group counts, complete or not,
-    the default; ``min_balls=6`` counts complete overs only.
+    With the default ``min_balls=1`` any over group counts, complete or not;
+    ``min_balls=6`` counts complete overs only.
     """
     overs = _over_runs(d)
     maiden = (F.col("over_runs") == 0) & (F.col("over_balls") >= F.lit(min_balls))
@@ -177,9 +177,18 @@ def bowler_best_figures(d: DataFrame, with_ties: bool = True) -> DataFrame:
 
 
 # ------------------------------------------------------------ fact table
-def bowling_facts(d: DataFrame, fill_zero: bool = False) -> DataFrame:
+def bowling_facts(
+    d: DataFrame,
+    fill_zero: bool = False,
+    wicket_modes: Sequence[str] = M.FACT_WICKET_MODES,
+    min_balls: int = 1,
+    per_over: bool = False,
+) -> DataFrame:
     """Gold fact table: every bowler with the ten metrics above.
 
+    ``wicket_modes``, ``min_balls`` and ``per_over`` mean what they mean for
+    :func:`bowler_wickets`, :func:`bowler_maidens` and :func:`bowler_economy`.
+
     Default (the pipeline's table): sparse metrics are NULL when zero - no
     dot ball makes all three dot columns NULL - and a bowler with k tied
     best-figure matches appears in k identical rows. ``fill_zero`` shows
@@ -198,7 +207,7 @@ def bowling_facts(d: DataFrame, fill_zero: bool = False) -> DataFrame:
         M.dot_balls(R).alias("dots"),
         M.bat_runs(R).alias("bat"),
         M.total_runs(R).alias("tot"),
-        M.wickets_of(R).alias("w"),
+        M.wickets_of(R, wicket_modes).alias("w"),
         M.boundaries(R).alias("bnd"),
         M.wickets_of(R, (M.CAUGHT,)).alias("ct"),
         *[c.alias(n) for n, c in _figure_columns().items()],
@@ -206,7 +215,7 @@ def bowling_facts(d: DataFrame, fill_zero: bool = False) -> DataFrame:
     sums = ["n", "nd", "ext", "dots", "bat", "tot", "w", "bnd", "ct"]
     match_level = over_level.groupBy(BOWLER, R.match).agg(
         *[F.sum(c).alias(c) for c in sums],
-        F.count_if(F.col("tot") == 0).alias("maidens"),
+        F.count_if((F.col("tot") == 0) & (F.col("n") >= F.lit(min_balls))).alias("maidens"),
         F.sum("fig_wickets").alias("fig_wickets"),
         F.sum("fig_runs").alias("fig_runs"),
         F.sum("fig_balls").alias("fig_balls"),
@@ -232,7 +241,7 @@ def bowling_facts(d: DataFrame, fill_zero: bool = False) -> DataFrame:
             if fill_zero
             else F.when(has_dot, M.dot_percentage_from(dots, n))
         ).alias("dot_ball_percentage"),
-        M.economy_from(F.col("bat"), F.col("nd")).alias("economy_rate"),
+        M.economy_from(F.col("bat"), F.col("nd"), per_over=per_over).alias("economy_rate"),
         M.strike_rate_from(n, w).alias("strike_rate"),
         best_text.alias("best_bowling_figure"),
         sparse("maidens").alias("maiden_overs"),

@@ -80,6 +80,19 @@ def test_parameter_laws(spark, rows):
     assert bag(B.bowler_best_figures(d, with_ties=False)) == Counter(set(bag(B.bowler_best_figures(d))))
 
 
+@SETTINGS
+@given(st.lists(ball, min_size=1, max_size=40))
+def test_fact_table_options_follow_single_metrics(spark, rows):
+    d = cleaning.silver_deliveries(deliveries_df(spark, rows))
+    modes = ("caught", "bowled", "Caught")
+    facts = B.bowling_facts(d, fill_zero=True, wicket_modes=modes, min_balls=2, per_over=True)
+    got = {r["bowler"]: (r["wickets_taken"], r["maiden_overs"], r["economy_rate"]) for r in facts.collect()}
+    wickets = {r[0]: r[1] for r in B.bowler_wickets(d, modes).collect()}
+    maidens = {r[0]: r[1] for r in B.bowler_maidens(d, min_balls=2).collect()}
+    economy = {r[0]: r[1] for r in B.bowler_economy(d, per_over=True).collect()}
+    assert got == {b: (wickets[b], maidens.get(b, 0), economy[b]) for b in wickets}
+
+
 @SETTINGS
 @given(st.lists(ball, min_size=1, max_size=40))
 def test_drop_rules_keep_plus_drop_equals_input(spark, rows):
