@@ -263,9 +263,15 @@ def bowler_runs_scaled(d: DataFrame) -> DataFrame:
     return d.groupBy(BOWLER).agg((M.total_runs(R).cast("double") / F.lit(10.0)).alias("Bowling_average"))
 
 
-def bowler_balls_per_dismissal(d: DataFrame) -> DataFrame:
-    """Balls bowled, dismissals of any mode, and balls per dismissal."""
-    agg = d.groupBy(BOWLER).agg(M.counted_deliveries(R).alias("deliveries"), M.any_dismissal(R).alias("wickets"))
+def _dismissals(wicket_modes: Sequence[str] | None) -> Column:
+    return M.any_dismissal(R) if wicket_modes is None else M.wickets_of(R, wicket_modes)
+
+
+def bowler_balls_per_dismissal(d: DataFrame, wicket_modes: Sequence[str] | None = None) -> DataFrame:
+    """Balls bowled, dismissals (of any mode unless ``wicket_modes`` is given), and balls per dismissal."""
+    agg = d.groupBy(BOWLER).agg(
+        M.counted_deliveries(R).alias("deliveries"), _dismissals(wicket_modes).alias("wickets")
+    )
     return agg.withColumn("strike_rate", round2(ratio(F.col("deliveries"), F.nullif(F.col("wickets"), F.lit(0)))))
 
 
@@ -277,10 +283,10 @@ def dismissal_modes(d: DataFrame) -> DataFrame:
     )
 
 
-def bowler_dismissals(d: DataFrame) -> DataFrame:
-    """Dismissals of any mode on each bowler's balls, for bowlers with one; most first."""
-    agg = d.where(F.col(R.dismissal).isNotNull()).groupBy(BOWLER).agg(F.count(F.lit(1)).alias("wickets_taken"))
-    return _desc(agg, "wickets_taken")
+def bowler_dismissals(d: DataFrame, wicket_modes: Sequence[str] | None = None) -> DataFrame:
+    """Dismissals on each bowler's balls (any mode unless ``wicket_modes`` is given), for bowlers with one."""
+    agg = d.groupBy(BOWLER).agg(_dismissals(wicket_modes).alias("wickets_taken"))
+    return _desc(agg.where(F.col("wickets_taken") > 0), "wickets_taken")
 
 
 def distinct_values(df: DataFrame, column: str | Column) -> DataFrame:
