@@ -1,9 +1,8 @@
 """Bronze-to-silver steps and data-quality rules as runnable reports.
 
-The ``clean_*`` reports run the whole step: check the fail rule (one
-aggregate job, before any write), apply the drop rules while counting
-violations per rule, store the silver table in the shared work folder and
-read it back. :func:`run_clean` also returns the per-rule drop counts; the
+The ``clean_*`` reports run the whole step in one pass: count the fail rule
+and the drop rules while writing a new silver version, publish it only if
+the fail rule held, and read it back. :func:`run_clean` also returns the per-rule drop counts; the
 single-table reports log them.
 """
 
@@ -17,16 +16,16 @@ from crease.functions.filters import ALL, optional_filter
 from crease.functions.names import sentinel_to_null
 from crease.operators import bowling as B
 from crease.operators import cleaning
-from crease.operators.quality import QualityLog, expect_all_or_drop, expect_or_drop, expect_or_fail
+from crease.operators.quality import ExpectationFailed, QualityLog, expect_all_or_drop, expect_or_drop, expect_or_fail
 from crease.session import work_dir
-from crease.sources.tables import read_table, scan_table, write_table
+from crease.sources.tables import read_table, register_table, scan_table, write_table, write_version
 
 log = logging.getLogger(__name__)
 
 _CLEANERS = {
-    "batting": (cleaning.clean_batting, "batting"),
-    "deliveries": (cleaning.clean_deliveries, "deliveries"),
-    "matches": (cleaning.clean_matches, "match_info"),
+    "batting": (cleaning.silver_batting, cleaning.BATTING_FAIL_RULES, "batting"),
+    "deliveries": (cleaning.silver_deliveries, cleaning.DELIVERIES_FAIL_RULES, "deliveries"),
+    "matches": (cleaning.silver_matches, cleaning.MATCHES_FAIL_RULES, "match_info"),
 }
 
 
@@ -35,22 +34,32 @@ def run_clean(
 ) -> tuple[DataFrame, dict[str, dict[str, int]]]:
     """Clean one bronze dataset into a stored silver table.
 
-    Returns the stored silver table (read back from storage) and the drop
-    counts per rule. Raises :class:`crease.operators.quality.ExpectationFailed`
-    before writing when the fail rule is broken.
+    One pass: the fail rule is counted on every input row (``observe``, so it
+    also sees rows a drop rule removes) while the drop rules filter and the
+    new silver version is written. The version is published only if no row
+    broke the fail rule; otherwise :class:`ExpectationFailed` is raised and
+    the previous silver table stays current.
+
+    Returns the stored silver table (read back from storage) and the counts
+    per rule.
     """
-    clean, table = _CLEANERS[dataset]
+    silver_of, fail_rules, table = _CLEANERS[dataset]
     quality = QualityLog()
-    silver = clean(read_table(spark, tables_dir, table), quality)
+    raw = quality.observe(read_table(spark, tables_dir, table), f"{dataset}_fail_rules", fail_rules)
+    silver = silver_of(raw, quality)
     root = target_root or work_dir(spark, f"{dataset}_silver")
-    path = write_table(
-        silver,
+    path = write_version(silver, root)
+    counts = quality.counts()
+    for rule in fail_rules:
+        if counts[f"{dataset}_fail_rules"].get(rule):
+            raise ExpectationFailed(rule, counts[f"{dataset}_fail_rules"][rule], dataset)
+    register_table(
+        spark,
         f"{dataset}_silver",
-        root,
+        path,
         comment=f"Cleaned {dataset}: rows breaking a validity rule removed",
         properties={"quality": "silver"},
     )
-    counts = quality.counts()
     log.info("silver %s written to %s; rule counts %s", dataset, path, counts)
     return scan_table(spark, path), counts
 

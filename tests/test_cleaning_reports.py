@@ -91,3 +91,16 @@ def test_optional_filter_partitions_by_player(spark, small_dir):
     assert total == expected
     year = plans.filter_batting(spark, small_dir, year=2020)
     assert year.where(F.year("match_date") != 2020).count() == 0
+
+
+def test_failed_clean_keeps_the_published_silver(spark, mid_dir, odd_dir):
+    first, counts = plans.run_clean(spark, mid_dir, "batting")
+    n = first.count()
+    assert counts["batting"]["valid_match_no"] == spark.read.parquet(f"{mid_dir}/batting.parquet").where(
+        "match_no IS NULL"
+    ).count()
+    if spark.read.parquet(f"{odd_dir}/batting.parquet").where("match_key IS NULL").count():
+        with pytest.raises(ExpectationFailed):
+            plans.run_clean(spark, odd_dir, "batting")
+        spark.catalog.refreshTable("batting_silver")
+        assert spark.table("batting_silver").count() == n
