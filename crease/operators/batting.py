@@ -240,14 +240,21 @@ def _innings_with_grounds(b: DataFrame, m: DataFrame) -> DataFrame:
 def batting_run_progression_all(b: DataFrame, m: DataFrame) -> DataFrame:
     """Every player's innings in match-date order with ground and running total.
 
-    The running total is computed on one row per (player, date) - bounded by
-    the calendar, however many innings a player has - and joined back to the
-    innings, so no player's whole history is sorted in one task.
+    Identical innings rows are interchangeable, so rows are first reduced to
+    distinct (player, date, match, runs, ground) combinations with a
+    multiplicity (a partially aggregated ``groupBy``). Running totals are
+    computed on one row per (player, date) - bounded by the calendar - and
+    positions within a date on the combinations of that player and date, so
+    no window ever sorts raw rows of a hot player or a hot date. Each
+    combination is then expanded back to its rows, numbered consecutively.
     ``cumulative_runs`` includes every innings on or before the date.
     """
     rows = _innings_with_grounds(b.where(F.col(PLAYER).isNotNull()), m)
-    per_day = rows.groupBy(PLAYER, "m_date").agg(
-        F.sum(RUNS).alias("day_runs"), F.count(F.lit(1)).alias("day_innings")
+    combos = rows.groupBy(PLAYER, "m_date", "match_key", RUNS, "location_match").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_day = combos.groupBy(PLAYER, "m_date").agg(
+        F.sum(F.col(RUNS) * F.col("copies")).alias("day_runs"), F.sum("copies").alias("day_innings")
     )
     running = Window.partitionBy(PLAYER).orderBy("m_date").rowsBetween(Window.unboundedPreceding, 0)
     per_day = per_day.select(
@@ -256,11 +263,17 @@ def batting_run_progression_all(b: DataFrame, m: DataFrame) -> DataFrame:
         F.sum("day_runs").over(running).alias("cumulative_runs"),
         (F.sum("day_innings").over(running) - F.col("day_innings")).alias("before"),
     )
-    within_day = Window.partitionBy(PLAYER, "m_date").orderBy("match_key", RUNS, "location_match")
-    joined = rows.join(per_day, [PLAYER, "m_date"], "inner")
-    return joined.select(
+    within_day = (
+        Window.partitionBy(PLAYER, "m_date")
+        .orderBy("match_key", RUNS, "location_match")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    combos = combos.withColumn("offset", F.coalesce(F.sum("copies").over(within_day), F.lit(0)))
+    joined = combos.join(per_day, [PLAYER, "m_date"], "inner")
+    expanded = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return expanded.select(
         PLAYER,
-        (F.col("before") + F.row_number().over(within_day)).cast("int").alias("id"),
+        (F.col("before") + F.col("offset") + F.col("copy")).cast("int").alias("id"),
         F.col("match_key").cast("string").alias("match_key"),
         F.col("m_date").alias("match_date"),
         "location_match",
@@ -280,34 +293,41 @@ def batting_run_progression(b: DataFrame, m: DataFrame, batsman_name: str) -> Da
 
 
 #: SQL body of the ``runs_summary`` table function (one player's progression).
-#: Running totals and innings numbers are computed on one row per match date
-#: (bounded by the calendar) and joined back, so no window sorts all of one
-#: player's innings in a single task.
+#: As in :func:`batting_run_progression_all`, windows run on distinct innings
+#: combinations and per-date rows only, never on raw rows.
 RUN_PROGRESSION_FUNCTION_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(batsman_name STRING)
 RETURNS TABLE (id INT, match_key STRING, match_date DATE, location_match STRING, R INT, cumulative_runs INT)
 RETURN
-  WITH innings AS (
-    SELECT b.match_key, m.match_date, m.ground, b.runs_scored
+  WITH combos AS (
+    SELECT m.match_date, b.match_key, b.runs_scored, m.ground, COUNT(*) AS copies
     FROM {batting} b
     JOIN {matches} m ON b.match_key = m.match_key
     WHERE b.batsmen = batsman_name
+    GROUP BY m.match_date, b.match_key, b.runs_scored, m.ground
   ),
   per_day AS (
     SELECT match_date,
       SUM(day_runs) OVER (ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_runs,
       SUM(day_innings) OVER (ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - day_innings AS before
-    FROM (SELECT match_date, SUM(runs_scored) AS day_runs, COUNT(*) AS day_innings FROM innings GROUP BY match_date)
+    FROM (SELECT match_date, SUM(runs_scored * copies) AS day_runs, SUM(copies) AS day_innings
+          FROM combos GROUP BY match_date)
+  ),
+  placed AS (
+    SELECT c.*, d.before, d.cumulative_runs,
+      COALESCE(SUM(c.copies) OVER (PARTITION BY c.match_date ORDER BY c.match_key, c.runs_scored, c.ground
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset
+    FROM combos c JOIN per_day d ON c.match_date = d.match_date
   )
   SELECT
-    d.before + ROW_NUMBER() OVER (PARTITION BY i.match_date ORDER BY i.match_key, i.runs_scored, i.ground) AS id,
-    CAST(i.match_key AS STRING) AS match_key,
-    i.match_date,
-    i.ground AS location_match,
-    i.runs_scored AS R,
-    d.cumulative_runs
-  FROM innings i
-  JOIN per_day d ON i.match_date = d.match_date
+    before + offset + copy AS id,
+    CAST(match_key AS STRING) AS match_key,
+    match_date,
+    ground AS location_match,
+    runs_scored AS R,
+    cumulative_runs
+  FROM placed
+  LATERAL VIEW explode(sequence(1, CAST(copies AS INT))) AS copy
 """
 
 
