@@ -141,7 +141,9 @@ def _figure_text(wickets: Column, runs: Column) -> Column:
     return F.concat_ws("/", wickets.cast("string"), runs.cast("string"))
 
 
-def _best_of_figures(per_match: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def _best_of_figures(
+    per_match: DataFrame, extra: dict[str, Column] | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Reduce per (bowler, match) figures to the best per bowler, with its number of tied matches.
 
     Two partially aggregated steps: count matches per (bowler, wickets,
@@ -152,11 +154,11 @@ def _best_of_figures(per_match: DataFrame, extra: dict[str, Column] | None = Non
     extra = extra or {}
     has_fig = F.col("fig_balls") > 0
     per_figure = per_match.groupBy(
-        BOWLER, "fig_wickets", "fig_runs", has_fig.alias("has_fig")
+        *by, BOWLER, "fig_wickets", "fig_runs", has_fig.alias("has_fig")
     ).agg(F.count(F.lit(1)).alias("tied_matches"), *[F.sum(c).alias(c) for c in extra])
     rank_key = F.when(F.col("has_fig"), F.struct(F.col("fig_wickets"), -F.col("fig_runs")))
     best = F.max_by(F.struct("fig_wickets", "fig_runs", "tied_matches"), rank_key)
-    return per_figure.groupBy(BOWLER).agg(best.alias("best"), *[F.sum(c).alias(c) for c in extra])
+    return per_figure.groupBy(*by, BOWLER).agg(best.alias("best"), *[F.sum(c).alias(c) for c in extra])
 
 
 def bowler_best_figures(d: DataFrame, with_ties: bool = True) -> DataFrame:
@@ -183,9 +185,13 @@ def bowling_facts(
     wicket_modes: Sequence[str] = M.FACT_WICKET_MODES,
     min_balls: int = 1,
     per_over: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Gold fact table: every bowler with the ten metrics above.
 
+    ``by`` adds leading grouping columns (for example ``("season",)``): the
+    table then has one block of bowler rows per group.
+
     ``wicket_modes``, ``min_balls`` and ``per_over`` mean what they mean for
     :func:`bowler_wickets`, :func:`bowler_maidens` and :func:`bowler_economy`.
 
@@ -200,7 +206,7 @@ def bowling_facts(
     to bowler. Every step sums the previous one's partial counts, so the
     shuffles shrink at each level and no join is needed.
     """
-    over_level = d.groupBy(BOWLER, R.match, R.innings, R.over).agg(
+    over_level = d.groupBy(*by, BOWLER, R.match, R.innings, R.over).agg(
         M.balls(R).alias("n"),
         M.counted_deliveries(R).alias("nd"),
         M.extras(R).alias("ext"),
@@ -213,14 +219,14 @@ def bowling_facts(
         *[c.alias(n) for n, c in _figure_columns().items()],
     )
     sums = ["n", "nd", "ext", "dots", "bat", "tot", "w", "bnd", "ct"]
-    match_level = over_level.groupBy(BOWLER, R.match).agg(
+    match_level = over_level.groupBy(*by, BOWLER, R.match).agg(
         *[F.sum(c).alias(c) for c in sums],
         F.count_if((F.col("tot") == 0) & (F.col("n") >= F.lit(min_balls))).alias("maidens"),
         F.sum("fig_wickets").alias("fig_wickets"),
         F.sum("fig_runs").alias("fig_runs"),
         F.sum("fig_balls").alias("fig_balls"),
     )
-    per_bowler = _best_of_figures(match_level, extra={c: F.col(c) for c in sums + ["maidens"]})
+    per_bowler = _best_of_figures(match_level, extra={c: F.col(c) for c in sums + ["maidens"]}, by=by)
 
     n, dots, w = F.col("n"), F.col("dots"), F.col("w")
     has_dot = dots > 0
@@ -232,6 +238,7 @@ def bowling_facts(
         return F.col(c) if fill_zero else F.nullif(F.col(c), F.lit(0))
 
     facts = per_bowler.select(
+        *by,
         BOWLER,
         F.col("ext").cast("bigint").alias("total_extras"),
         sparse("dots").alias("dot_balls_count"),
@@ -254,7 +261,7 @@ def bowling_facts(
     if not fill_zero:
         copies = F.array_repeat(F.lit(1), F.coalesce(F.col("_ties"), F.lit(1)).cast("int"))
         facts = facts.withColumn("_copy", F.explode(copies))
-    return facts.select(*FACT_COLUMNS)
+    return facts.select(*by, *FACT_COLUMNS)
 
 
 # ---------------------------------------------------- ball-level analyses

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.bowling import bowling_facts
+
 #: log2 of the sketch size; 14 gives a relative standard error near 0.8%.
 DEFAULT_LG_K = 14
 
@@ -31,7 +33,7 @@ def approx_distinct_players_by_season(
     A match key belongs to every non-NULL season on its match rows. Seasons
     with rows of only one kind get 0 for the other.
     """
-    seasons = matches.where(F.col("season").isNotNull()).select("match_key", "season").distinct()
+    seasons = match_seasons(matches)
     bat = _season_sketches(batting.select("match_key", "batsmen"), "batsmen", seasons, lg_k)
     bowl = _season_sketches(deliveries.select("match_key", "bowler"), "bowler", seasons, lg_k)
     both = bat.withColumnRenamed("sketch", "b").join(bowl.withColumnRenamed("sketch", "d"), "season", "full")
@@ -40,3 +42,21 @@ def approx_distinct_players_by_season(
         return F.coalesce(F.hll_sketch_estimate(F.col(col)), F.lit(0)).cast("bigint")
 
     return both.select("season", estimate("b").alias("batsmen_estimate"), estimate("d").alias("bowlers_estimate"))
+
+
+def match_seasons(matches: DataFrame) -> DataFrame:
+    """(match_key, season) pairs: a match belongs to every non-NULL season on its rows."""
+    return matches.where(F.col("season").isNotNull()).select("match_key", "season").distinct()
+
+
+def season_bowling_facts(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The bowling fact table per season, for season-on-season comparison.
+
+    Silver deliveries are tagged with their match's season (an equi-join on
+    ``match_key`` with one row per match and season; adaptive execution picks
+    the join strategy from the measured size and splits a skewed match) and
+    aggregated with :func:`crease.operators.bowling.bowling_facts` keyed by
+    season. Balls of matches without a season are left out.
+    """
+    tagged = deliveries.join(match_seasons(matches), "match_key", "inner")
+    return bowling_facts(tagged, by=("season",))

@@ -1,10 +1,15 @@
-"""Sketch-based distinct players per season stay within 5% of the exact counts."""
+"""Season reports: sketch-based player counts within 5% of exact counts; per-season fact tables."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from crease.plans.seasons import approx_distinct_players_by_season
+from crease.operators import bowling as B
+from crease.plans import inputs
+from crease.plans.seasons import approx_distinct_players_by_season, season_bowling_facts
 from tests.compare import duckdb_rows
 
 EXACT = """
@@ -27,3 +32,18 @@ def test_estimates_within_five_percent(spark, request, folder):
         gb, gd = got[season]
         assert abs(gb - nb) <= 0.05 * nb, (season, gb, nb)
         assert abs(gd - nd) <= 0.05 * nd, (season, gd, nd)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_season_facts_equal_facts_over_each_seasons_matches(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = season_bowling_facts(spark, tables_dir)
+    assert got.columns == ["season", *B.FACT_COLUMNS]
+    rows = got.collect()
+    deliveries = inputs.deliveries(spark, tables_dir)
+    matches = spark.read.parquet(f"{tables_dir}/match_info.parquet")
+    seasons = sorted({r["season"] for r in matches.select("season").collect() if r["season"] is not None})
+    for season in seasons:
+        keys = matches.where(F.col("season") == season).select("match_key").distinct()
+        expected = Counter(map(tuple, B.bowling_facts(deliveries.join(keys, "match_key", "left_semi")).collect()))
+        assert Counter(tuple(r)[1:] for r in rows if r["season"] == season) == expected
