@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.functions.numeric import ratio, round2
 from crease.operators.bowling import bowling_facts
 
 #: log2 of the sketch size; 14 gives a relative standard error near 0.8%.
@@ -60,3 +61,28 @@ def season_bowling_facts(deliveries: DataFrame, matches: DataFrame) -> DataFrame
     """
     tagged = deliveries.join(match_seasons(matches), "match_key", "inner")
     return bowling_facts(tagged, by=("season",))
+
+
+def ground_scoring_profile(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """First-innings totals and run rate per ground and season, for setting targets at a venue.
+
+    Balls are reduced to one row per match first (first-innings runs and
+    balls, a partially aggregated ``groupBy``), so the join with the match
+    list carries one row per match. A match counts at every distinct (ground,
+    season) on its match rows; matches without first-innings balls are left
+    out.
+    """
+    first = deliveries.where(F.col("innings_order") == 1).groupBy("match_key").agg(
+        F.sum("runs_total").alias("runs"), F.count(F.lit(1)).alias("balls")
+    )
+    venues = matches.where(F.col("season").isNotNull()).select("match_key", "ground", "season").distinct()
+    per_ground = first.join(venues, "match_key", "inner").groupBy("ground", "season").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("runs").alias("runs"), F.sum("balls").alias("balls")
+    )
+    return per_ground.select(
+        "ground",
+        "season",
+        "matches",
+        round2(ratio(F.col("runs"), F.col("matches"))).alias("avg_first_innings_total"),
+        round2(ratio(F.col("runs"), F.col("balls")) * F.lit(6.0)).alias("first_innings_run_rate"),
+    )

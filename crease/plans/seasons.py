@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.seasons import approx_distinct_players_by_season as _approx
+from crease.operators.seasons import ground_scoring_profile as _ground_profile
 from crease.operators.seasons import season_bowling_facts as _season_facts
 from crease.plans import inputs
 from crease.sources.tables import read_table
@@ -22,3 +23,8 @@ def approx_distinct_players_by_season(spark: SparkSession, tables_dir: str) -> D
 def season_bowling_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bowling fact table per season over silver deliveries and the raw match list."""
     return _season_facts(inputs.deliveries(spark, tables_dir), read_table(spark, tables_dir, "match_info"))
+
+
+def ground_scoring_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-innings totals and run rate per ground and season over silver deliveries and silver matches."""
+    return _ground_profile(inputs.deliveries(spark, tables_dir), inputs.matches(spark, tables_dir))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from crease.operators import bowling as B
 from crease.plans import inputs
-from crease.plans.seasons import approx_distinct_players_by_season, season_bowling_facts
+from crease.plans.seasons import approx_distinct_players_by_season, ground_scoring_profile, season_bowling_facts
+from crease.plans.statements import statement
+from tests.compare import assert_same
 from tests.compare import duckdb_rows
 
 EXACT = """
@@ -47,3 +49,9 @@ def test_season_facts_equal_facts_over_each_seasons_matches(spark, request, fold
         keys = matches.where(F.col("season") == season).select("match_key").distinct()
         expected = Counter(map(tuple, B.bowling_facts(deliveries.join(keys, "match_key", "left_semi")).collect()))
         assert Counter(tuple(r)[1:] for r in rows if r["season"] == season) == expected
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_ground_scoring_profile_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(ground_scoring_profile(spark, tables_dir), statement("ground_scoring_profile"), tables_dir)
