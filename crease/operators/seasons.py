@@ -9,9 +9,10 @@ of every (match, player) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.metrics import FACT_WICKET_MODES
 from crease.functions.numeric import ratio, round2
 from crease.operators.bowling import bowling_facts
 
@@ -86,3 +87,42 @@ def ground_scoring_profile(deliveries: DataFrame, matches: DataFrame) -> DataFra
         round2(ratio(F.col("runs"), F.col("matches"))).alias("avg_first_innings_total"),
         round2(ratio(F.col("runs"), F.col("balls")) * F.lit(6.0)).alias("first_innings_run_rate"),
     )
+
+
+#: Matches in the rolling form window.
+FORM_MATCHES = 5
+
+
+def bowler_form_by_match(
+    deliveries: DataFrame, matches: DataFrame, window: int = FORM_MATCHES
+) -> DataFrame:
+    """Rolling wickets and economy over each bowler's last ``window`` matches, match by match.
+
+    Balls are reduced to one row per (bowler, match) first; a match is dated
+    by the earliest date on its silver match rows. The rolling window is
+    partitioned by bowler over those per-match rows only, so its size is
+    bounded by the number of matches, however many balls a bowler delivers.
+    Wickets count caught and stumped dismissals, as in the fact table; the
+    rolling economy is runs conceded per six balls.
+    """
+    per_match = deliveries.groupBy("bowler", "match_key").agg(
+        F.count(F.lit(1)).alias("balls"),
+        F.sum("runs_total").alias("runs"),
+        F.count_if(F.col("mode_of_dismissal").isin(*FACT_WICKET_MODES)).alias("wickets"),
+    )
+    dates = matches.groupBy("match_key").agg(F.min("match_date").alias("match_date"))
+    dated = per_match.join(dates, "match_key", "inner")
+    last = (
+        Window.partitionBy("bowler")
+        .orderBy("match_date", "match_key")
+        .rowsBetween(-(window - 1), Window.currentRow)
+    )
+    rolling_runs, rolling_balls = F.sum("runs").over(last), F.sum("balls").over(last)
+    return dated.select(
+        "bowler",
+        "match_key",
+        "match_date",
+        "wickets",
+        F.sum("wickets").over(last).alias("rolling_wickets"),
+        round2(ratio(rolling_runs, rolling_balls) * F.lit(6.0)).alias("rolling_economy"),
+    )

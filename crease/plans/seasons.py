@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators.seasons import approx_distinct_players_by_season as _approx
+from crease.operators.seasons import bowler_form_by_match as _form
 from crease.operators.seasons import ground_scoring_profile as _ground_profile
 from crease.operators.seasons import season_bowling_facts as _season_facts
 from crease.plans import inputs
@@ -28,3 +29,8 @@ def season_bowling_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ground_scoring_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-innings totals and run rate per ground and season over silver deliveries and silver matches."""
     return _ground_profile(inputs.deliveries(spark, tables_dir), inputs.matches(spark, tables_dir))
+
+
+def bowler_form_by_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling five-match wickets and economy per bowler over silver deliveries and silver matches."""
+    return _form(inputs.deliveries(spark, tables_dir), inputs.matches(spark, tables_dir))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from crease.operators import bowling as B
 from crease.plans import inputs
-from crease.plans.seasons import approx_distinct_players_by_season, ground_scoring_profile, season_bowling_facts
+from crease.plans.seasons import (
+    approx_distinct_players_by_season,
+    bowler_form_by_match,
+    ground_scoring_profile,
+    season_bowling_facts,
+)
 from crease.plans.statements import statement
 from tests.compare import assert_same
 from tests.compare import duckdb_rows
@@ -55,3 +60,9 @@ def test_season_facts_equal_facts_over_each_seasons_matches(spark, request, fold
 def test_ground_scoring_profile_matches_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same(ground_scoring_profile(spark, tables_dir), statement("ground_scoring_profile"), tables_dir)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_bowler_form_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(bowler_form_by_match(spark, tables_dir), statement("bowler_form_by_match"), tables_dir)
