@@ -179,6 +179,28 @@ def bowler_best_figures(d: DataFrame, with_ties: bool = True) -> DataFrame:
 
 
 # ------------------------------------------------------------ fact table
+def over_level_facts(
+    d: DataFrame, wicket_modes: Sequence[str] = M.FACT_WICKET_MODES, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """First step of :func:`bowling_facts`: partial counts per (bowler, match, innings, over).
+
+    Every fact metric is a sum of these counts, so callers may tag the rows
+    (for example with the match's season) before :func:`facts_from_overs`.
+    """
+    return d.groupBy(*by, BOWLER, R.match, R.innings, R.over).agg(
+        M.balls(R).alias("n"),
+        M.counted_deliveries(R).alias("nd"),
+        M.extras(R).alias("ext"),
+        M.dot_balls(R).alias("dots"),
+        M.bat_runs(R).alias("bat"),
+        M.total_runs(R).alias("tot"),
+        M.wickets_of(R, wicket_modes).alias("w"),
+        M.boundaries(R).alias("bnd"),
+        M.wickets_of(R, (M.CAUGHT,)).alias("ct"),
+        *[c.alias(n) for n, c in _figure_columns().items()],
+    )
+
+
 def bowling_facts(
     d: DataFrame,
     fill_zero: bool = False,
@@ -206,18 +228,18 @@ def bowling_facts(
     to bowler. Every step sums the previous one's partial counts, so the
     shuffles shrink at each level and no join is needed.
     """
-    over_level = d.groupBy(*by, BOWLER, R.match, R.innings, R.over).agg(
-        M.balls(R).alias("n"),
-        M.counted_deliveries(R).alias("nd"),
-        M.extras(R).alias("ext"),
-        M.dot_balls(R).alias("dots"),
-        M.bat_runs(R).alias("bat"),
-        M.total_runs(R).alias("tot"),
-        M.wickets_of(R, wicket_modes).alias("w"),
-        M.boundaries(R).alias("bnd"),
-        M.wickets_of(R, (M.CAUGHT,)).alias("ct"),
-        *[c.alias(n) for n, c in _figure_columns().items()],
-    )
+    over_level = over_level_facts(d, wicket_modes, by)
+    return facts_from_overs(over_level, fill_zero=fill_zero, min_balls=min_balls, per_over=per_over, by=by)
+
+
+def facts_from_overs(
+    over_level: DataFrame,
+    fill_zero: bool = False,
+    min_balls: int = 1,
+    per_over: bool = False,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The fact table from :func:`over_level_facts` rows (grouped by ``by`` and bowler)."""
     sums = ["n", "nd", "ext", "dots", "bat", "tot", "w", "bnd", "ct"]
     match_level = over_level.groupBy(*by, BOWLER, R.match).agg(
         *[F.sum(c).alias(c) for c in sums],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.metrics import FACT_WICKET_MODES
 from crease.functions.numeric import ratio, round2
-from crease.operators.bowling import bowling_facts
+from crease.operators.bowling import facts_from_overs, over_level_facts
 
 #: log2 of the sketch size; 14 gives a relative standard error near 0.8%.
 DEFAULT_LG_K = 14
@@ -54,14 +54,13 @@ def match_seasons(matches: DataFrame) -> DataFrame:
 def season_bowling_facts(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The bowling fact table per season, for season-on-season comparison.
 
-    Silver deliveries are tagged with their match's season (an equi-join on
-    ``match_key`` with one row per match and season; adaptive execution picks
-    the join strategy from the measured size and splits a skewed match) and
-    aggregated with :func:`crease.operators.bowling.bowling_facts` keyed by
-    season. Balls of matches without a season are left out.
+    Balls are first reduced to over-level partial counts; only those rows
+    are tagged with their match's season (an equi-join on ``match_key`` with
+    one row per match and season) before the remaining fact-table steps run
+    keyed by season. Balls of matches without a season are left out.
     """
-    tagged = deliveries.join(match_seasons(matches), "match_key", "inner")
-    return bowling_facts(tagged, by=("season",))
+    overs = over_level_facts(deliveries).join(match_seasons(matches), "match_key", "inner")
+    return facts_from_overs(overs, by=("season",))
 
 
 def ground_scoring_profile(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
