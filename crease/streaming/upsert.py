@@ -3,10 +3,11 @@
 Parquet tables have no ``MERGE``, so the silver table is kept as a series of
 immutable snapshots written from ``foreachBatch``:
 
-* each micro-batch is cleaned and reduced to its latest event per key;
-* it is merged with the previous snapshot by the same rule (greatest
-  sequence value wins; ties broken by the other columns), so an older or
-  replayed event never replaces a newer one, whatever the arrival order;
+* each micro-batch is cleaned and unioned with the previous snapshot, and
+  one aggregate keeps the latest row per key (greatest sequence value wins;
+  ties broken by the other columns; its partial step reduces the new events
+  map-side), so an older or replayed event never replaces a newer one,
+  whatever the arrival order;
 * the result is written as snapshot ``N`` (the micro-batch id) with
   overwrite, so a micro-batch that runs twice writes the same snapshot;
 * a small commit log records finished snapshots; readers take the highest
