@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators.changes import MATCH_KEY
+from crease.schemas import FEED
 from crease.streaming.ingest import bronze_schema, start_bronze_ingest
 from crease.streaming.upsert import read_silver, read_snapshot, start_cdc_upsert
 
@@ -62,7 +63,12 @@ def run_live_refresh(
     """Process every feed file that has arrived, then stop; safe to call again later."""
     layout = LiveLayout(root)
     ingest = start_bronze_ingest(
-        spark, source_dir, layout.bronze, layout.ingest_checkpoint, max_files_per_trigger=max_files_per_trigger
+        spark,
+        source_dir,
+        layout.bronze,
+        layout.ingest_checkpoint,
+        max_files_per_trigger=max_files_per_trigger,
+        default_schema=FEED,
     )
     ingest.awaitTermination()
     upsert = start_cdc_upsert(
@@ -85,10 +91,19 @@ def start_live_refresh(
     keys: Sequence[str] = MATCH_KEY,
     processing_time: str = "1 minute",
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries as always-on streams (feed files must have started to arrive)."""
+    """Start both queries as always-on streams.
+
+    If no feed file has arrived yet, the declared feed schema is used.
+    """
     layout = LiveLayout(root)
     ingest = start_bronze_ingest(
-        spark, source_dir, layout.bronze, layout.ingest_checkpoint, available_now=False, processing_time=processing_time
+        spark,
+        source_dir,
+        layout.bronze,
+        layout.ingest_checkpoint,
+        available_now=False,
+        processing_time=processing_time,
+        default_schema=FEED,
     )
     upsert = start_cdc_upsert(
         spark,
@@ -99,7 +114,7 @@ def start_live_refresh(
         gold_root=layout.gold,
         available_now=False,
         processing_time=processing_time,
-        schema=bronze_schema(spark, source_dir, layout.ingest_checkpoint),
+        schema=bronze_schema(spark, source_dir, layout.ingest_checkpoint, default=FEED),
     )
     return ingest, upsert
 

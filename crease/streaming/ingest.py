@@ -44,12 +44,26 @@ def current_file_schema(spark: SparkSession, source_dir: str, fmt: str = "parque
     return spark.read.format(fmt).option("mergeSchema", "true").load(source_dir).schema
 
 
-def remembered_schema(spark: SparkSession, source_dir: str, schema_location: str, fmt: str = "parquet") -> T.StructType:
-    """The schema fixed at the first start, inferring and storing it if this is the first start."""
+def remembered_schema(
+    spark: SparkSession,
+    source_dir: str,
+    schema_location: str,
+    fmt: str = "parquet",
+    default: T.StructType | None = None,
+) -> T.StructType:
+    """The schema fixed at the first start, inferring and storing it if this is the first start.
+
+    When no file has arrived yet, ``default`` (if given) is stored instead.
+    """
     known = _read_schema(spark, schema_location)
     if known is not None:
         return known
-    schema = current_file_schema(spark, source_dir, fmt)
+    try:
+        schema = current_file_schema(spark, source_dir, fmt)
+    except AnalysisException:
+        if default is None:
+            raise
+        schema = default
     normalized_names(schema.fieldNames())
     spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode("errorifexists").text(
         schema_location
@@ -57,9 +71,15 @@ def remembered_schema(spark: SparkSession, source_dir: str, schema_location: str
     return schema
 
 
-def bronze_schema(spark: SparkSession, source_dir: str, checkpoint_dir: str, fmt: str = "parquet") -> T.StructType:
+def bronze_schema(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint_dir: str,
+    fmt: str = "parquet",
+    default: T.StructType | None = None,
+) -> T.StructType:
     """Schema of the bronze table written by :func:`start_bronze_ingest` (without rescue)."""
-    start = remembered_schema(spark, source_dir, f"{checkpoint_dir}/schema", fmt)
+    start = remembered_schema(spark, source_dir, f"{checkpoint_dir}/schema", fmt, default)
     names = normalized_names(start.fieldNames())
     return T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
 
@@ -71,14 +91,19 @@ def bronze_stream(
     rescue: bool = False,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    default_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of the feed files with normalised names (and ``_rescued_data`` when rescuing)."""
-    start = remembered_schema(spark, source_dir, schema_location, fmt)
+    start = remembered_schema(spark, source_dir, schema_location, fmt, default_schema)
     read_schema = start
     extra: list[T.StructField] = []
     if rescue:
         known = set(normalized_names(start.fieldNames()))
-        extra = [f for f in current_file_schema(spark, source_dir, fmt).fields if normalized_name(f.name) not in known]
+        try:
+            current = current_file_schema(spark, source_dir, fmt).fields
+        except AnalysisException:
+            current = []
+        extra = [f for f in current if normalized_name(f.name) not in known]
         read_schema = T.StructType(start.fields + extra)
         normalized_names(read_schema.fieldNames())
     reader = spark.readStream.format(fmt).schema(read_schema)
@@ -109,14 +134,19 @@ def start_bronze_ingest(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    default_schema: T.StructType | None = None,
 ) -> StreamingQuery:
     """Start appending new files of ``source_dir`` to the Parquet table at ``bronze_dir``.
 
     ``available_now`` processes what is there and stops (batch-like runs,
     resumable); otherwise the query keeps running with ``processing_time``
-    triggers. The schema store lives at ``<checkpoint_dir>/schema``.
+    triggers. The schema store lives at ``<checkpoint_dir>/schema``;
+    ``default_schema`` is remembered when no file has arrived at the first
+    start.
     """
-    df = bronze_stream(spark, source_dir, f"{checkpoint_dir}/schema", rescue, fmt, max_files_per_trigger)
+    df = bronze_stream(
+        spark, source_dir, f"{checkpoint_dir}/schema", rescue, fmt, max_files_per_trigger, default_schema
+    )
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

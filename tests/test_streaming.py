@@ -72,3 +72,25 @@ def test_start_schema_is_remembered_and_late_columns_rescued(spark, tmp_path):
     notes = [r["_rescued_data"] for r in out.collect()]
     assert sorted(n for n in notes if n) == ['{"umpire_note":"note"}'] * 3
     assert out.count() == 8
+
+
+def test_always_on_refresh_starts_before_any_file(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "live")
+    landing.mkdir()
+    ingest, upsert = start_live_refresh(spark, str(landing), root, processing_time="1 second")
+    try:
+        schema = (
+            "match_id bigint, match_date string, inning int, over_no int, ball int, bowler string, runs int, "
+            "extras int, event_processed_utc_time timestamp, partition_id int, event_enqueued_utc_time timestamp, "
+            "umpire_note string"
+        )
+        t0 = dt.datetime(2024, 4, 1, 10, 0, 0)
+        # Made-up first event, arriving after the job started.
+        first = spark.createDataFrame([(1, "2024-04-01 10:00:00", 1, 1, 1, "B", 4, 0, t0, 0, t0, None)], schema)
+        first.write.mode("append").parquet(str(landing))
+        ingest.processAllAvailable()
+        upsert.processAllAvailable()
+    finally:
+        ingest.stop()
+        upsert.stop()
+    assert [tuple(r) for r in live_gold(spark, LiveLayout(root)).collect()] == [("B", None, 1, 4.0, 0, None, None, None)]
