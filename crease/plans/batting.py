@@ -67,7 +67,7 @@ def batting_run_progression(spark: SparkSession, tables_dir: str, batsman_name:
     """
     if batsman_name is None:
         batsman_name = most_active_batsman(spark, tables_dir) or ""
-    inputs.batting(spark, tables_dir).createOrReplaceTempView("silver_batting")
-    inputs.matches(spark, tables_dir).createOrReplaceTempView("silver_matches")
-    fn = BT.register_run_progression_function(spark, "silver_batting", "silver_matches")
+    inputs.batting(spark, tables_dir).createOrReplaceTempView("crease_silver_batting")
+    inputs.matches(spark, tables_dir).createOrReplaceTempView("crease_silver_matches")
+    fn = BT.register_run_progression_function(spark, "crease_silver_batting", "crease_silver_matches")
     return spark.sql(f"SELECT * FROM {fn}(:name)", args={"name": batsman_name})
