@@ -4,9 +4,9 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark deals the
 hashes into buckets and counts them there; each window whose hash was seen at an
 earlier place is a repeat, and overlapping repeats make up the removed intervals.
 
-* A task first keeps only the earliest place of each window among its own rows, so a
-  passage that every document shares reaches its bucket once per task, not once per
-  document. Later places are already known to be repeats and travel as intervals.
+* A task first keeps only the earliest place of each window in a few megabytes of its
+  own rows, so a passage that every document shares reaches its bucket once for each
+  such block, not once per document. Later places are already known to be repeats and travel as intervals.
 * Hashes travel packed, about ten bytes a window. Buckets hold a fixed amount of
   text, so their number follows the size of the corpus.
 * Ids should be unique. Rows that repeat an id (null is one id, before all others)
@@ -27,10 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.words import blocks, covered, pack, unpack
+from crease.llm.words import Block, blocks, covered, pack, unpack
 
 WINDOW = 20
 BUCKET_BYTES = 16 << 20
+LEAST_BUCKETS = 61
+TASK_BYTES = 4 << 20
 _NO_ID = -(2**63)
 _BLOB = "bucket long, n long, codes binary, ids binary, starts binary, lengths binary"
 
@@ -83,19 +85,18 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Packed places of all repeated windows, keyed by the bucket of their document."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, batch in enumerate(batches):
+        for batch in batches:
             batch = batch.sort_by("id")
-            all_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            codes, ids, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            for b in blocks(batch.column(1)):
-                at, code = b.windows(window)
-                row = b.documents(at)
-                codes.append(code)
-                ids.append(all_ids[b.rows][row])
-                starts.append((at - b.first[row]).astype(np.int32))
-            code, own, start = (np.concatenate(x) for x in (codes, ids, starts))
-            if not len(code):
-                continue
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for b in blocks(batch.column(1), block_bytes=TASK_BYTES):
+                if len(b.codes) >= window:
+                    yield from places(b, ids[b.rows])
+
+    def places(b: Block, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at, code = b.windows(window)
+        if len(code):
+            row = b.documents(at)
+            own, start = ids[row], (at - b.first[row]).astype(np.int32)
             order = np.argsort(code, kind="stable")
             new = np.concatenate([[True], code[order][1:] != code[order][:-1]])
             head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
@@ -110,7 +111,7 @@ def repeated_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
                 blobs.append(_blob(bucket, own[part], start[part], codes=code[part] // np.uint64(buckets)))
             if later.any():
                 known = _runs(own[later], start[later])
-                blobs.append(_blob((int(own[0]) + turn) % buckets, known[0], known[1], lengths=known[2]))
+                blobs.append(_blob(int(code[0] % np.uint64(buckets)), known[0], known[1], lengths=known[2]))
             yield _record_batch(blobs)
 
     def repeats(table: pa.Table) -> pa.Table:
@@ -150,8 +151,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
     """
     own = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_column).cast("string").alias("text"))
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = _prime_from(max(4 * partitions, size // BUCKET_BYTES))
+    buckets = _prime_from(max(LEAST_BUCKETS, size // BUCKET_BYTES))
 
     def cut(texts: pa.Table, places: pa.Table) -> pa.Table:
         found = [(*_places(row), unpack(row["lengths"], row["n"], np.int32)) for row in places.to_pylist()]
