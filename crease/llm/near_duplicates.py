@@ -40,7 +40,7 @@ DARTS = COORDINATES * (math.log(COORDINATES) + 2)
 _NO_ID = -(2**63)
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
 _FRACTION = np.float64(2.0**-53)
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 18
 
 
 def _hash(x: np.ndarray, n: np.ndarray | int) -> np.ndarray:

@@ -29,6 +29,7 @@ from crease.session import work_dir
 WINDOW = 10
 SLACK = 3
 ITEM_BYTES = 2 << 20
+SHARD_BYTES = 2 << 20
 
 
 def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -38,7 +39,7 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for b in blocks(batch.column(1), FOLDED):
+            for b in blocks(batch.column(1), FOLDED, SHARD_BYTES):
                 order = np.argsort(b.codes, kind="stable").astype(np.int32)
                 sorted_codes = b.codes[order]
                 heads = np.flatnonzero(np.concatenate([[True], sorted_codes[1:] != sorted_codes[:-1]])[: len(order)])

@@ -32,7 +32,7 @@ from crease.llm.words import Block, blocks, covered, pack, unpack
 WINDOW = 20
 BUCKET_BYTES = 16 << 20
 LEAST_BUCKETS = 61
-TASK_BYTES = 4 << 20
+TASK_BYTES = 2 << 20
 _NO_ID = -(2**63)
 _BLOB = "bucket long, n long, codes binary, ids binary, starts binary, lengths binary"
 

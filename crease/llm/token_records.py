@@ -21,6 +21,7 @@ record. A null id is stored as the smallest 64-bit number, and sorts first.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -36,14 +37,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.words import blocks
+from crease.llm.words import FOLDED, PLAIN, blocks
 from crease.session import work_dir
 
 END_ID = 2
 SHARD_BYTES = 64 << 20
 PARTITION_BYTES = 32 << 20
 _NO_ID = -(2**63)
-_KNOWN_WORDS = 1_000_000
+_KNOWN_PIECES = 4_000_000
+LOWERED = (PLAIN[0], FOLDED[1])
+_PIECE_KIND = np.array([1 if chr(b).isalpha() else 2 if 0x20 < b < 0x7F and chr(b) not in "'0123456789" else 0 for b in range(128)] + [0] * 128)
 _LENGTH, _SUM = struct.Struct("<Q"), struct.Struct("<I")
 
 
@@ -71,62 +74,88 @@ def unframe(stream) -> bytes | None:
     return body[:size]
 
 
-class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space and never join words.
+class PieceEncoder:
+    """Encodes texts piece by piece, for tokenizers that drop white space and case and never join words.
 
-    Each distinct word goes through the tokenizer once; trailing punctuation and ASCII
-    case are taken off first where that can't change the result.
+    A piece is a word without the punctuation around it. Cuts are made only where any such
+    tokenizer has to cut too: between a Latin letter and ASCII punctuation other than the
+    apostrophe. Each distinct piece goes through the tokenizer once; its ids are then
+    copied to wherever it occurs.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.by_code: dict[int, list[int]] = {}
-        self.by_word: dict[bytes, list[int]] = {}
-
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        if b"<|" in word:
-            return (word,)
-        stem = word.rstrip(b".,;:!?#$%&*")
-        if stem and len(stem) < len(word) and stem.decode()[-1].isalpha():
-            return stem.lower(), word[len(stem) :]
-        return (word.lower(),)
-
-    def _learn(self, codes: list[int], words: list[bytes]) -> None:
-        if len(self.by_word) > _KNOWN_WORDS:
-            self.by_word = {}
-        parts = [self._parts(w) for w in words]
-        new = list({p for both in parts for p in both if p not in self.by_word})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.by_word[word] = found.ids
-        for code, both in zip(codes, parts):
-            self.by_code[code] = list(chain.from_iterable(self.by_word[p] for p in both))
+        self.special = [str(t).encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.begins, self.sizes, self.ids = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int32))
+
+    def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
+        """Add new pieces. Many that are words throughout are encoded as one text, and told apart by their ends."""
+        plain = np.array([p.isalpha() for p in pieces]) & self.ends.any()
+        words, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        texts = [" ".join(pieces[i] for i in words[at : at + 500]) for at in range(0, len(words), 500)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32)
+        stops = np.flatnonzero(self.ends[ids]) + 1
+        each = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[i] for i in others], add_special_tokens=False)]
+        sizes = np.append(np.diff(stops, prepend=0), np.fromiter(map(len, each), np.int64)).astype(np.int64)
+        if len(sizes) != len(pieces):
+            raise ValueError("the tokenizer splits words differently than assumed; encode whole texts instead")
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(each), np.int32)])
+        every = np.append(self.codes, codes[np.append(words, others)])
+        order = np.argsort(every)
+        self.codes, self.begins, self.sizes = every[order], np.append(self.begins, begins)[order], np.append(self.sizes, sizes)[order]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for b in blocks(texts):
+        for b in blocks(texts, LOWERED, cuts=self._cuts):
             codes, first, which = np.unique(b.codes, return_index=True, return_inverse=True)
-            if len(self.by_code) > _KNOWN_WORDS:
-                self.by_code = {}
-            known = codes.tolist()
-            new = [i for i, code in enumerate(known) if code not in self.by_code]
-            raw, at = b.raw.tobytes(), first[new]
-            self._learn([known[i] for i in new], [raw[s:e] for s, e in zip(b.starts[at].tolist(), b.ends[at].tolist())])
-            ids = [self.by_code[code] for code in known]
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
-            begins, sizes = (np.cumsum(counts) - counts)[which], counts[which]
+            if len(self.codes) > _KNOWN_PIECES:
+                self._forget()
+            new = np.flatnonzero(~np.isin(codes, self.codes, assume_unique=True))
+            if len(new):
+                raw, at = b.raw.tobytes(), first[new]
+                self._learn(codes[new], [raw[s:e].decode() for s, e in zip(b.starts[at].tolist(), b.ends[at].tolist())])
+            slot = np.searchsorted(self.codes, codes)[which]
+            sizes = self.sizes[slot]
             total = np.concatenate([[0], np.cumsum(sizes)])
-            every = flat[np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])]
+            every = self.ids[np.repeat(self.begins[slot] - total[:-1], sizes) + np.arange(total[-1])]
             yield from np.split(every, total[b.first[1:-1]])
 
-
-_encoders: dict[str, WordEncoder] = {}
+    def _cuts(self, raw: np.ndarray) -> np.ndarray:
+        kind = _PIECE_KIND[raw]
+        letter, mark = kind == 1, kind == 2
+        # The second byte of U+00C0 to U+024F, which are letters but for the two signs at D7 and F7.
+        latin = (raw[:-1] >= 0xC3) & (raw[:-1] <= 0xC9)
+        latin &= ~((raw[:-1] == 0xC3) & ((raw[1:] == 0x97) | (raw[1:] == 0xB7)))
+        after = letter.copy()
+        after[1:] |= latin
+        before = letter.copy()
+        before[:-1] |= latin
+        inner = np.flatnonzero((after[:-1] & mark[1:]) | (mark[:-1] & before[1:])) + 1
+        text = raw.tobytes()
+        for token in self.special:  # these are whole, whatever they are made of
+            at = text.find(token)
+            while at >= 0:
+                inner = inner[(inner <= at) | (inner >= at + len(token))]
+                at = text.find(token, at + 1)
+        return inner
+
+
+_encoders: dict[str, PieceEncoder] = {}
 
 
 def encode_texts(texts: pa.Array, tokenizer: str, words_apart: bool) -> Iterator[np.ndarray]:
     """Token ids of each text, without special tokens of the tokenizer's own; null is empty."""
     if tokenizer not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        _encoders[tokenizer] = WordEncoder(Tokenizer.from_str(tokenizer))
+        _encoders[tokenizer] = PieceEncoder(Tokenizer.from_str(tokenizer))
     encoder = _encoders[tokenizer]
     if words_apart:
         yield from encoder.encode(texts)

@@ -1,7 +1,7 @@
 """Words, lines and rolling hashes of whole text columns, computed a block at a time.
 
 Spark hands each task Arrow batches of documents. The functions here cut a batch
-into blocks of a few megabytes, find every word of a block with array operations
+into blocks of about a megabyte, find every word of a block with array operations
 on its UTF-8 bytes, and give each word a 64-bit code. Memory is bounded by the
 block size, or by the longest single document where that is larger.
 
@@ -12,14 +12,14 @@ different words or windows share a code with a probability of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -49,7 +49,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
         known = np.full(max(n, 1 << 16), base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if n <= 4 * BLOCK_BYTES:
+        if n <= 8 * BLOCK_BYTES:
             _powers[base] = known
     return known[:n]
 
@@ -120,8 +120,11 @@ class Block:
         return row, row, row.astype(np.uint64)
 
 
-def blocks(texts: pa.Array, kind=PLAIN, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text column into blocks and find their words; null texts are empty."""
+def blocks(texts: pa.Array, kind=PLAIN, block_bytes: int = BLOCK_BYTES, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Block]:
+    """Cut a text column into blocks and find their words; null texts are empty.
+
+    ``cuts`` can name further byte offsets at which a word ends and another begins.
+    """
     word_bytes, folded = kind
     texts = pc.fill_null(texts, "")
     if isinstance(texts, pa.ChunkedArray):
@@ -143,6 +146,9 @@ def blocks(texts: pa.Array, kind=PLAIN, block_bytes: int = BLOCK_BYTES) -> Itera
         begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         joints = bounds[inside[bounds] & inside[bounds + 1]]  # documents that touch inside a word
         begins[joints] = stops[joints] = True
+        if cuts:
+            inner = cuts(raw)
+            begins[inner] = stops[inner] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
         codes = _ranges(_BYTE_VALUES[folded[raw]], _BYTE_BASE, starts, ends)
         yield Block(slice(low, high), raw, bounds, starts, ends, codes, np.searchsorted(starts, bounds))
