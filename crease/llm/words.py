@@ -123,7 +123,7 @@ class Block:
 def blocks(texts: pa.Array, kind=PLAIN, block_bytes: int = BLOCK_BYTES, cuts: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[Block]:
     """Cut a text column into blocks and find their words; null texts are empty.
 
-    ``cuts`` can name further byte offsets at which a word ends and another begins.
+    ``cuts`` can name further byte offsets at which a word is cut in two.
     """
     word_bytes, folded = kind
     texts = pc.fill_null(texts, "")
@@ -148,6 +148,7 @@ def blocks(texts: pa.Array, kind=PLAIN, block_bytes: int = BLOCK_BYTES, cuts: Ca
         begins[joints] = stops[joints] = True
         if cuts:
             inner = cuts(raw)
+            inner = inner[inside[inner] & inside[inner + 1]]
             begins[inner] = stops[inner] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
         codes = _ranges(_BYTE_VALUES[folded[raw]], _BYTE_BASE, starts, ends)
