@@ -398,12 +398,11 @@ def batting_partnerships(d: DataFrame) -> DataFrame:
 def bowler_head_to_head(d: DataFrame) -> DataFrame:
     """Balls, runs off the bat, dismissals and strike rate for every (bowler, batsman) match-up.
 
-    A dismissal is a ball on which the striker is out by a mode other than
-    ``'run out'``. One partially aggregated ``groupBy`` over the pair.
+    A dismissal is a ball on which the striker is out by a mode that is
+    credited to the bowler. One partially aggregated ``groupBy`` over the pair.
     """
-    out_to_bowler = (F.col(R.player_out) == F.col("batsman")) & F.coalesce(
-        F.col(R.dismissal) != F.lit(M.RUN_OUT), F.lit(True)
-    )
+    credited = F.lower(F.trim(F.col(R.dismissal))).isin(*M.BOWLER_CREDITED_MODES)
+    out_to_bowler = (F.col(R.player_out) == F.col("batsman")) & credited
     agg = d.groupBy(BOWLER, "batsman").agg(
         M.balls(R).alias("balls"), M.bat_runs(R).alias("runs"), F.count_if(out_to_bowler).alias("dismissals")
     )

@@ -103,17 +103,27 @@ def toss_success(m: DataFrame, denominator: str = "all_matches") -> DataFrame:
     raise ValueError(f"unknown denominator {denominator!r}")
 
 
+def _one_row_per_match(m: DataFrame, *columns: str) -> DataFrame:
+    """The named columns with a corrected match counted once: of its rows the greatest, column by column.
+
+    Rows without a match key are matches of their own.
+    """
+    keyed = m.where(F.col("match_key").isNotNull()).groupBy("match_key").agg(F.max(F.struct(*columns)).alias("m"))
+    return keyed.select("m.*").unionByName(m.where(F.col("match_key").isNull()).select(*columns))
+
+
 def team_season_record(m: DataFrame) -> DataFrame:
     """Matches, wins, losses and matches without a winner per team and season.
 
-    Each match row counts once for each of its two teams; a loss is a match
-    the other team won. One aggregate over both sides of every match row.
+    Each match counts once for each of its two teams; a loss is a match
+    the other team won. One aggregate over both sides of every match.
     """
     sides = F.array(
         F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("opponent")),
         F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("opponent")),
     )
-    rows = m.select("season", "winner", F.inline(sides))
+    matches = _one_row_per_match(m, "season", "team_1", "team_2", "winner")
+    rows = matches.select("season", "winner", F.inline(sides))
     return rows.groupBy("season", "team").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("winner") == F.col("team")).alias("wins"),
@@ -130,6 +140,7 @@ def toss_decision_outcomes(m: DataFrame) -> DataFrame:
     are left out; the share is unrounded.
     """
     tossed = m.where(F.col("toss_winner_code").isNotNull() & F.col("toss_decision").isNotNull())
+    tossed = _one_row_per_match(tossed, "toss_decision", "ground", "toss_winner_code", "winner")
     agg = tossed.groupBy("ground", "toss_decision").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("winner") == F.col("toss_winner_code")).alias("toss_winner_wins"),

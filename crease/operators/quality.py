@@ -14,11 +14,10 @@ the expression is false or NULL.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,24 +42,23 @@ def holds(condition: str | Column) -> Column:
 class QualityLog:
     """Per-dataset, per-rule counts of rows that broke drop rules."""
 
-    _observations: list[tuple[str, Observation]] = field(default_factory=list)
+    _watched: list[tuple[str, DataFrame, dict[str, str | Column]]] = field(default_factory=list)
 
     def observe(self, df: DataFrame, dataset: str, rules: Mapping[str, str | Column]) -> DataFrame:
-        """Attach violation counters for ``rules`` to ``df`` (no extra pass)."""
-        obs = Observation(f"{dataset}-{uuid.uuid4().hex[:8]}")
-        metrics = [F.count_if(~holds(cond)).alias(name) for name, cond in rules.items()]
-        metrics.append(F.count(F.lit(1)).alias("__rows__"))
-        self._observations.append((dataset, obs))
-        return df.observe(obs, *metrics)
+        """Remember ``df`` so that :meth:`counts` can count what breaks ``rules``; returns it unchanged."""
+        self._watched.append((dataset, df, dict(rules)))
+        return df
 
     def counts(self) -> dict[str, dict[str, int]]:
         """Counts by dataset and rule; ``__rows__`` is the number of input rows.
 
-        Blocks until the observed DataFrames have been fully evaluated.
+        One aggregate per dataset reads just the columns of its rules. It counts
+        every row, also when nothing is left after the rules.
         """
         out: dict[str, dict[str, int]] = {}
-        for dataset, obs in self._observations:
-            got = obs.get
+        for dataset, df, rules in self._watched:
+            got = violation_counts(df, {**rules, "__kept__": F.lit(False)})
+            got["__rows__"] = got.pop("__kept__")
             bucket = out.setdefault(dataset, {})
             for key, value in got.items():
                 bucket[key] = bucket.get(key, 0) + int(value)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.metrics import FACT_WICKET_MODES
+from crease.functions.metrics import BOWLER_CREDITED_MODES
 from crease.functions.numeric import ratio, round2
 from crease.operators.bowling import facts_from_overs, over_level_facts
 
@@ -101,13 +101,12 @@ def bowler_form_by_match(
     by the earliest date on its silver match rows. The rolling window is
     partitioned by bowler over those per-match rows only, so its size is
     bounded by the number of matches, however many balls a bowler delivers.
-    Wickets count caught and stumped dismissals, as in the fact table; the
-    rolling economy is runs conceded per six balls.
+    Wickets count all dismissals credited to the bowler; the rolling economy is runs conceded per six balls.
     """
     per_match = deliveries.groupBy("bowler", "match_key").agg(
         F.count(F.lit(1)).alias("balls"),
         F.sum("runs_total").alias("runs"),
-        F.count_if(F.col("mode_of_dismissal").isin(*FACT_WICKET_MODES)).alias("wickets"),
+        F.count_if(F.lower(F.trim("mode_of_dismissal")).isin(*BOWLER_CREDITED_MODES)).alias("wickets"),
     )
     dates = matches.groupBy("match_key").agg(F.min("match_date").alias("match_date"))
     dated = per_match.join(dates, "match_key", "inner")

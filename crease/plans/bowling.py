@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.functions.filters import ALL, optional_filter
 from crease.functions.metrics import BOWLER_CREDITED_MODES
 from crease.operators import bowling as B
 from crease.plans import inputs
@@ -75,24 +76,24 @@ def bowling_facts_fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bowling_facts(inputs.deliveries(spark, tables_dir), fill_zero=True)
 
 
-def bowler_runs_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.bowler_runs_scaled(inputs.deliveries(spark, tables_dir))
+def bowler_runs_scaled(spark: SparkSession, tables_dir: str, player: str = ALL) -> DataFrame:
+    return B.bowler_runs_scaled(optional_filter(inputs.deliveries(spark, tables_dir), player, player_col="bowler"))
 
 
-def bowler_balls_per_dismissal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.bowler_balls_per_dismissal(inputs.deliveries(spark, tables_dir))
+def bowler_balls_per_dismissal(spark: SparkSession, tables_dir: str, player: str = ALL) -> DataFrame:
+    return B.bowler_balls_per_dismissal(optional_filter(inputs.deliveries(spark, tables_dir), player, player_col="bowler"))
 
 
 def dismissal_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.dismissal_modes(inputs.deliveries(spark, tables_dir))
 
 
-def bowler_dismissals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.bowler_dismissals(inputs.deliveries(spark, tables_dir))
+def bowler_dismissals(spark: SparkSession, tables_dir: str, player: str = ALL) -> DataFrame:
+    return B.bowler_dismissals(optional_filter(inputs.deliveries(spark, tables_dir), player, player_col="bowler"))
 
 
-def death_overs_strike_rate(spark: SparkSession, tables_dir: str, lo: int = 16, hi: int = 20) -> DataFrame:
-    return B.death_overs_strike_rate(inputs.deliveries(spark, tables_dir), lo, hi)
+def death_overs_strike_rate(spark: SparkSession, tables_dir: str, lo: int = 16, hi: int = 20, player: str = ALL) -> DataFrame:
+    return B.death_overs_strike_rate(optional_filter(inputs.deliveries(spark, tables_dir), player, player_col="batsman"), lo, hi)
 
 
 def bowler_phase_economy(spark: SparkSession, tables_dir: str) -> DataFrame:

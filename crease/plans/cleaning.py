@@ -1,8 +1,7 @@
 """Bronze-to-silver steps and data-quality rules as runnable reports.
 
-The ``clean_*`` reports run the whole step in one pass: count the fail rule
-and the drop rules while writing a new silver version, publish it only if
-the fail rule held, and read it back. :func:`run_clean` also returns the per-rule drop counts; the
+The ``clean_*`` reports check the fail rule, write and publish a new silver
+version, and read it back. :func:`run_clean` also returns the per-rule drop counts; the
 single-table reports log them.
 """
 
@@ -16,7 +15,7 @@ from crease.functions.filters import ALL, optional_filter
 from crease.functions.names import sentinel_to_null
 from crease.operators import bowling as B
 from crease.operators import cleaning
-from crease.operators.quality import ExpectationFailed, QualityLog, expect_all_or_drop, expect_or_drop, expect_or_fail
+from crease.operators.quality import QualityLog, expect_all_or_drop, expect_all_or_fail, expect_or_drop, expect_or_fail
 from crease.session import work_dir
 from crease.sources.tables import read_table, register_table, scan_table, write_table, write_version
 
@@ -34,25 +33,20 @@ def run_clean(
 ) -> tuple[DataFrame, dict[str, dict[str, int]]]:
     """Clean one bronze dataset into a stored silver table.
 
-    One pass: the fail rule is counted on every input row (``observe``, so it
-    also sees rows a drop rule removes) while the drop rules filter and the
-    new silver version is written. The version is published only if no row
-    broke the fail rule; otherwise :class:`ExpectationFailed` is raised and
-    the previous silver table stays current.
+    The fail rule is counted first, in a scan of its one column and over all
+    rows, also those that a drop rule removes. If a row breaks it,
+    :class:`ExpectationFailed` is raised before anything is written.
 
     Returns the stored silver table (read back from storage) and the counts
     per rule.
     """
     silver_of, fail_rules, table = _CLEANERS[dataset]
     quality = QualityLog()
-    raw = quality.observe(read_table(spark, tables_dir, table), f"{dataset}_fail_rules", fail_rules)
+    raw = expect_all_or_fail(read_table(spark, tables_dir, table), fail_rules, dataset)
     silver = silver_of(raw, quality)
     root = target_root or work_dir(spark, f"{dataset}_silver")
     path = write_version(silver, root)
     counts = quality.counts()
-    for rule in fail_rules:
-        if counts[f"{dataset}_fail_rules"].get(rule):
-            raise ExpectationFailed(rule, counts[f"{dataset}_fail_rules"][rule], dataset)
     register_table(
         spark,
         f"{dataset}_silver",

@@ -69,6 +69,7 @@ def run_live_refresh(
         layout.ingest_checkpoint,
         max_files_per_trigger=max_files_per_trigger,
         default_schema=FEED,
+        rescue=True,
     )
     ingest.awaitTermination()
     upsert = start_cdc_upsert(
@@ -104,6 +105,7 @@ def start_live_refresh(
         available_now=False,
         processing_time=processing_time,
         default_schema=FEED,
+        rescue=True,
     )
     upsert = start_cdc_upsert(
         spark,

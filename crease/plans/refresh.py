@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import bowling, cleaning
-from crease.operators.quality import ExpectationFailed, QualityLog
+from crease.operators.quality import QualityLog, expect_all_or_fail
 from crease.schemas import ARCHIVE_MEMBERS, ARCHIVE_SCHEMAS
 from crease.session import work_dir
 from crease.sources import archives as A
@@ -57,11 +57,12 @@ class RefreshResult:
     gold: str | None = None
     drop_counts: dict[str, dict[str, int]] = field(default_factory=dict)
     issues: int = 0
+    issue_table: str | None = None
 
 
 #: Archives handed to Python per Arrow batch while unpacking. Each row holds a
 #: whole archive, so batches are kept small to bound Python worker memory.
-ARCHIVES_PER_BATCH = 8
+ARCHIVES_PER_BATCH = 1
 
 _ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -115,35 +116,31 @@ def run_batch_refresh(
     landing = scan_table(spark, result.landing)
     issues = A.archive_issues(landing)
     result.issues = issues.count()
+    result.issue_table = write_version(issues, f"{root}/archive_issues")
     if result.issues:
-        for row in issues.limit(20).collect():
-            log.warning("archive issue: %s %s: %s", row["path"], row["member"], row["issue"])
+        log.warning("%d archive issues, listed in %s", result.issues, result.issue_table)
 
-    # Fail rules are counted while the bronze versions are written (no extra
-    # scan); a broken rule stops the job before any table is published.
-    staged, fail_counts = {}, QualityLog()
-    for table in ARCHIVE_MEMBERS:
-        bronze = fail_counts.observe(bronze_from_landing(landing, table), table, _FAIL_RULES[table])
-        staged[table] = write_version(bronze, f"{root}/bronze/{table}")
-    for table, counts in fail_counts.counts().items():
-        for rule in _FAIL_RULES[table]:
-            if counts.get(rule):
-                raise ExpectationFailed(rule, counts[rule], table)
-    for table, path in staged.items():
-        register_table(spark, f"{table_prefix}{table}_bronze", path, f"Raw {table} from archived dumps",
-                       {"quality": "bronze"})
-        result.bronze[table] = path
+    # A broken fail rule stops the job before any bronze table is written.
+    bronze = {
+        table: expect_all_or_fail(bronze_from_landing(landing, table), _FAIL_RULES[table], table) for table in ARCHIVE_MEMBERS
+    }
+    for table, rows in bronze.items():
+        result.bronze[table] = write_version(rows, f"{root}/bronze/{table}")
 
     quality = QualityLog()
     for table, path in result.bronze.items():
         silver = _SILVER[table](scan_table(spark, path), quality)
         result.silver[table] = write_version(silver, f"{root}/silver/{table}")
-        register_table(spark, f"{table_prefix}{table}_silver", result.silver[table],
-                       f"Cleaned {table}", {"quality": "silver"})
     result.drop_counts = quality.counts()
 
     gold = bowling.bowling_facts(scan_table(spark, result.silver["deliveries"]))
     result.gold = write_version(gold, f"{root}/gold/bowling_facts")
+
+    # Everything is written: publish all tables together.
+    for table in ARCHIVE_MEMBERS:
+        register_table(spark, f"{table_prefix}{table}_bronze", result.bronze[table], f"Raw {table} from archived dumps",
+                       {"quality": "bronze"})
+        register_table(spark, f"{table_prefix}{table}_silver", result.silver[table], f"Cleaned {table}", {"quality": "silver"})
     register_table(spark, f"{table_prefix}bowling_facts_batch", result.gold,
                    "Per-bowler bowling metrics", {"quality": "gold"})
     log.info("batch refresh done: %s", result)
@@ -161,6 +158,7 @@ def zip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack ``<tables_dir>/raw_archives.parquet`` into the landing area; return its records."""
     archives = read_table(spark, tables_dir, "raw_archives")
     landed = scan_table(spark, load_landing(spark, archives, f"{work_dir(spark, 'zip_ingest')}/landing"))
-    for row in A.archive_issues(landed).limit(20).collect():
-        log.warning("archive issue: %s %s: %s", row["path"], row["member"], row["issue"])
+    issues = write_version(A.archive_issues(landed), work_dir(spark, "archive_issues"))
+    if count := scan_table(spark, issues).count():
+        log.warning("%d archive issues, listed in %s", count, issues)
     return A.archive_records(landed)

@@ -6,7 +6,7 @@ WITH silver AS (
     AND batsman IS NOT NULL AND bowler IS NOT NULL AND non_striker IS NOT NULL
 ), per_match AS (
   SELECT bowler, match_key, count(*) AS balls, sum(runs_total) AS runs,
-    CAST(count(CASE WHEN mode_of_dismissal IN ('caught', 'stumped') THEN 1 END) AS BIGINT) AS wickets
+    CAST(count(CASE WHEN lower(trim(mode_of_dismissal)) IN ('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket') THEN 1 END) AS BIGINT) AS wickets
   FROM silver GROUP BY bowler, match_key
 ), dates AS (
   SELECT match_key, min(match_date) AS match_date FROM (

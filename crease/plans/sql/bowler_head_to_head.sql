@@ -9,5 +9,5 @@ SELECT bowler, batsman, balls, runs, dismissals,
   CAST(round(CAST(CAST(runs / balls * 100 AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS strike_rate
 FROM (
   SELECT bowler, batsman, CAST(count(*) AS BIGINT) AS balls, CAST(sum(runs_batsman) AS BIGINT) AS runs,
-    CAST(count(CASE WHEN player_out = batsman AND (mode_of_dismissal IS NULL OR mode_of_dismissal <> 'run out') THEN 1 END) AS BIGINT) AS dismissals
+    CAST(count(CASE WHEN player_out = batsman AND lower(trim(mode_of_dismissal)) IN ('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket') THEN 1 END) AS BIGINT) AS dismissals
   FROM silver GROUP BY bowler, batsman)
