@@ -8,6 +8,8 @@ from crease.functions.filters import ALL, optional_filter
 from crease.functions.metrics import BOWLER_CREDITED_MODES
 from crease.operators import bowling as B
 from crease.plans import inputs
+from crease.session import work_dir
+from crease.sources.tables import scan_table, write_table
 
 
 def bowler_extras(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +71,11 @@ def bowler_catches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bowling_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.bowling_facts(inputs.deliveries(spark, tables_dir))
+    """Write the gold table ``bowling_facts_gold`` and read it back."""
+    facts = B.bowling_facts(inputs.deliveries(spark, tables_dir))
+    root = work_dir(spark, "bowling_facts")
+    path = write_table(facts, "bowling_facts_gold", root, comment="Per-bowler bowling metrics", properties={"quality": "gold"})
+    return scan_table(spark, path)
 
 
 def bowling_facts_fill_zero(spark: SparkSession, tables_dir: str) -> DataFrame:

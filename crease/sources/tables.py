@@ -61,6 +61,13 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def _fits(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether the catalog entry describes the data in ``path`` and has no partitions."""
+    described = [(f.name, f.dataType) for f in spark.table(name).schema]
+    stored = [(f.name, f.dataType) for f in spark.read.parquet(path).schema]
+    return described == stored and not any(c.isPartition for c in spark.catalog.listColumns(name))
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -71,13 +78,21 @@ def register_table(
     """Point the catalog entry ``name`` at the data in ``path``, with comment and properties.
 
     Creates the (external) table on first use; afterwards only its location,
-    comment and properties change, so readers never see a missing table.
+    comment and properties change, so readers never see a missing table. An
+    entry with other columns, or with partitions, is made anew, since these
+    don't follow a change of location; its data files stay.
     """
     ident = _quote_ident(name)
     props = dict(properties or {})
     if comment is not None:
         props["comment"] = comment
-    if not spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and not _fits(spark, name, path):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table with other columns; it would lose its data")
+        spark.sql(f"DROP TABLE {ident}")
+        exists = False
+    if not exists:
         clauses = [f"CREATE TABLE {ident} USING parquet LOCATION {_sql_string(path)}"]
         if comment is not None:
             clauses.append(f"COMMENT {_sql_string(comment)}")
@@ -87,6 +102,8 @@ def register_table(
                 "TBLPROPERTIES (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in other.items()) + ")"
             )
         spark.sql(" ".join(clauses))
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
         return
     spark.sql(f"ALTER TABLE {ident} SET LOCATION {_sql_string(path)}")
     if props:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from crease.operators.bowling import bowler_head_to_head
 from crease.operators.matches import team_season_record, toss_decision_outcomes
 from crease.operators.quality import ExpectationFailed, QualityLog, expect_all_or_drop
-from crease.plans.bowling import bowler_dismissals, death_overs_strike_rate
+from crease.plans.bowling import bowler_dismissals, bowling_facts, death_overs_strike_rate
 from crease.plans.cleaning import run_clean
+from crease.sources.tables import write_table
 
 MATCHES = "match_key long, season int, ground string, team_1 string, team_2 string, toss_winner_code string, toss_decision string, winner string"
 
@@ -52,3 +53,17 @@ def test_player_filter_is_the_full_report_filtered(spark, small_dir):
         full = report(spark, small_dir)
         name = full.first()[column]
         assert report(spark, small_dir, player=name).collect() == full.filter(F.col(column) == name).collect()
+
+
+def test_a_rewritten_table_follows_its_data(spark, tmp_path):
+    rows = spark.range(6).withColumn("part", F.col("id") % 2)
+    for frame, partition_by in ((rows, None), (rows.withColumn("new", F.lit("x")), None), (rows, ["part"]), (rows.filter("id > 1"), ["part"])):
+        write_table(frame, "rewritten", str(tmp_path), partition_by=partition_by)
+        table = spark.table("rewritten")
+        assert set(table.columns) == set(frame.columns)
+        assert table.count() == frame.count()
+
+
+def test_the_gold_table_is_stored(spark, small_dir):
+    facts = bowling_facts(spark, small_dir)
+    assert spark.table("bowling_facts_gold").count() == facts.count() > 0

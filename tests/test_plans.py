@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from crease.operators import bowling as operators
+from crease.plans import inputs
 from crease.plans import batting, bowling, cleaning, live, matches, seasons
 
 
@@ -19,7 +21,7 @@ def plan(df) -> str:
 
 
 def test_fact_table_is_one_scan_without_joins(spark, mid_dir):
-    text = plan(bowling.bowling_facts(spark, mid_dir))
+    text = plan(operators.bowling_facts(inputs.deliveries(spark, mid_dir)))
     assert "Join" not in text
     assert sum(1 for line in text.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)) == 1
     assert "GreaterThanOrEqual(bowling_over,1)" in text and "LessThanOrEqual(delivery,20)" in text
