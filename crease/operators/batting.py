@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.filters import ALL, optional_filter
 from crease.functions.numeric import exact_ratio2, percentage, ratio, round2
+from crease.functions.rolling import number_by_day, roll
 
 PLAYER = "batsmen"
 RUNS = "runs_scored"
@@ -342,3 +343,25 @@ def register_run_progression_function(
     """
     spark.sql(RUN_PROGRESSION_FUNCTION_SQL.format(name=name, batting=batting_view, matches=matches_view))
     return name
+
+
+def batting_form_by_innings(batting: DataFrame, window: int = 5) -> DataFrame:
+    """Runs and strike rate over each batsman's last ``window`` innings, innings by innings.
+
+    ``batting`` holds raw scorecard rows; those without a match number, a date or runs (did not
+    bat) are left out, and repeated rows count once. The strike rate takes innings with a known
+    number of balls.
+    """
+    innings = batting.where("match_no IS NOT NULL AND match_date IS NOT NULL AND R IS NOT NULL").distinct()
+    numbered = number_by_day(innings, "batsmen", "match_date", ["match_key", "R", "B"], "innings_no")
+
+    def form(last):
+        known_runs = F.sum(F.when(F.col("B").isNotNull(), F.col("R"))).over(last)
+        return [
+            F.count(F.lit(1)).over(last).cast("int").alias("innings_counted"),
+            F.sum("R").over(last).alias("rolling_runs"),
+            exact_ratio2(known_runs, F.sum("B").over(last), 100).alias("rolling_strike_rate"),
+        ]
+
+    own = ["batsmen", "innings_no", "match_key", "match_date", "R", "B"]
+    return roll(numbered, "batsmen", "innings_no", window, form).select(*own, "innings_counted", "rolling_runs", "rolling_strike_rate")

@@ -124,15 +124,18 @@ def parse_feed_time(column: str = "match_date"):
     return F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(FEED_DATE_PATTERN + " XXX"))
 
 
+def parsed_feed(df: DataFrame) -> DataFrame:
+    """The feed with normalised names and ``match_date`` as a time, before any rule."""
+    return normalize_columns(df).withColumn("match_date", parse_feed_time("match_date"))
+
+
 def silver_feed(df: DataFrame, log: QualityLog | None = None) -> DataFrame:
     """Normalise names, parse ``match_date``, drop events without a match id or a valid date.
 
     A pure projection and filter, so it serves batch reads and streams alike.
     Replayed events are kept; deduplication is the upsert's job.
     """
-    df = normalize_columns(df)
-    df = df.withColumn("match_date", parse_feed_time("match_date"))
-    return expect_all_or_drop(df, FEED_DROP_RULES, log=log, dataset="feed")
+    return expect_all_or_drop(parsed_feed(df), FEED_DROP_RULES, log=log, dataset="feed")
 
 
 clean_feed = silver_feed

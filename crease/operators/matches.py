@@ -8,7 +8,7 @@ silver table). Rows of one match that differ elsewhere all count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.numeric import ratio
@@ -78,11 +78,6 @@ def team_wins(m: DataFrame, null_safe: bool = False) -> DataFrame:
     return out.orderBy(F.col("total_wins").desc(), F.col("team_name"))
 
 
-def _total_rows(m: DataFrame) -> Column:
-    """Number of rows of ``m`` as a scalar subquery (one small aggregate job, no join)."""
-    return m.select(F.count(F.lit(1))).scalar()
-
-
 def toss_success(m: DataFrame, denominator: str = "all_matches") -> DataFrame:
     """Matches where the toss column equals the winner, per team, as a share.
 
@@ -92,9 +87,10 @@ def toss_success(m: DataFrame, denominator: str = "all_matches") -> DataFrame:
     """
     won = F.col("toss_winner_code") == F.col("winner")
     if denominator == "all_matches":
-        hits = m.where(won).groupBy("toss_winner_code").agg(F.count(F.lit(1)).alias("count"))
-        rate = ratio(F.col("count"), _total_rows(m)) * F.lit(100.0)
-        return hits.withColumn("success_rate", rate)
+        per_team = m.groupBy("toss_winner_code").agg(F.count(F.lit(1)).alias("rows"), F.count_if(won).alias("count"))
+        all_rows = F.sum("rows").over(Window.partitionBy())  # over one row per team
+        rate = ratio(F.col("count"), all_rows) * F.lit(100.0)
+        return per_team.withColumn("success_rate", rate).where("count > 0").drop("rows")
     if denominator == "tosses_won":
         per_team = m.where(F.col("toss_winner_code").isNotNull()).groupBy("toss_winner_code").agg(
             F.count(F.lit(1)).alias("tosses_won"), F.count_if(won).alias("count")

@@ -4,9 +4,8 @@ A rule is a SQL boolean expression with a name. A row *breaks* a rule when
 the expression is false or NULL.
 
 * :func:`expect_or_drop` / :func:`expect_all_or_drop` remove breaking rows.
-  Violation counts per rule are gathered with ``DataFrame.observe`` in the
-  same pass that filters, so counting costs no extra scan; they are
-  available from a :class:`QualityLog` once an action has run.
+  A :class:`QualityLog` counts what each rule removes, in one aggregate that
+  reads just the columns of the rules.
 * :func:`expect_or_fail` counts violations with one aggregate job *before*
   anything is written and raises :class:`ExpectationFailed`. It sees every
   input row, including rows a drop rule would remove.
@@ -105,6 +104,34 @@ def violation_counts(df: DataFrame, rules: Mapping[str, str | Column]) -> dict[s
     return {name: int(row[name]) for name in rules}
 
 
+def rule_report(
+    df: DataFrame, table_name: str, fail: Mapping[str, str | Column], drop: Mapping[str, str | Column]
+) -> DataFrame:
+    """One row per rule: the rows that break it, out of all rows, and the rows that keep every rule.
+
+    All rules are counted in one pass; an empty table gives zeros, and broken
+    fail rules are reported without raising.
+    """
+    rules = {**fail, **drop}
+    keeps_all = F.lit(True)
+    for condition in rules.values():
+        keeps_all = keeps_all & holds(condition)
+    failed = [F.count_if(~holds(condition)).alias(f"r{i}") for i, condition in enumerate(rules.values())]
+    counts = df.agg(F.count(F.lit(1)).alias("checked"), F.count_if(keeps_all).alias("passing"), *failed)
+    lines = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("rule"),
+            F.lit("fail" if name in fail else "drop").alias("action"),
+            F.col("checked").alias("rows_checked"),
+            F.col(f"r{i}").alias("rows_failed"),
+            F.col("passing").alias("rows_passing_all"),
+        )
+        for i, name in enumerate(rules)
+    ]
+    return counts.select(F.inline(F.array(*lines)))
+
+
 def expect_all_or_fail(
     df: DataFrame, rules: Mapping[str, str | Column], dataset: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,8 @@
 """Season-level player counts from mergeable sketches.
 
-Distinct players per season are estimated with HyperLogLog sketches built
-per match and merged per season. A per-match sketch is small and can be
-stored and merged again later, so dashboards over the full history never
-need to regroup raw rows; the shuffles carry one sketch per match instead
-of every (match, player) pair.
+Distinct players per season are estimated with one HyperLogLog sketch per season.
+Rows are first reduced to the players of each match, so few sketches are open in a
+task at a time. Sketches are small and can be stored and merged again later.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.metrics import BOWLER_CREDITED_MODES
 from crease.functions.numeric import ratio, round2
+from crease.functions.rolling import number_by_day, roll
 from crease.operators.bowling import facts_from_overs, over_level_facts
 
 #: log2 of the sketch size; 14 gives a relative standard error near 0.8%.
@@ -21,10 +20,8 @@ DEFAULT_LG_K = 14
 
 
 def _season_sketches(rows: DataFrame, name_col: str, seasons: DataFrame, lg_k: int) -> DataFrame:
-    per_match = rows.groupBy("match_key").agg(F.hll_sketch_agg(F.col(name_col), lg_k).alias("sketch"))
-    return per_match.join(seasons, "match_key", "inner").groupBy("season").agg(
-        F.hll_union_agg("sketch").alias("sketch")
-    )
+    players = rows.select("match_key", name_col).distinct().join(seasons, "match_key", "inner")
+    return players.groupBy("season").agg(F.hll_sketch_agg(F.col(name_col), lg_k).alias("sketch"))
 
 
 def approx_distinct_players_by_season(
@@ -98,10 +95,8 @@ def bowler_form_by_match(
     """Rolling wickets and economy over each bowler's last ``window`` matches, match by match.
 
     Balls are reduced to one row per (bowler, match) first; a match is dated
-    by the earliest date on its silver match rows. The rolling window is
-    partitioned by bowler over those per-match rows only, so its size is
-    bounded by the number of matches, however many balls a bowler delivers.
-    Wickets count all dismissals credited to the bowler; the rolling economy is runs conceded per six balls.
+    by the earliest date on its silver match rows. Wickets count all dismissals
+    credited to the bowler; the rolling economy is runs conceded per six balls.
     """
     per_match = deliveries.groupBy("bowler", "match_key").agg(
         F.count(F.lit(1)).alias("balls"),
@@ -109,18 +104,49 @@ def bowler_form_by_match(
         F.count_if(F.lower(F.trim("mode_of_dismissal")).isin(*BOWLER_CREDITED_MODES)).alias("wickets"),
     )
     dates = matches.groupBy("match_key").agg(F.min("match_date").alias("match_date"))
-    dated = per_match.join(dates, "match_key", "inner")
-    last = (
-        Window.partitionBy("bowler")
-        .orderBy("match_date", "match_key")
-        .rowsBetween(-(window - 1), Window.currentRow)
+    dated = number_by_day(per_match.join(dates, "match_key", "inner"), "bowler", "match_date", ["match_key"], "match_no")
+
+    def form(last):
+        economy = round2(ratio(F.sum("runs").over(last), F.sum("balls").over(last)) * F.lit(6.0))
+        return [F.sum("wickets").over(last).alias("rolling_wickets"), economy.alias("rolling_economy")]
+
+    rolled = roll(dated, "bowler", "match_no", window, form)
+    return rolled.select("bowler", "match_key", "match_date", "wickets", "rolling_wickets", "rolling_economy")
+
+
+#: Extras that are not balls of the over.
+NOT_BOWLED = ("wides", "noballs")
+
+
+def season_points_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """League table: results, points (two for a win, one without a result), net run rate and rank.
+
+    ``matches`` are the valid match rows with ``winner`` as text; a match counts once however
+    often its row repeats. ``deliveries`` are the valid balls, repeated rows counted once; they
+    are summed per match and side before they meet the match list. The net run rate is the
+    team's runs per six legal balls minus those of its opponents, NULL if either faced none.
+    """
+    played = matches.select("match_key", "season", "team_1", "team_2", "winner").distinct()
+    sides = played.select("match_key", "season", "winner", F.explode(F.array_distinct(F.array("team_1", "team_2"))).alias("team"))
+    won, no_result = F.col("winner").eqNullSafe(F.col("team")), F.col("winner").eqNullSafe(F.lit("NONE"))
+    results = sides.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(won).alias("won"),
+        F.count_if(~won & ~no_result).alias("lost"),
+        F.count_if(no_result).alias("no_result"),
     )
-    rolling_runs, rolling_balls = F.sum("runs").over(last), F.sum("balls").over(last)
-    return dated.select(
-        "bowler",
-        "match_key",
-        "match_date",
-        "wickets",
-        F.sum("wickets").over(last).alias("rolling_wickets"),
-        round2(ratio(rolling_runs, rolling_balls) * F.lit(6.0)).alias("rolling_economy"),
+    innings = deliveries.distinct().groupBy("match_key", F.col("playing_batsman_team").alias("side")).agg(
+        F.sum("runs_total").alias("runs"),
+        F.count_if(~F.coalesce(F.col("extras_type").isin(*NOT_BOWLED), F.lit(False))).alias("balls"),
     )
+    own = F.col("side") == F.col("team")
+
+    def run_rate(of):
+        return ratio(F.sum(F.when(of, F.col("runs"))) * 6, F.sum(F.when(of, F.col("balls"))))
+
+    rates = sides.select("match_key", "season", "team").distinct().join(innings, "match_key")
+    rates = rates.groupBy(F.col("season").alias("s"), F.col("team").alias("t")).agg((run_rate(own) - run_rate(~own)).alias("net_run_rate"))
+    table = results.join(rates, F.col("season").eqNullSafe(F.col("s")) & (F.col("team") == F.col("t")), "left")
+    points = (2 * F.col("won") + F.col("no_result")).alias("points")
+    best_first = Window.partitionBy("season").orderBy(F.desc("points"), F.desc_nulls_last("net_run_rate"))
+    return table.select("season", "team", "played", "won", "lost", "no_result", points, "net_run_rate").withColumn("rank", F.rank().over(best_first))

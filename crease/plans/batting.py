@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crease.functions.filters import ALL
 from crease.operators import batting as BT
 from crease.plans import inputs
+from crease.sources.tables import read_table
 
 
 def batting_average_by_year(spark: SparkSession, tables_dir: str, player=ALL, year=ALL) -> DataFrame:
@@ -71,3 +72,8 @@ def batting_run_progression(spark: SparkSession, tables_dir: str, batsman_name:
     inputs.matches(spark, tables_dir).createOrReplaceTempView("crease_silver_matches")
     fn = BT.register_run_progression_function(spark, "crease_silver_batting", "crease_silver_matches")
     return spark.sql(f"SELECT * FROM {fn}(:name)", args={"name": batsman_name})
+
+
+def batting_form_by_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling five-innings form over raw scorecards."""
+    return BT.batting_form_by_innings(read_table(spark, tables_dir, "batting"))

@@ -6,12 +6,14 @@ the empty string as ``""``. Reading is multi-line aware, so quoted fields
 may hold line breaks.
 
 Reads take a declared schema (no type-inference pass over the data) and
-match columns by the files' header names, so a folder whose files list
-columns in another order still loads correctly.
+match columns by each file's own header, so files of one folder may list
+their columns in different orders or have different ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,37 +32,67 @@ _COMMON = {
 _EMPTY_MARK = "\u0000"
 
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
-READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": "", "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE"}
+READ_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE", "enforceSchema": "false"}
 
+#: Header lines read by one job.
+_HEADERS_AT_ONCE = 64
 
-def write_csv_folder(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of headed CSV files that :func:`read_csv_folder` reads back exactly."""
-    df.write.options(**WRITE_OPTIONS).mode(mode).csv(path)
 
+def write_csv_folder(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 0) -> None:
+    """Write ``df`` as a folder of headed CSV files that :func:`read_csv_folder` reads back exactly.
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line (reads one line, not the data)."""
-    return spark.read.options(**{**_COMMON, "multiLine": "false"}).csv(path).columns
+    ``rows_per_file`` bounds the files (0: one per task). Files that may hold
+    line breaks are read whole by one task each, so keep them moderate.
+    """
+    df.write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).mode(mode).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a folder of headed CSV files into rows typed by ``schema``, matched by header name.
+def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a folder, grouped by equal header lines.
 
-    Columns missing from the files are NULL; columns not in ``schema`` are
-    passed through as text after the declared ones.
+    Reads the first line of each file, not the data. Empty files have no
+    header and are left out.
     """
-    names = header_columns(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = sorted(r["path"] for r in listing.where("length > 0").select("path").collect())
+    layouts: dict[str, list[str]] = {}
+    for at in range(0, len(files), _HEADERS_AT_ONCE):
+        lines = [
+            spark.read.text(file).limit(1).select("value", F.lit(file).alias("file"))
+            for file in files[at : at + _HEADERS_AT_ONCE]
+        ]
+        for row in reduce(DataFrame.union, lines).collect():
+            layouts.setdefault(row["value"], []).append(row["file"])
+    return list(layouts.values())
+
+
+def _read_layout(spark: SparkSession, files: list[str], schema: T.StructType, multi_line: bool) -> DataFrame:
+    """Files with one header, typed by name; other columns follow as text."""
+    names = spark.read.options(**_COMMON).csv(files[0]).columns
     declared = {f.name: f for f in schema.fields}
     file_schema = T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
-    df = spark.read.options(**READ_OPTIONS).schema(file_schema).csv(path)
-    cols = []
-    for f in schema.fields:
-        if f.name in names:
-            col = F.col(f"`{f.name}`")
-            if isinstance(f.dataType, T.StringType):
-                col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
-            cols.append(col.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    extra = [F.col(f"`{n}`") for n in names if n not in declared]
-    return df.select(*cols, *extra)
+    df = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(file_schema).csv(files)
+
+    def column(field: T.StructField):
+        if field.name not in names:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        col = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            col = F.when(col == F.lit(_EMPTY_MARK), F.lit("")).otherwise(col)
+        return col.alias(field.name)
+
+    extra = [f for f in file_schema.fields if f.name not in declared]
+    return df.select(*[column(f) for f in [*schema.fields, *extra]])
+
+
+def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Load a folder of headed CSV files into rows typed by ``schema``, matched by each file's header.
+
+    Columns missing from a file are NULL; columns not in ``schema`` are
+    passed through as text after the declared ones. Pass ``multi_line=False``
+    when no field holds a line break: large files are then split over tasks.
+    """
+    parts = [_read_layout(spark, files, schema, multi_line) for files in header_layouts(spark, path)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

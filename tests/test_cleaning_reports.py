@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crease.operators import cleaning
 from crease.operators.quality import ExpectationFailed, QualityLog, expect_all_or_drop, expect_or_fail
 from crease.plans import cleaning as plans
+from crease.plans import live
 from crease.plans.statements import statement
 from crease.sources.tables import table_comment, table_properties
 from tests.compare import assert_same
@@ -24,6 +25,7 @@ REPORTS = {
     "distinct_values": plans.distinct_bowlers,
     "optional_filter": plans.filter_batting,
     "table_write": plans.store_deliveries_bronze,
+    "data_quality_report": plans.data_quality_report,
 }
 
 
@@ -96,7 +98,7 @@ def test_optional_filter_partitions_by_player(spark, small_dir):
 def test_failed_clean_keeps_the_published_silver(spark, mid_dir, odd_dir):
     first, counts = plans.run_clean(spark, mid_dir, "batting")
     n = first.count()
-    assert counts["batting"]["valid_match_no"] == spark.read.parquet(f"{mid_dir}/batting.parquet").where(
+    assert counts["valid_match_no"] == spark.read.parquet(f"{mid_dir}/batting.parquet").where(
         "match_no IS NULL"
     ).count()
     if spark.read.parquet(f"{odd_dir}/batting.parquet").where("match_key IS NULL").count():
@@ -104,3 +106,20 @@ def test_failed_clean_keeps_the_published_silver(spark, mid_dir, odd_dir):
             plans.run_clean(spark, odd_dir, "batting")
         spark.catalog.refreshTable("batting_silver")
         assert spark.table("batting_silver").count() == n
+
+
+@pytest.mark.parametrize(
+    "report, table, rule, dropped",
+    [
+        (plans.expect_or_drop_match_no, "batting", "valid_match_no", "match_no IS NULL"),
+        (plans.expect_all_match_rules, "matches", "valid_teams", "team_1 IS NULL OR team_2 IS NULL"),
+        (live.clean_feed, "feed", "valid_Match_ID", "match_id IS NULL"),
+    ],
+)
+def test_rule_counts_can_be_read_back(spark, odd_dir, report, table, rule, dropped):
+    report(spark, odd_dir)
+    source = {"matches": "match_info", "feed": "ball_feed"}.get(table, table)
+    raw = spark.read.parquet(f"{odd_dir}/{source}.parquet")
+    stored = {r["rule"]: r for r in spark.table(f"{table}_rule_counts").collect()}
+    assert stored[rule]["rows_failed"] == raw.where(dropped).count()
+    assert stored[rule]["rows_checked"] == raw.count()

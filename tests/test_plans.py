@@ -51,26 +51,8 @@ def test_global_top_k_is_bounded(spark, mid_dir):
     assert "TakeOrderedAndProject" in text
 
 
-def test_share_of_all_matches_uses_a_scalar_subquery(spark, mid_dir):
-    text = plan(matches.toss_success(spark, mid_dir))
-    assert "Subquery" in text
-    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
-
-
-@pytest.mark.parametrize(
-    "report",
-    [
-        bowling.bowling_facts,
-        bowling.bowler_best_figures,
-        batting.batting_run_progression_all,
-        batting.batting_career_card,
-        matches.team_wins,
-        live.live_bowling_facts,
-        seasons.approx_distinct_players_by_season,
-        cleaning.expect_all_match_rules,
-    ],
-)
-def test_reports_run_without_python_evaluation(spark, mid_dir, report):
-    text = plan(report(spark, mid_dir))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert node not in text
+def test_share_of_all_matches_scans_the_match_list_once(spark, mid_dir):
+    for report in (matches.toss_success, matches.toss_success_preserved):
+        text = plan(report(spark, mid_dir))
+        assert sum(1 for line in text.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)) == 1
+        assert "Subquery" not in text

@@ -43,6 +43,27 @@ def test_csv_columns_matched_by_header_name(spark, tmp_path):
     assert [tuple(r) for r in back.collect()] == [(7, "x", None)]
 
 
+def test_csv_files_with_other_headers(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("a,b\n1,2\n3,4\n")
+    (folder / "b.csv").write_text("b,a\n7,2\n")
+    (folder / "c.csv").write_text("a,note\n5,late\n")
+    (folder / "empty.csv").write_text("")
+    back = read_csv_folder(spark, str(folder), spark.createDataFrame([], "a int, b int").schema)
+    assert back.columns == ["a", "b", "note"]
+    assert sorted(map(tuple, back.collect())) == [(1, 2, None), (2, 7, None), (3, 4, None), (5, None, "late")]
+
+
+def test_csv_tasks_grow_with_the_rows(spark, tmp_path):
+    df = spark.range(0, 1000, 1, 1)
+    for rows, files in ((1000, 1), (100, 10)):
+        path = str(tmp_path / str(rows))
+        write_csv_folder(df, path, rows_per_file=rows)
+        back = read_csv_folder(spark, path, df.schema)
+        assert len(back.inputFiles()) == files and back.count() == 1000
+
+
 def test_scan_reads_one_version(spark, tmp_path):
     root = str(tmp_path / "t2")
     path = write_table(spark.range(4), "probe_scan", root)
