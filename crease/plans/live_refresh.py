@@ -5,8 +5,8 @@ runs that process whatever has arrived and stop) or side by side
 (``start_live_refresh``, for an always-on job):
 
 1. file ingest into the bronze table (exactly-once file sink);
-2. ``foreachBatch`` upsert of bronze into silver snapshots, rebuilding the
-   gold table from each new snapshot.
+2. ``foreachBatch`` upsert of bronze into silver, rebuilding the gold table
+   after each micro-batch.
 
 Both resume from their checkpoints, so stopping and restarting at any point
 gives the same final tables as one uninterrupted run.
@@ -59,6 +59,7 @@ def run_live_refresh(
     root: str,
     keys: Sequence[str] = MATCH_KEY,
     max_files_per_trigger: int | None = None,
+    with_gold: bool = True,
 ) -> LiveLayout:
     """Process every feed file that has arrived, then stop; safe to call again later."""
     layout = LiveLayout(root)
@@ -78,7 +79,7 @@ def run_live_refresh(
         layout.silver,
         layout.upsert_checkpoint,
         keys=keys,
-        gold_root=layout.gold,
+        gold_root=layout.gold if with_gold else None,
         max_files_per_trigger=max_files_per_trigger,
     )
     upsert.awaitTermination()

@@ -12,21 +12,24 @@ The schema is fixed when the stream first starts and remembered in
 ``schema_location``, so a restart reads files the same way. With
 ``rescue=True`` columns that appear in later files are not dropped: their
 values are kept as a JSON object in ``_rescued_data`` (NULL when all of
-them are NULL). Columns that appear while the query runs are picked up at
-its next start; a column whose type changes stays an error.
+them are NULL). Each file is read by its own columns, so this also holds for
+columns that appear while the query runs. A column whose type changes to one
+that cannot be converted stays an error.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from crease.functions.names import normalize_columns, normalized_name, normalized_names
+from crease.functions.names import normalize_columns, normalized_names
 
 RESCUED = "_rescued_data"
 
@@ -84,6 +87,46 @@ def bronze_schema(
     return T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
 
 
+def _rescue(rows: pa.RecordBatch, known: pa.Schema) -> pa.RecordBatch:
+    """The known columns of some rows of a feed file, and its other values as JSON."""
+    names = normalized_names(rows.schema.names)
+    columns = [
+        rows.column(names.index(f.name)).cast(f.type) if f.name in names else pa.nulls(len(rows), f.type) for f in known
+    ]
+    late = [n for n in names if n not in known.names]
+    texts: list[str | None] = [None] * len(rows)
+    for i, values in enumerate(zip(*(rows.column(names.index(n)).to_pylist() for n in late))):
+        found = {n: v for n, v in zip(late, values) if v is not None}
+        if found:
+            texts[i] = json.dumps(found, ensure_ascii=False, separators=(",", ":"), default=str)
+    return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*known.names, RESCUED])
+
+
+def _rescued_stream(spark: SparkSession, source_dir: str, start: T.StructType, max_files: int | None) -> DataFrame:
+    """Stream of whole Parquet feed files, each opened by the task that holds it.
+
+    Spark packs files into tasks by size, so a task holds one split's worth of
+    files, or a single larger file.
+    """
+    names = normalized_names(start.fieldNames())
+    schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
+    known = spark.createDataFrame([], schema).toArrow().schema
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
+                for rows in file.iter_batches():
+                    yield _rescue(rows, known)
+
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary"
+    )
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(source_dir).select("content").mapInArrow(read, schema.add(RESCUED, T.StringType()))
+
+
 def bronze_stream(
     spark: SparkSession,
     source_dir: str,
@@ -94,34 +137,15 @@ def bronze_stream(
     default_schema: T.StructType | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of the feed files with normalised names (and ``_rescued_data`` when rescuing)."""
+    if rescue and fmt != "parquet":
+        raise ValueError("late columns can only be rescued from Parquet files")
     start = remembered_schema(spark, source_dir, schema_location, fmt, default_schema)
-    read_schema = start
-    extra: list[T.StructField] = []
     if rescue:
-        known = set(normalized_names(start.fieldNames()))
-        try:
-            current = current_file_schema(spark, source_dir, fmt).fields
-        except AnalysisException:
-            current = []
-        extra = [f for f in current if normalized_name(f.name) not in known]
-        read_schema = T.StructType(start.fields + extra)
-        normalized_names(read_schema.fieldNames())
-    reader = spark.readStream.format(fmt).schema(read_schema)
+        return _rescued_stream(spark, source_dir, start, max_files_per_trigger)
+    reader = spark.readStream.format(fmt).schema(start)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(source_dir)
-    if rescue:
-        extra_names = [f.name for f in extra]
-        if extra_names:
-            packed = F.struct(*[F.col(f"`{n}`").alias(normalized_name(n)) for n in extra_names])
-            any_value = F.lit(False)
-            for n in extra_names:
-                any_value = any_value | F.col(f"`{n}`").isNotNull()
-            rescued = F.when(any_value, F.to_json(packed))
-        else:
-            rescued = F.lit(None).cast("string")
-        df = df.select(*[F.col(f"`{f.name}`") for f in start.fields], rescued.alias(RESCUED))
-    return normalize_columns(df)
+    return normalize_columns(reader.load(source_dir))
 
 
 def start_bronze_ingest(

@@ -1,32 +1,30 @@
 """Keyed upsert of the feed into silver, with the gold table rebuilt after every update.
 
-Parquet tables have no ``MERGE``, so the silver table is kept as a series of
-immutable snapshots written from ``foreachBatch``:
-
-* each micro-batch is cleaned and unioned with the previous snapshot, and
-  one aggregate keeps the latest row per key (greatest sequence value wins;
-  ties broken by the other columns; its partial step reduces the new events
-  map-side), so an older or replayed event never replaces a newer one,
-  whatever the arrival order;
-* the result is written as snapshot ``N`` (the micro-batch id) with
-  overwrite, so a micro-batch that runs twice writes the same snapshot;
-* a small commit log records finished snapshots; readers take the highest
-  committed one, so they never see a half-written table.
-
-Each snapshot carries the sequence column needed for the next merge. The
-gold table is then computed from the snapshot just written (read back from
-storage, one consistent version) and stored the same way.
-
-The cost of a micro-batch is one pass over the current silver table (one
-row per key) plus the new events, not over the whole event history.
+Parquet tables have no ``MERGE``, so the silver table is kept as a base and the
+changes since, written from ``foreachBatch``:
+
+* each micro-batch is cleaned and reduced to the latest row per key, and only
+  those rows are written. The silver table is the latest row per key over the
+  base and the changes (greatest sequence value wins; ties broken by the other
+  columns), so an older or replayed event never replaces a newer one;
+* once the changes hold as many rows as the base, the next micro-batch folds
+  everything into a new base. What is written thus follows the changed keys;
+* every write goes to a folder of its own, and a small commit log records
+  finished ones with the stream and micro-batch they came from. A replayed
+  micro-batch that is committed writes nothing. Snapshot numbers go on when a
+  stream starts over with a new checkpoint.
+
+The gold table is computed from the silver table as of the same snapshot and
+stored whole.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -44,42 +42,57 @@ log = logging.getLogger(__name__)
 COMMITS = "_commits"
 
 
-def snapshot_path(root: str, snapshot: int) -> str:
-    return f"{root.rstrip('/')}/snapshot={snapshot:012d}"
+#: Changes are folded into a new base after this many micro-batches at the latest.
+MOST_CHANGE_SETS = 200
+
+_COMMIT = "snapshot bigint, path string, is_base boolean, n_rows bigint, stream string, batch_id bigint, keys array<string>"
 
 
 def committed_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root.rstrip('/')}/{COMMITS}")
+        return spark.read.schema(_COMMIT).parquet(f"{root.rstrip('/')}/{COMMITS}")
     except AnalysisException:
         return None
 
 
-def latest_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Highest committed snapshot id (below ``before`` when given), or None."""
+def _parts(spark: SparkSession, root: str, snapshot: int | None = None) -> list[Row]:
+    """Commits that make up a snapshot (the latest by default): its base and the changes since, in order."""
+    commits = committed_snapshots(spark, root)
+    if commits is None:
+        return []
+    if snapshot is not None:
+        commits = commits.where(F.col("snapshot") <= snapshot)
+    base = commits.where("is_base").agg(F.max("snapshot")).first()[0]
+    return commits.where(F.col("snapshot") >= F.lit(base)).orderBy("snapshot").collect()
+
+
+def _snapshot_of(spark: SparkSession, root: str, stream: str, batch_id: int) -> int | None:
+    """The snapshot that a micro-batch has committed, if any."""
     commits = committed_snapshots(spark, root)
     if commits is None:
         return None
-    if before is not None:
-        commits = commits.where(F.col("snapshot") < F.lit(before))
-    value = commits.agg(F.max("snapshot")).first()[0]
-    return None if value is None else int(value)
+    return commits.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).agg(F.max("snapshot")).first()[0]
+
 
+def _write(df: DataFrame, root: str, snapshot: int, is_base: bool, stream: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Store ``df`` in a new folder, then append its record to the commit log."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    path = f"{root}/{snapshot:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    n_rows = spark.read.parquet(path).count()
+    record = (snapshot, path, is_base, n_rows, stream, batch_id, list(keys))
+    spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
 
-def commit_snapshot(spark: SparkSession, root: str, snapshot: int) -> None:
-    """Append one (snapshot, path) record to the commit log of ``root``."""
-    record = spark.range(1).select(
-        F.lit(snapshot).cast("bigint").alias("snapshot"), F.lit(snapshot_path(root, snapshot)).alias("path")
-    )
-    record.write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+
+def _merged(spark: SparkSession, parts: list[Row]) -> DataFrame:
+    stored = spark.read.parquet(*[p["path"] for p in parts])
+    return latest_by_key(stored, parts[-1]["keys"], FEED_SEQUENCE, keep_sequence=True) if len(parts) > 1 else stored
 
 
 def read_snapshot(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame | None:
-    """A committed snapshot (the latest by default), or None if nothing is committed yet."""
-    snapshot = latest_committed(spark, root) if snapshot is None else snapshot
-    if snapshot is None:
-        return None
-    return spark.read.parquet(snapshot_path(root, snapshot))
+    """The table as of a committed snapshot (the latest by default), or None if nothing is committed yet."""
+    parts = _parts(spark, root, snapshot)
+    return _merged(spark, parts) if parts else None
 
 
 def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
@@ -95,25 +108,42 @@ def upsert_batch(
     keys: Sequence[str] = MATCH_KEY,
     gold_root: str | None = None,
     gold: Callable[[DataFrame], DataFrame] = live_bowling_facts,
+    stream: str = "",
 ) -> None:
-    """Merge one micro-batch of bronze feed rows into silver, then rebuild gold."""
+    """Add one micro-batch of bronze feed rows to silver, then rebuild gold.
+
+    ``stream`` tells the micro-batches of one stream from those of another
+    that numbers them alike.
+    """
     spark = batch.sparkSession
-    quality = QualityLog()
-    changes = feed_changes(silver_feed(batch, quality))
-    # Micro-batch ids are consecutive and batch N only runs after batch N-1
-    # committed, so the previous snapshot is always N-1. One aggregate merges
-    # it with the new events; its partial step reduces the events map-side.
-    if batch_id > 0:
-        prior = spark.read.parquet(snapshot_path(silver_root, batch_id - 1))
-        changes = prior.unionByName(changes)
-    merged = latest_by_key(changes, keys, FEED_SEQUENCE, keep_sequence=True)
-    merged.write.mode("overwrite").parquet(snapshot_path(silver_root, batch_id))
-    commit_snapshot(spark, silver_root, batch_id)
-    log.info("silver snapshot %s committed; dropped rows per rule %s", batch_id, quality.counts())
-    if gold_root is not None:
-        current = spark.read.parquet(snapshot_path(silver_root, batch_id)).drop(FEED_SEQUENCE)
-        gold(current).write.mode("overwrite").parquet(snapshot_path(gold_root, batch_id))
-        commit_snapshot(spark, gold_root, batch_id)
+    snapshot = _snapshot_of(spark, silver_root, stream, batch_id)
+    if snapshot is None:
+        quality = QualityLog()
+        changes = latest_by_key(feed_changes(silver_feed(batch, quality)), keys, FEED_SEQUENCE, keep_sequence=True)
+        parts = _parts(spark, silver_root)
+        snapshot = parts[-1]["snapshot"] + 1 if parts else 0
+        changed = sum(p["n_rows"] for p in parts[1:])
+        fold = len(parts) > 1 and (changed >= parts[0]["n_rows"] or len(parts) > MOST_CHANGE_SETS)
+        if fold:
+            changes = latest_by_key(_merged(spark, parts).unionByName(changes), keys, FEED_SEQUENCE, keep_sequence=True)
+        _write(changes, silver_root, snapshot, fold or not parts, stream, batch_id, keys)
+        log.info("silver snapshot %s committed; dropped rows per rule %s", snapshot, quality.counts())
+    if gold_root is not None and _snapshot_of(spark, gold_root, stream, batch_id) is None:
+        current = read_snapshot(spark, silver_root, snapshot).drop(FEED_SEQUENCE)
+        _write(gold(current), gold_root, snapshot, True, stream, batch_id, [])
+
+
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """An id kept with the checkpoint: a stream that starts over with a new one gets another id."""
+    path = f"{checkpoint_dir.rstrip('/')}/stream_id"
+    try:
+        known = spark.read.text(path).first()
+    except AnalysisException:
+        known = None
+    if known is None:
+        spark.createDataFrame([(uuid.uuid4().hex,)], "id string").coalesce(1).write.mode("append").text(path)
+        known = spark.read.text(path).first()
+    return known[0]
 
 
 def start_cdc_upsert(
@@ -129,7 +159,7 @@ def start_cdc_upsert(
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
 ) -> StreamingQuery:
-    """Stream the bronze feed table into silver snapshots (and gold snapshots when ``gold_root`` is set).
+    """Stream the bronze feed table into the silver table (and gold snapshots when ``gold_root`` is set).
 
     ``schema`` is the bronze table's schema; by default it is read from the
     table, or, before the first bronze file exists, the declared feed schema
@@ -147,8 +177,10 @@ def start_cdc_upsert(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(bronze_dir)
 
+    stream_id = _stream_id(spark, checkpoint_dir)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, silver_root, keys, gold_root, gold)
+        upsert_batch(batch, batch_id, silver_root, keys, gold_root, gold, stream_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -13,6 +13,7 @@ from crease.operators import changes as C
 from crease.operators import cleaning
 from crease.operators.live import live_bowling_facts
 from crease.plans.live_refresh import LiveLayout, live_gold, live_silver, start_live_refresh
+from crease.streaming import upsert
 from crease.streaming.ingest import start_bronze_ingest
 
 FEED_DDL = (
@@ -94,3 +95,43 @@ def test_always_on_refresh_starts_before_any_file(spark, tmp_path):
         ingest.stop()
         upsert.stop()
     assert [tuple(r) for r in live_gold(spark, LiveLayout(root)).collect()] == [("B", None, 1, 4.0, 0, None, None, None)]
+
+
+def test_columns_that_appear_while_the_stream_runs_are_rescued(spark, tmp_path):
+    landing, bronze = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    spark.createDataFrame(events(1, 5), FEED_DDL).write.mode("append").parquet(landing)
+    query = start_bronze_ingest(
+        spark, landing, bronze, str(tmp_path / "ckpt"), rescue=True, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        # Made-up late column with a missing value, and one that isn't text.
+        late = [e + (note, 3) for e, note in zip(events(9, 2, 100), ("wet ball", None))]
+        spark.createDataFrame(late, FEED_DDL + ", `Umpire Note` string, review int").write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.read.parquet(bronze)
+    assert out.count() == 7
+    rescued = sorted(r[0] for r in out.select("_rescued_data").collect() if r[0])
+    assert rescued == ['{"review":3}', '{"umpire_note":"wet ball","review":3}']
+    expected = bag(spark.createDataFrame(events(1, 5) + events(9, 2, 100), FEED_DDL))
+    assert bag(out.drop("_rescued_data")) == expected
+
+
+def test_upserts_write_only_changed_keys_and_replays_nothing(spark, tmp_path):
+    root = str(tmp_path / "silver")
+    batches = [spark.createDataFrame(events(first, n, second), FEED_DDL) for first, n, second in ((1, 9, 0), (3, 1, 50), (4, 1, 60))]
+    for i, batch in enumerate(batches):
+        upsert.upsert_batch(batch, i, root, stream="a")
+    commits = upsert.committed_snapshots(spark, root).orderBy("snapshot").collect()
+    assert [(c["is_base"], c["n_rows"]) for c in commits] == [(True, 3), (False, 1), (False, 1)]
+    once = bag(upsert.read_silver(spark, root))
+    upsert.upsert_batch(batches[1], 1, root, stream="a")
+    assert upsert.committed_snapshots(spark, root).count() == 3
+    # A stream that starts over reads everything again, under a new id and the same batch numbers.
+    for i, batch in enumerate(batches):
+        upsert.upsert_batch(batch, i, root, stream="b")
+    commits = upsert.committed_snapshots(spark, root).orderBy("snapshot").collect()
+    assert [c["snapshot"] for c in commits] == list(range(6)) and any(c["is_base"] for c in commits[3:])
+    assert bag(upsert.read_silver(spark, root)) == once
