@@ -14,16 +14,17 @@ gives the same final tables as one uninterrupted run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators.changes import MATCH_KEY
+from crease.operators.live import SCORED_BALL, live_bowling_facts, live_scoreboard, scored_events
 from crease.schemas import FEED
 from crease.streaming.ingest import bronze_schema, start_bronze_ingest
-from crease.streaming.upsert import read_silver, read_snapshot, start_cdc_upsert
+from crease.streaming.upsert import clean_changes, read_silver, read_snapshot, start_cdc_upsert
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,14 @@ def run_live_refresh(
     root: str,
     keys: Sequence[str] = MATCH_KEY,
     max_files_per_trigger: int | None = None,
-    with_gold: bool = True,
+    gold: Callable[[DataFrame], DataFrame] | None = live_bowling_facts,
+    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
 ) -> LiveLayout:
-    """Process every feed file that has arrived, then stop; safe to call again later."""
+    """Process every feed file that has arrived, then stop; safe to call again later.
+
+    ``gold`` makes the gold table from the silver one (None: no gold table);
+    ``prepare`` makes the silver rows from bronze ones.
+    """
     layout = LiveLayout(root)
     ingest = start_bronze_ingest(
         spark,
@@ -79,13 +85,22 @@ def run_live_refresh(
         layout.silver,
         layout.upsert_checkpoint,
         keys=keys,
-        gold_root=layout.gold if with_gold else None,
+        gold_root=layout.gold if gold else None,
+        gold=gold or live_bowling_facts,
         max_files_per_trigger=max_files_per_trigger,
+        prepare=prepare,
     )
     upsert.awaitTermination()
     return layout
 
 
+def run_scoreboard(spark: SparkSession, source_dir: str, root: str, **options) -> LiveLayout:
+    """Bring the stored scoreboard (the gold table of ``root``) up to date with the feed files, then stop."""
+    return run_live_refresh(
+        spark, source_dir, root, keys=SCORED_BALL, gold=live_scoreboard, prepare=scored_events, **options
+    )
+
+
 def start_live_refresh(
     spark: SparkSession,
     source_dir: str,

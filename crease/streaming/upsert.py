@@ -32,9 +32,9 @@ from pyspark.sql.utils import AnalysisException
 
 from crease.functions.names import normalized_names
 from crease.operators.changes import MATCH_KEY, feed_changes, latest_by_key
-from crease.operators.cleaning import silver_feed
+from crease.operators.cleaning import FEED_DROP_RULES, parsed_feed, silver_feed
 from crease.operators.live import live_bowling_facts
-from crease.operators.quality import QualityLog
+from crease.operators.quality import violation_counts
 from crease.schemas import FEED, FEED_SEQUENCE
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,11 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
     return None if df is None else df.drop(FEED_SEQUENCE)
 
 
+def clean_changes(batch: DataFrame) -> DataFrame:
+    """The valid events of some bronze rows, with the silver columns and the sequence column."""
+    return feed_changes(silver_feed(batch))
+
+
 def upsert_batch(
     batch: DataFrame,
     batch_id: int,
@@ -109,17 +114,18 @@ def upsert_batch(
     gold_root: str | None = None,
     gold: Callable[[DataFrame], DataFrame] = live_bowling_facts,
     stream: str = "",
+    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
 ) -> None:
     """Add one micro-batch of bronze feed rows to silver, then rebuild gold.
 
+    ``prepare`` turns bronze rows into the rows that silver keeps the latest of.
     ``stream`` tells the micro-batches of one stream from those of another
     that numbers them alike.
     """
     spark = batch.sparkSession
     snapshot = _snapshot_of(spark, silver_root, stream, batch_id)
     if snapshot is None:
-        quality = QualityLog()
-        changes = latest_by_key(feed_changes(silver_feed(batch, quality)), keys, FEED_SEQUENCE, keep_sequence=True)
+        changes = latest_by_key(prepare(batch), keys, FEED_SEQUENCE, keep_sequence=True)
         parts = _parts(spark, silver_root)
         snapshot = parts[-1]["snapshot"] + 1 if parts else 0
         changed = sum(p["n_rows"] for p in parts[1:])
@@ -127,10 +133,10 @@ def upsert_batch(
         if fold:
             changes = latest_by_key(_merged(spark, parts).unionByName(changes), keys, FEED_SEQUENCE, keep_sequence=True)
         _write(changes, silver_root, snapshot, fold or not parts, stream, batch_id, keys)
-        log.info("silver snapshot %s committed; dropped rows per rule %s", snapshot, quality.counts())
+        dropped = violation_counts(parsed_feed(batch), FEED_DROP_RULES)
+        log.info("silver snapshot %s committed; dropped rows per rule %s", snapshot, dropped)
     if gold_root is not None and _snapshot_of(spark, gold_root, stream, batch_id) is None:
-        current = read_snapshot(spark, silver_root, snapshot).drop(FEED_SEQUENCE)
-        _write(gold(current), gold_root, snapshot, True, stream, batch_id, [])
+        _write(gold(read_snapshot(spark, silver_root, snapshot)), gold_root, snapshot, True, stream, batch_id, [])
 
 
 def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
@@ -158,6 +164,7 @@ def start_cdc_upsert(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
 ) -> StreamingQuery:
     """Stream the bronze feed table into the silver table (and gold snapshots when ``gold_root`` is set).
 
@@ -180,7 +187,7 @@ def start_cdc_upsert(
     stream_id = _stream_id(spark, checkpoint_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, silver_root, keys, gold_root, gold, stream_id)
+        upsert_batch(batch, batch_id, silver_root, keys, gold_root, gold, stream_id, prepare)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
