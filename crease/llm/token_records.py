@@ -96,8 +96,12 @@ class PieceEncoder:
         self.codes, self.begins, self.sizes, self.ids = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int32))
 
     def _learn(self, codes: np.ndarray, pieces: list[str]) -> None:
-        """Add new pieces. Many that are words throughout are encoded as one text, and told apart by their ends."""
-        plain = np.array([p.isalpha() for p in pieces]) & self.ends.any()
+        """Add new pieces. Many of ASCII letters are encoded as one text, and told apart by their ends.
+
+        Other letters are encoded by themselves: normalising can turn one into a letter and a
+        mark, which splits the word.
+        """
+        plain = np.array([p.isascii() and p.isalpha() for p in pieces]) & self.ends.any()
         words, others = np.flatnonzero(plain), np.flatnonzero(~plain)
         texts = [" ".join(pieces[i] for i in words[at : at + 500]) for at in range(0, len(words), 500)]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -135,7 +139,8 @@ class PieceEncoder:
         latin = (raw[:-1] >= 0xC3) & (raw[:-1] <= 0xC9)
         latin &= ~((raw[:-1] == 0xC3) & ((raw[1:] == 0x97) | (raw[1:] == 0xB7)))
         after = letter.copy()
-        after[1:] |= latin
+        # U+0130 (C4 B0) ends in a combining dot once it is lower case, which joins the punctuation after it.
+        after[1:] |= latin & ~((raw[:-1] == 0xC4) & (raw[1:] == 0xB0))
         before = letter.copy()
         before[:-1] |= latin
         inner = np.flatnonzero((after[:-1] & mark[1:]) | (mark[:-1] & before[1:])) + 1

@@ -3,11 +3,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.token_records import END_ID, frame, read_record, read_records, token_summary, tokenized_documents, unframe, write_records
+from crease.llm.token_records import END_ID, encode_texts, frame, read_record, read_records, token_summary, tokenized_documents, unframe, write_records
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -44,6 +45,13 @@ def test_round_trip(spark, tmp_path, encode, words_apart):
     assert (own_id, ids.tolist()) == (4, encode(TEXTS[4]))
 
 
+def test_words_that_normalising_splits(encode):
+    texts = ["İstanbul", "হ\u09df", "\u095eसल", "plain İstanbul হ\u09df \u095eसल words", "A.İ. (İ) İ's", None]
+    with open(FILE, encoding="utf-8") as f:
+        got = [ids.tolist() for ids in encode_texts(pa.array(texts), f.read(), words_apart=True)]
+    assert got == [encode(text)[:-1] for text in texts]
+
+
 def test_empty_table_and_repeated_rows(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
     for name, part, n in (("none", docs.limit(0), 0), ("two", docs, 2)):
