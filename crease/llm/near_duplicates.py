@@ -5,7 +5,8 @@ count). Hashes throw darts into the strips, one per unit of area on average; the
 shingle meets the same darts in every document. A document looks only at darts below a
 height that leaves it a few per signature coordinate, whatever its length, and keeps the
 lowest dart of each coordinate. Two documents agree in a coordinate with a probability
-equal to their weighted Jaccard similarity.
+equal to their weighted Jaccard similarity. A document that repeats shingles gets a second
+signature with all weights one, so that it also meets texts that hold the same shingles less often.
 
 Signatures are cut into bands, and documents that share a band are candidates. The
 candidates of a band are compared with its most central member, not with each other; what
@@ -86,11 +87,28 @@ def _shingles(b: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[first], code[first], counts
 
 
-def signatures(b: Block) -> np.ndarray:
-    """A row of coordinates for each document of a block; all ones where it has no words."""
-    row, code, counts = _shingles(b)
-    weight = 1 + np.log(counts)
-    total = np.bincount(row, weights=weight, minlength=len(b.bounds) - 1)
+def signatures(b: Block, found: tuple | None = None) -> np.ndarray:
+    """A row of coordinates for each document of a block; all ones where it has no words.
+
+    ``found`` are the block's shingles, if they are known already.
+    """
+    row, code, counts = found or _shingles(b)
+    return _lowest_darts(row, code, 1 + np.log(counts), len(b.bounds) - 1)
+
+
+def equal_signatures(b: Block, found: tuple) -> np.ndarray:
+    """Signatures with every weight set to one, of the documents that repeat a shingle; all ones for others.
+
+    Without repeated shingles both signatures are the same.
+    """
+    row, code, counts = found
+    n = len(b.bounds) - 1
+    own = (np.bincount(row, weights=counts > 1, minlength=n) > 0)[row]
+    return _lowest_darts(row[own], code[own], np.ones(own.sum()), n)
+
+
+def _lowest_darts(row: np.ndarray, code: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    total = np.bincount(row, weights=weight, minlength=n)
     lowest = np.full((len(total), COORDINATES), 2**64 - 1, np.uint64)
     height = DARTS / np.maximum(total, 1)
     while len(row):
@@ -102,23 +120,25 @@ def signatures(b: Block) -> np.ndarray:
 
 
 def _sketches(own: DataFrame) -> DataFrame:
-    """Per document: two hashes of its words and its band keys; nulls where it has no words."""
+    """Per document: two hashes of its words and the band keys of its signatures; nulls where it has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in blocks(batch.column(1)):
-                coordinates = signatures(b)
-                key = np.zeros((len(coordinates), BANDS), np.uint64)
+                found = _shingles(b)
+                coordinates = np.stack([signatures(b, found), equal_signatures(b, found)], axis=1)
+                key = np.zeros((*coordinates.shape[:2], BANDS), np.uint64)
                 for i in range(ROWS):
-                    key = _hash(key ^ coordinates[:, i::ROWS], np.arange(BANDS))
+                    key = _hash(key ^ coordinates[:, :, i::ROWS], np.arange(BANDS))
                 some = b.n_words() > 0
+                filled = coordinates[:, :, 0] < 2**64 - 1
                 sums = np.zeros((2, len(b.codes) + 1), np.uint64)
                 place = np.arange(len(b.codes)) - np.repeat(b.first[:-1], b.n_words())
                 np.cumsum(_hash(b.codes, place), out=sums[0, 1:])
                 np.cumsum(_hash(b.codes ^ np.uint64(0x5BD1E995), place), out=sums[1, 1:])
                 text = [pa.array(np.diff(s[b.first]).view(np.int64), mask=~some) for s in sums]
-                offsets = pa.array(np.append(0, np.cumsum(some * BANDS)).astype(np.int32))
-                bands = pa.ListArray.from_arrays(offsets, pa.array(key[some].reshape(-1).view(np.int64)))
+                offsets = pa.array(np.append(0, np.cumsum(filled.sum(axis=1) * BANDS)).astype(np.int32))
+                bands = pa.ListArray.from_arrays(offsets, pa.array(key[filled].reshape(-1).view(np.int64)))
                 ids = batch.column(0)[b.rows.start : b.rows.stop]
                 yield pa.RecordBatch.from_arrays([ids, *text, bands], ["id", "text_1", "text_2", "bands"])
 

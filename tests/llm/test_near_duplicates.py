@@ -58,6 +58,15 @@ def test_odd_rows(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_repeated_bodies_are_near_duplicates(spark):
+    rows = []
+    for i in range(6):  # made-up texts, each with a copy that holds the body several times
+        words = " ".join(f"t{i}w{j}" for j in range(300))
+        rows += [(2 * i, words), (2 * i + 1, " ".join([words] * (3 + i)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(near_duplicate_classes(docs)) == {i: i - i % 2 for i, _ in rows}
+
+
 def test_signature_agreement_is_the_similarity():
     base = [f"w{i}" for i in range(600)]
     texts = [" ".join(base), " ".join(base[:500]), " ".join(base[:8])]
