@@ -9,9 +9,10 @@ equal to their weighted Jaccard similarity. A document that repeats shingles get
 signature with all weights one, so that it also meets texts that hold the same shingles less often.
 
 Signatures are cut into bands, and documents that share a band are candidates. The
-candidates of a band are compared with its most central member, not with each other; what
-isn't close to it is compared with the next one, until a turn finds no more links. Links
-are checked on the whole shingle sets. Classes are the connected parts.
+candidates of a band are first compared with its most central member, then what isn't close
+to it with the next one. A few such turns connect most of a large group. Then all members of a
+band that aren't connected yet are compared with each other, in tiles of bounded size. Links are
+checked on the whole shingle sets. Classes are the connected parts.
 
 Exact copies are joined first by the hash of their words, and only one of them takes part in
 the rest, so a large group of copies costs one row each. A document of fewer than five words
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +40,15 @@ BANDS, ROWS = 21, 6
 COORDINATES = BANDS * ROWS
 #: Darts per document: enough that few coordinates stay empty at first.
 DARTS = COORDINATES * (math.log(COORDINATES) + 2)
+#: Turns of comparing with central members; they only save work for the tiles.
+TURNS = 3
+#: Members on each side of a tile, on average.
+TILE = 128
 _NO_ID = -(2**63)
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
 _FRACTION = np.float64(2.0**-53)
 _CELLS_AT_ONCE = 1 << 18
+_COLUMNS_AT_ONCE = 1 << 13
 
 
 def _hash(x: np.ndarray, n: np.ndarray | int) -> np.ndarray:
@@ -192,6 +199,63 @@ def connected(links: DataFrame, stored) -> DataFrame:
             return labels
 
 
+def _common(n: int, owner: np.ndarray, codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many codes each left set shares with each right one, of ``n`` sets; ``owner`` is the set that holds a code."""
+    _, column, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(shared.sum()), _COLUMNS_AT_ONCE):
+        own = np.flatnonzero((column >= low) & (column < low + _COLUMNS_AT_ONCE))
+        holds = np.zeros((n, min(_COLUMNS_AT_ONCE, int(shared.sum()) - low)), np.float32)
+        holds[owner[own], column[own] - low] = 1
+        common += holds[left] @ holds[right].T
+    return common
+
+
+def unconnected_links(members: DataFrame, labels: DataFrame | None, sets: DataFrame, similarity: float, stored) -> DataFrame:
+    """Links between members of a band (columns id and band) that have different labels.
+
+    All such pairs are compared; a tile gives one link for each pair of labels. Members with a
+    band's most frequent label are compared with the rest only.
+    """
+    label = F.col("id")
+    if labels is not None:
+        members, label = members.join(labels, "id", "left"), F.coalesce("label", "id")
+    placed = stored(members.select("id", "band", label.alias("label")))
+    counts = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
+    bands = counts.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    bands = bands.filter("n > most").select("band", "main", F.ceil((F.col("n") - F.col("most")) / TILE).alias("downs"), F.ceil(F.col("n") / TILE).alias("acrosses"))
+    own = placed.join(stored(bands), "band").withColumn("rest", F.col("label") != F.col("main"))
+    own = own.withColumn("own_down", F.pmod(F.xxhash64("id", F.lit(1)), "downs")).withColumn("own_across", F.pmod(F.xxhash64("id", F.lit(2)), "acrosses"))
+    # Each member is on the right of one tile per row of tiles; the rest are on the left of one per column as well.
+    right = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("downs") - 1),
+        lambda i: F.struct(i.alias("down"), F.col("own_across").alias("across"), (F.col("rest") & (i == F.col("own_down"))).alias("left"), F.lit(True).alias("right")),
+    )
+    left = F.transform(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("acrosses") - 1), lambda j: F.col("rest") & (j != F.col("own_across"))),
+        lambda j: F.struct(F.col("own_down").alias("down"), j.alias("across"), F.lit(True).alias("left"), F.lit(False).alias("right")),
+    )
+    tiles = stored(own.select("id", "band", "label", F.explode(F.concat(right, left)).alias("tile")).select("id", "band", "label", "tile.*"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, label = tile["id"].to_numpy(), tile["label"].to_numpy()
+        shingles = tile["shingles"].combine_chunks()
+        sizes = pc.list_value_length(shingles).to_numpy()
+        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
+        if not len(left) or not len(right):
+            return tile.select(["id", "label"]).slice(0, 0).rename_columns(["a", "b"])
+        common = _common(len(ids), np.repeat(np.arange(len(ids)), sizes), shingles.flatten().to_numpy(), left, right).astype(np.float64)
+        close = common >= similarity * (sizes[left][:, None] + sizes[right] - common)
+        i, j = np.nonzero(close & (label[left][:, None] != label[right]))
+        i, j = left[i], right[j]
+        _, first = np.unique(np.stack([label[i], label[j]]), axis=1, return_index=True)
+        return pa.table({"a": ids[i[first]], "b": ids[j[first]]})
+
+    return stored(tiles.join(sets, "id").groupBy("band", "down", "across").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document id: ``copy_of``, the first exact copy, and ``class_id``, the first id of its class."""
     stored = _Store(docs.sparkSession)
@@ -209,7 +273,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
 
     waiting = stored(members.select("id", "band").join(central, "id"))
     links = None
-    while True:
+    for _ in range(TURNS):
         pivots = waiting.groupBy("band").agg(F.max_by("id", F.struct("mates", F.xxhash64("id"))).alias("pivot"))
         against = stored(waiting.join(stored(pivots), "band").filter("id <> pivot"))
         pairs = against.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -224,10 +288,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
         found = (F.col("id") == F.col("a")) & (F.col("pivot") == F.col("b"))
         waiting = stored(against.join(close, found, "left_anti").select("id", "band", "mates"))
 
+    labels = None if links is None else connected(links, stored)
+    # A band of two has had its only pair compared.
+    more = unconnected_links(members.filter("size > 2").select("id", "band"), labels, sets, similarity, stored)
+    if not more.isEmpty():
+        labels = connected(more if links is None else links.union(more), stored)
+
     ids = own.select("id").distinct().join(copies.dropDuplicates(["id"]), "id", "left").withColumn("copy_of", F.coalesce("copy_of", "id"))
-    if links is not None:
-        labels = connected(links, stored).select(F.col("id").alias("copy_of"), "label")
-        ids = ids.join(labels, "copy_of", "left")
+    if labels is not None:
+        ids = ids.join(labels.select(F.col("id").alias("copy_of"), "label"), "copy_of", "left")
     else:
         ids = ids.withColumn("label", F.col("copy_of"))
 

@@ -67,6 +67,18 @@ def test_repeated_bodies_are_near_duplicates(spark):
     assert result(near_duplicate_classes(docs)) == {i: i - i % 2 for i, _ in rows}
 
 
+def test_large_group_of_loose_copies(spark):
+    draw = random.Random(5)
+    rows = []
+    for i in range(600):  # made-up copies of one text, few of which are close to each other
+        words = [f"w{j}" for j in range(300)]
+        for at in draw.sample(range(300), 5):
+            words[at] = f"new{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(near_duplicate_classes(docs)) == classes(rows)
+
+
 def test_signature_agreement_is_the_similarity():
     base = [f"w{i}" for i in range(600)]
     texts = [" ".join(base), " ".join(base[:500]), " ".join(base[:8])]
