@@ -28,23 +28,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return score_quality(docs, model, score_column="__score").filter("__score >= 0.5").select(*docs.columns)
 
 
-def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, stored so that the keys stay; ids can be missing or repeat."""
+    path = work_dir(spark, "corpus-rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
 
-    Rows that repeat an id count as copies of one document.
-    """
-    classes = near_duplicate_classes(docs)
-    kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id"))
-    if docs.count() > docs.select("doc_id").distinct().count():
-        docs = docs.dropDuplicates(["doc_id"])
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each class of near-duplicates; one without an id only if no other has one."""
+    rows = with_row_keys(spark, docs)
+    classes = near_duplicate_classes(rows, id_column="__row").select("__row", "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = rows.select("__row", "doc_id").join(classes, "__row").groupBy("class_id").agg(F.min_by("__row", order).alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    rows = with_row_keys(spark, docs)
+    found = benchmark_overlap(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="__row")
+    return rows.join(found.filter("n_hit > 0"), "__row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
