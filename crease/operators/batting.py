@@ -51,13 +51,13 @@ def batting_average_by_year(b: DataFrame, player=ALL, year=ALL) -> DataFrame:
 
 
 def batting_average_career(b: DataFrame, player=ALL) -> DataFrame:
-    """Career runs, innings and runs per innings per player; best average first."""
+    """Career runs, innings and runs per innings per player; most runs first."""
     b = optional_filter(b, player=player)
     agg = b.groupBy(PLAYER).agg(F.sum(RUNS).alias("career_runs"), F.count(F.lit(1)).alias("career_matches"))
     agg = agg.withColumn(
         "career_batting_average", round2(ratio(F.col("career_runs"), F.col("career_matches")))
     )
-    return _desc(agg, "career_batting_average", PLAYER)
+    return _desc(agg, "career_runs", PLAYER)
 
 
 def batting_strike_rate(b: DataFrame, player=ALL, year=ALL) -> DataFrame:

@@ -2,17 +2,17 @@
 
 Steps, each a Spark job over the whole input:
 
-1. unpack every archive into raw records and write them to the landing area
+1. open every archive and check the fail rules on its records; if any is
+   broken, stop before anything is written, so earlier tables stay current;
+2. unpack the archives into raw records and write them to the landing area
    (issues - unreadable archives, refused member names - are kept there too);
-2. parse ``deliveries.csv``, ``batting.csv`` and ``matches.csv`` members (at
-   any depth) by their headers into typed bronze rows and write them as new
-   table versions;
-3. count the three fail rules while the bronze versions are written; if any
-   is broken, stop before any table is published, so earlier tables stay
-   current;
-4. publish bronze, clean to silver (drop rules counted per rule), publish;
-5. build the gold bowling fact table from the stored silver deliveries.
+3. parse ``deliveries.csv``, ``batting.csv`` and ``matches.csv`` members (at
+   any depth) by their headers into typed bronze rows;
+4. clean to silver (drop rules counted per rule);
+5. build the gold bowling fact table from the stored silver deliveries, then
+   publish all tables together.
 
+The first step costs a second reading of the archives, and no storage.
 Every stage reads the previous stage back from storage, which cuts lineage
 and lets a lost executor recompute only the current stage.
 """
@@ -20,13 +20,16 @@ and lets a lost executor recompute only the current stage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.operators import bowling, cleaning
-from crease.operators.quality import QualityLog, expect_all_or_fail
+from crease.operators.quality import ExpectationFailed, QualityLog, violation_counts
 from crease.schemas import ARCHIVE_MEMBERS, ARCHIVE_SCHEMAS
 from crease.session import work_dir
 from crease.sources import archives as A
@@ -67,6 +70,20 @@ ARCHIVES_PER_BATCH = 1
 _ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+@contextmanager
+def _archives_per_batch(spark: SparkSession, number: int) -> Iterator[None]:
+    """While this lasts, Arrow batches to Python carry at most ``number`` rows."""
+    previous = spark.conf.get(_ARROW_BATCH, None)
+    spark.conf.set(_ARROW_BATCH, str(number))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_ARROW_BATCH)
+        else:
+            spark.conf.set(_ARROW_BATCH, previous)
+
+
 def load_landing(
     spark: SparkSession,
     archives: DataFrame,
@@ -74,29 +91,37 @@ def load_landing(
     partitions: int | None = None,
     archives_per_batch: int = ARCHIVES_PER_BATCH,
 ) -> str:
-    """Unpack archives and write all records and issues as a new landing version.
-
-    While the unpack job runs, Arrow batches to Python carry at most
-    ``archives_per_batch`` archives; the session setting is restored after.
-    """
-    previous = spark.conf.get(_ARROW_BATCH, None)
-    spark.conf.set(_ARROW_BATCH, str(archives_per_batch))
-    try:
+    """Unpack archives and write all records and issues as a new landing version."""
+    with _archives_per_batch(spark, archives_per_batch):
         return write_version(A.unpack_archives(archives, partitions), landing_root)
-    finally:
-        if previous is None:
-            spark.conf.unset(_ARROW_BATCH)
-        else:
-            spark.conf.set(_ARROW_BATCH, previous)
+
+
+def _belongs_to(table: str) -> Column:
+    return F.col("issue").isNull() & (A.member_base_name(F.col("member")) == F.lit(ARCHIVE_MEMBERS[table]))
 
 
 def bronze_from_landing(landing: DataFrame, table: str) -> DataFrame:
     """Typed bronze rows of one table from the landed records of its members."""
-    members = landing.where(
-        F.col("issue").isNull() & (A.member_base_name(F.col("member")) == F.lit(ARCHIVE_MEMBERS[table]))
-    )
-    headers = sorted(r[0] for r in members.select("header").distinct().collect() if r[0] is not None)
-    return A.parse_records(members, ARCHIVE_SCHEMAS[table], headers)
+    return A.parse_records(landing.where(_belongs_to(table)), ARCHIVE_SCHEMAS[table])
+
+
+def check_archives(spark: SparkSession, archives: DataFrame, partitions: int | None = None) -> None:
+    """Raise :class:`ExpectationFailed` if a record of any archive breaks a fail rule of its table.
+
+    One aggregate over all archives, which are read but not stored.
+    """
+    columns = {f.name: f for schema in ARCHIVE_SCHEMAS.values() for f in schema.fields}
+    rows = A.parse_records(A.unpack_archives(archives, partitions), T.StructType([*columns.values()]), keep=("member", "issue"))
+    rules = {
+        (table, name): ~F.coalesce(_belongs_to(table), F.lit(False)) | F.expr(condition)
+        for table, found in _FAIL_RULES.items()
+        for name, condition in found.items()
+    }
+    with _archives_per_batch(spark, ARCHIVES_PER_BATCH):
+        broken = violation_counts(rows, {f"{table}.{name}": rule for (table, name), rule in rules.items()})
+    for table, name in rules:
+        if broken[f"{table}.{name}"]:
+            raise ExpectationFailed(name, broken[f"{table}.{name}"], table)
 
 
 def run_batch_refresh(
@@ -110,8 +135,9 @@ def run_batch_refresh(
 
     Tables are registered as ``<prefix><table>_<tier>`` (for example
     ``deliveries_silver``). Raises :class:`ExpectationFailed` when a fail
-    rule is broken; nothing is published in that case.
+    rule is broken; nothing is written in that case.
     """
+    check_archives(spark, archives, partitions)
     result = RefreshResult(landing=load_landing(spark, archives, f"{root}/landing", partitions))
     landing = scan_table(spark, result.landing)
     issues = A.archive_issues(landing)
@@ -120,12 +146,8 @@ def run_batch_refresh(
     if result.issues:
         log.warning("%d archive issues, listed in %s", result.issues, result.issue_table)
 
-    # A broken fail rule stops the job before any bronze table is written.
-    bronze = {
-        table: expect_all_or_fail(bronze_from_landing(landing, table), _FAIL_RULES[table], table) for table in ARCHIVE_MEMBERS
-    }
-    for table, rows in bronze.items():
-        result.bronze[table] = write_version(rows, f"{root}/bronze/{table}")
+    for table in ARCHIVE_MEMBERS:
+        result.bronze[table] = write_version(bronze_from_landing(landing, table), f"{root}/bronze/{table}")
 
     quality = QualityLog()
     for table, path in result.bronze.items():

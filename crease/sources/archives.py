@@ -5,7 +5,7 @@ length, content``, the layout of Spark's ``binaryFile`` source). A ZIP
 cannot be split, so one archive is the unit of work: ``mapInPandas`` opens
 each archive inside the task that holds it and streams every ``.csv``
 member as raw records, emitted in bounded chunks. Parallelism comes from
-spreading archives over partitions (``partitions=``).
+spreading archives over tasks by their path.
 
 Records follow CSV quoting: a quoted field may hold commas and line breaks,
 so one record may span several lines. Each member's first record is its
@@ -16,13 +16,12 @@ Unreadable archives and member names that would escape the archive folder
 (an absolute name or a ``..`` part) produce an *issue* row instead of
 records; :func:`archive_issues` lists them.
 
-Parsing records into typed rows uses Spark's own CSV parser (``from_csv``)
-on the JVM, once per distinct header layout.
+Records become typed rows in one pass of column expressions, whatever the
+number of header layouts.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import zipfile
 from collections.abc import Iterator
@@ -51,14 +50,8 @@ CHUNK_ROWS = 20_000
 
 BOM = "\ufeff"
 
-#: CSV dialect of the dumps (RFC 4180 quoting), as Spark ``from_csv`` options.
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+#: A field and the comma before it: quoted text (quotes doubled inside), or text without a comma.
+_FIELD = r',(?:"(?:[^"]++|"")*+"|[^,]*)'
 
 
 def unsafe_member_name(name: str) -> bool:
@@ -172,13 +165,12 @@ def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def unpack_archives(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every CSV record of every archive, plus issue rows (see :data:`RECORD_SCHEMA`).
 
-    ``archives`` needs ``path`` and ``content`` columns. Pass ``partitions``
-    to spread archives over that many tasks (one shuffle of the archive
-    bytes); otherwise each input partition is unpacked where it was read.
+    ``archives`` needs ``path`` and ``content`` columns. Archives are spread by
+    path (one shuffle of their bytes), over ``partitions`` tasks if given;
+    otherwise Spark chooses by size.
     """
     source = archives.select("path", "content")
-    if partitions:
-        source = source.repartition(partitions, "path")
+    source = source.repartition(partitions, "path") if partitions else source.repartition("path")
     return source.mapInPandas(_unpack_batches, RECORD_SCHEMA)
 
 
@@ -197,41 +189,34 @@ def member_base_name(member: Column) -> Column:
     return F.element_at(F.split(member, "/"), -1)
 
 
-def header_fields(header: str) -> list[str]:
-    """Column names of a CSV header line."""
-    header = header[1:] if header.startswith(BOM) else header
-    return next(csv.reader([header]))
+def csv_fields(record: Column) -> Column:
+    """The fields of a CSV record as an array of text; empty ones are NULL.
 
+    Quoted fields may hold commas, line breaks and doubled quotes.
+    """
+    with_commas = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(0))
+
+    def value(field: Column) -> Column:
+        text = F.substring(field, F.lit(2), F.length(field))
+        unquoted = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(text.startswith('"'), unquoted).otherwise(text), F.lit(""))
+
+    return F.transform(with_commas, value)
 
-def parse_records(records: DataFrame, schema: T.StructType, headers: list[str]) -> DataFrame:
-    """Typed rows from raw records, matching columns by each member's header.
 
-    ``records`` holds ``record`` and ``header`` columns. Each distinct header
-    layout in ``headers`` is parsed with ``from_csv`` (all fields as text)
-    and its columns are cast by name to ``schema``; unparsable values become
-    NULL, columns absent from a layout are NULL, unknown columns are left
-    out. Empty records (blank lines) are skipped, as CSV readers do.
+def parse_records(records: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows from raw records, matching columns by each record's own header.
+
+    ``records`` holds ``record`` and ``header`` columns. All layouts are parsed in
+    one pass: a column's position is looked up in the header. Unparsable values
+    and columns that a header lacks are NULL, unknown columns are left out.
+    Empty records (blank lines) are skipped, as CSV readers do. Columns named
+    in ``keep`` come first.
     """
-    parts = []
-    wanted = {f.name: f.dataType for f in schema.fields}
-    for header in headers:
-        names = header_fields(header)
-        text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
-        parsed = F.from_csv(F.col("record"), text_schema, CSV_OPTIONS)
-        layout = records.where((F.col("header") == F.lit(header)) & (F.col("record") != F.lit("")))
-        layout = layout.select(parsed.alias("_r"))
-        by_name = {n: F.col(f"_r.c{i}") for i, n in enumerate(names)}
-        cols = []
-        for name, dtype in wanted.items():
-            if name in by_name:
-                value = by_name[name]
-                cols.append((value if isinstance(dtype, T.StringType) else value.try_cast(dtype)).alias(name))
-            else:
-                cols.append(F.lit(None).cast(dtype).alias(name))
-        parts.append(layout.select(*cols))
-    if not parts:
-        return records.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    fields = records.where(F.col("record") != F.lit("")).select(*keep, csv_fields(F.col("record")).alias("_f"), csv_fields(F.col("header")).alias("_h"))
+
+    def column(field: T.StructField) -> Column:
+        text = F.get("_f", F.array_position("_h", F.lit(field.name)).cast("int") - 1)
+        return (text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)).alias(field.name)
+
+    return fields.select(*keep, *[column(f) for f in schema.fields])

@@ -9,7 +9,7 @@ import pytest
 
 from crease.operators.quality import ExpectationFailed
 from crease.plans.refresh import run_batch_refresh
-from crease.sources.archives import archive_issues, archive_records, unpack_archives
+from crease.sources.archives import archive_issues, archive_records, parse_records, unpack_archives
 
 DELIVERIES_HEADER = (
     "match_key,innings_order,playing_batsman_team,bowling_over,delivery,batsman,bowler,non_striker,"
@@ -61,8 +61,21 @@ def test_refresh_loads_nested_members_and_fails_before_publishing(spark, tmp_pat
     assert gold['B "X"']["wickets_taken"] == 1
     assert first.issues == 2
     assert spark.table("probe_matches_silver").first()["ground"] == "G, Town"
-    with pytest.raises(ExpectationFailed):
-        run_batch_refresh(spark, archives(spark, [good_dump(match_key="")]), root, table_prefix="probe_")
+    untouched = tmp_path / "untouched"
+    with pytest.raises(ExpectationFailed, match="valid_id.*deliveries: 1 "):
+        run_batch_refresh(spark, archives(spark, [good_dump(match_key="")]), str(untouched), table_prefix="probe_")
+    assert not untouched.exists()
     spark.catalog.refreshTable("probe_deliveries_silver")
     assert spark.table("probe_deliveries_silver").count() == 2
     assert spark.table("probe_bowling_facts_batch").count() == 1
+
+
+def test_records_of_all_layouts_are_parsed_together(spark):
+    # Made-up records: quotes, commas and line breaks in fields, empty first and last fields, other column orders.
+    rows = [
+        ("a,b,n", '"x, ""y""\n",,7'), ("n,b,a", '08,"",z'), ("b,extra", ",e"), ('"a","n"', "short"), ("a,b,n", ""), ("a,b,n", ' s ,"""",1.5'),
+        ("a,b,n", '"' + '""' * 50_000 + '",b,1'),
+    ]
+    schema = spark.createDataFrame([], "a string, b string, n int").schema
+    got = [tuple(r) for r in parse_records(spark.createDataFrame(rows, "header string, record string"), schema).collect()]
+    assert got == [('x, "y"\n', None, 7), ("z", None, 8), (None, None, None), ("short", None, None), (" s ", '"', None), ('"' * 50_000, "b", 1)]
