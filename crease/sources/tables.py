@@ -68,6 +68,41 @@ def _fits(spark: SparkSession, name: str, path: str) -> bool:
     return described == stored and not any(c.isPartition for c in spark.catalog.listColumns(name))
 
 
+def _create_entry(
+    spark: SparkSession, name: str, path: str, comment: str | None, properties: Mapping[str, str]
+) -> None:
+    clauses = [f"CREATE TABLE {_quote_ident(name)} USING parquet LOCATION {_sql_string(path)}"]
+    if comment is not None:
+        clauses.append(f"COMMENT {_sql_string(comment)}")
+    if properties:
+        clauses.append("TBLPROPERTIES (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")")
+    spark.sql(" ".join(clauses))
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {_quote_ident(name)} RECOVER PARTITIONS")
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote_ident(name)} RENAME TO {_quote_ident(new_name)}")
+
+
+def _replace_entry(spark: SparkSession, name: str, path: str, comment: str | None, properties: Mapping[str, str]) -> None:
+    """Put a new entry in the place of ``name``. If that fails, the old one is there again."""
+    mark = uuid.uuid4().hex[:8]
+    new, old = f"{name}__new_{mark}", f"{name}__old_{mark}"
+    _create_entry(spark, new, path, comment, properties)
+    try:
+        _rename(spark, name, old)
+        try:
+            _rename(spark, new, name)
+        except Exception:
+            _rename(spark, old, name)
+            raise
+    except Exception:
+        spark.sql(f"DROP TABLE {_quote_ident(new)}")
+        raise
+    spark.sql(f"DROP TABLE {_quote_ident(old)}")
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -78,34 +113,23 @@ def register_table(
     """Point the catalog entry ``name`` at the data in ``path``, with comment and properties.
 
     Creates the (external) table on first use; afterwards only its location,
-    comment and properties change, so readers never see a missing table. An
-    entry with other columns, or with partitions, is made anew, since these
-    don't follow a change of location; its data files stay.
+    comment and properties change. Columns and partitions don't follow a
+    change of location, so if they differ, a complete new entry is made
+    under another name and takes the old one's place. Data files stay.
     """
     ident = _quote_ident(name)
-    props = dict(properties or {})
-    if comment is not None:
-        props["comment"] = comment
-    exists = spark.catalog.tableExists(name)
-    if exists and not _fits(spark, name, path):
+    props = {k: v for k, v in (properties or {}).items() if k != "comment"}
+    if not spark.catalog.tableExists(name):
+        _create_entry(spark, name, path, comment, props)
+        return
+    if not _fits(spark, name, path):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a managed table with other columns; it would lose its data")
-        spark.sql(f"DROP TABLE {ident}")
-        exists = False
-    if not exists:
-        clauses = [f"CREATE TABLE {ident} USING parquet LOCATION {_sql_string(path)}"]
-        if comment is not None:
-            clauses.append(f"COMMENT {_sql_string(comment)}")
-        other = {k: v for k, v in props.items() if k != "comment"}
-        if other:
-            clauses.append(
-                "TBLPROPERTIES (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in other.items()) + ")"
-            )
-        spark.sql(" ".join(clauses))
-        if any(c.isPartition for c in spark.catalog.listColumns(name)):
-            spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        _replace_entry(spark, name, path, comment, props)
         return
     spark.sql(f"ALTER TABLE {ident} SET LOCATION {_sql_string(path)}")
+    if comment is not None:
+        props["comment"] = comment
     if props:
         spark.sql(
             f"ALTER TABLE {ident} SET TBLPROPERTIES ("

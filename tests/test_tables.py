@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from crease.sources import tables
 from crease.sources.csv import read_csv_folder, write_csv_folder
 from crease.sources.tables import scan_table, table_comment, table_properties, write_table
 
@@ -69,3 +70,26 @@ def test_scan_reads_one_version(spark, tmp_path):
     path = write_table(spark.range(4), "probe_scan", root)
     write_table(spark.range(2), "probe_scan", root)
     assert scan_table(spark, path).count() == 4
+
+
+def test_failed_change_of_columns_keeps_the_old_table(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "t3")
+    write_table(spark.range(4), "probe_columns", root, comment="old")
+    rename = tables._rename
+
+    def fails_on_the_new_entry(session, name, new_name):
+        if "__new_" in name:
+            raise RuntimeError("catalog lost")
+        rename(session, name, new_name)
+
+    other = spark.range(3).select(F.col("id").cast("string").alias("text"), (F.col("id") % 2).alias("part"))
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_rename", fails_on_the_new_entry)
+        with pytest.raises(RuntimeError, match="catalog lost"):
+            write_table(other, "probe_columns", root, comment="new")
+    assert spark.table("probe_columns").count() == 4 and table_comment(spark, "probe_columns") == "old"
+    for rows in (other, other.limit(2)):
+        write_table(rows, "probe_columns", root, comment="new", partition_by=["part"])
+        assert sorted(r.text for r in spark.table("probe_columns").collect()) == sorted(r.text for r in rows.collect())
+    assert table_comment(spark, "probe_columns") == "new"
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("probe_columns__")]
