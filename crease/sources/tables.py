@@ -19,6 +19,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.session import work_dir
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -139,6 +141,16 @@ def register_table(
     spark.catalog.refreshTable(name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a new folder below the shared checkpoint folder and read back.
+
+    Later steps start from the stored rows, so a lost executor repeats little work.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     name: str,
