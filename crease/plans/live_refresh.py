@@ -5,8 +5,8 @@ runs that process whatever has arrived and stop) or side by side
 (``start_live_refresh``, for an always-on job):
 
 1. file ingest into the bronze table (exactly-once file sink);
-2. ``foreachBatch`` upsert of bronze into silver, rebuilding the gold table
-   after each micro-batch.
+2. keyed upsert of bronze into silver through Spark's streaming state, with
+   the gold table brought up to date after each micro-batch.
 
 Both resume from their checkpoints, so stopping and restarting at any point
 gives the same final tables as one uninterrupted run.
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators.changes import MATCH_KEY
-from crease.operators.live import SCORED_BALL, live_bowling_facts, live_scoreboard, scored_events
+from crease.operators.live import SCORED_BALL, scored_events, updated_bowling_facts, updated_scoreboard
 from crease.schemas import FEED
 from crease.streaming.ingest import bronze_schema, start_bronze_ingest
-from crease.streaming.upsert import clean_changes, read_silver, read_snapshot, start_cdc_upsert
+from crease.streaming.upsert import GoldUpdate, clean_changes, read_gold, read_silver, start_cdc_upsert
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,12 @@ def run_live_refresh(
     root: str,
     keys: Sequence[str] = MATCH_KEY,
     max_files_per_trigger: int | None = None,
-    gold: Callable[[DataFrame], DataFrame] | None = live_bowling_facts,
+    gold: GoldUpdate | None = updated_bowling_facts,
     prepare: Callable[[DataFrame], DataFrame] = clean_changes,
 ) -> LiveLayout:
     """Process every feed file that has arrived, then stop; safe to call again later.
 
-    ``gold`` makes the gold table from the silver one (None: no gold table);
+    ``gold`` brings the gold table up to date (None: no gold table);
     ``prepare`` makes the silver rows from bronze ones.
     """
     layout = LiveLayout(root)
@@ -86,7 +86,7 @@ def run_live_refresh(
         layout.upsert_checkpoint,
         keys=keys,
         gold_root=layout.gold if gold else None,
-        gold=gold or live_bowling_facts,
+        gold=gold or updated_bowling_facts,
         max_files_per_trigger=max_files_per_trigger,
         prepare=prepare,
     )
@@ -97,7 +97,7 @@ def run_live_refresh(
 def run_scoreboard(spark: SparkSession, source_dir: str, root: str, **options) -> LiveLayout:
     """Bring the stored scoreboard (the gold table of ``root``) up to date with the feed files, then stop."""
     return run_live_refresh(
-        spark, source_dir, root, keys=SCORED_BALL, gold=live_scoreboard, prepare=scored_events, **options
+        spark, source_dir, root, keys=SCORED_BALL, gold=updated_scoreboard, prepare=scored_events, **options
     )
 
 
@@ -137,9 +137,9 @@ def start_live_refresh(
     return ingest, upsert
 
 
-def live_silver(spark: SparkSession, layout: LiveLayout) -> DataFrame | None:
-    return read_silver(spark, layout.silver)
+def live_silver(spark: SparkSession, layout: LiveLayout, keys: Sequence[str] = MATCH_KEY) -> DataFrame | None:
+    return read_silver(spark, layout.silver, keys)
 
 
 def live_gold(spark: SparkSession, layout: LiveLayout) -> DataFrame | None:
-    return read_snapshot(spark, layout.gold)
+    return read_gold(spark, layout.gold)

@@ -1,30 +1,32 @@
 """Stream newly arriving feed files into a bronze table.
 
-``start_bronze_ingest`` runs Spark's file stream source into a Parquet file
-sink. The sink's commit log and the query checkpoint give exactly-once
-appends: after a stop (or a lost driver) the query resumes from the
-checkpoint, and no file is lost or appended twice.
-
 Column names are normalised (lower case, spaces to ``_``); two raw names
-that normalise alike make the job fail before it starts.
-
-The schema is fixed when the stream first starts and remembered in
-``schema_location``, so a restart reads files the same way. With
-``rescue=True`` columns that appear in later files are not dropped: their
-values are kept as a JSON object in ``_rescued_data`` (NULL when all of
-them are NULL). Each file is read by its own columns, so this also holds for
-columns that appear while the query runs. A column whose type changes to one
-that cannot be converted stays an error.
+that normalise alike make the job fail before it starts. The schema is fixed
+when the stream first starts and remembered below the checkpoint, so a restart
+reads files the same way.
+
+There are two ways to append. Both lose no file and append none twice, also
+after a stop or a lost driver:
+
+* by default Spark's file stream source feeds its Parquet file sink, and columns
+  that are not in the remembered schema are left out;
+* with ``rescue=True`` each micro-batch reads its new files by their own merged
+  schema. Values of columns that the remembered schema lacks are kept as a JSON
+  object in ``_rescued_data`` (NULL when all of them are NULL), also for columns
+  that first appear while the query runs. Each row carries the file and place it
+  came from, so a micro-batch that was cut off only adds the rows still missing.
+
+Read the table with :func:`read_bronze`, which leaves the bookkeeping columns out.
+A column whose type changes to one that cannot be converted is an error.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +35,9 @@ from crease.functions.names import normalize_columns, normalized_names
 
 RESCUED = "_rescued_data"
 
+#: Where a bronze row came from, and the micro-batch that appended it.
+FILE, PLACE, BATCH = "_file", "_place", "_batch"
+
 
 def _read_schema(spark: SparkSession, schema_location: str) -> T.StructType | None:
     try:
@@ -87,65 +92,50 @@ def bronze_schema(
     return T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
 
 
-def _rescue(rows: pa.RecordBatch, known: pa.Schema) -> pa.RecordBatch:
-    """The known columns of some rows of a feed file, and its other values as JSON."""
-    names = normalized_names(rows.schema.names)
-    columns = [
-        rows.column(names.index(f.name)).cast(f.type) if f.name in names else pa.nulls(len(rows), f.type) for f in known
-    ]
-    late = [n for n in names if n not in known.names]
-    texts: list[str | None] = [None] * len(rows)
-    for i, values in enumerate(zip(*(rows.column(names.index(n)).to_pylist() for n in late))):
-        found = {n: v for n, v in zip(late, values) if v is not None}
-        if found:
-            texts[i] = json.dumps(found, ensure_ascii=False, separators=(",", ":"), default=str)
-    return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*known.names, RESCUED])
+def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The bronze table with the feed's columns (and ``_rescued_data`` when rescuing)."""
+    return spark.read.parquet(bronze_dir).drop(FILE, PLACE, BATCH)
 
 
-def _rescued_stream(spark: SparkSession, source_dir: str, start: T.StructType, max_files: int | None) -> DataFrame:
-    """Stream of whole Parquet feed files, each opened by the task that holds it.
-
-    Spark packs files into tasks by size, so a task holds one split's worth of
-    files, or a single larger file.
-    """
-    names = normalized_names(start.fieldNames())
-    schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(names, start.fields)])
-    known = spark.createDataFrame([], schema).toArrow().schema
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
-                for rows in file.iter_batches():
-                    yield _rescue(rows, known)
-
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length long, content binary"
+def rescued_rows(spark: SparkSession, files: list[str], known: T.StructType) -> DataFrame:
+    """All rows of some feed files: the known columns, and the values of all others as JSON."""
+    raw = spark.read.option("mergeSchema", "true").parquet(*files)
+    names = normalized_names(raw.columns)
+    rows = raw.select(
+        *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)], F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(PLACE)
     )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(source_dir).select("content").mapInArrow(read, schema.add(RESCUED, T.StringType()))
+    late = [n for n in names if n not in known.fieldNames()]
+    columns = [(F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in known]
+    found = F.lit(False)
+    for name in late:
+        found = found | F.col(name).isNotNull()
+    text = F.when(found, F.to_json(F.struct(*late))) if late else F.lit(None).cast("string")
+    return rows.select(*columns, text.alias(RESCUED), FILE, PLACE)
 
 
-def bronze_stream(
-    spark: SparkSession,
-    source_dir: str,
-    schema_location: str,
-    rescue: bool = False,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-    default_schema: T.StructType | None = None,
-) -> DataFrame:
-    """Streaming DataFrame of the feed files with normalised names (and ``_rescued_data`` when rescuing)."""
-    if rescue and fmt != "parquet":
-        raise ValueError("late columns can only be rescued from Parquet files")
-    start = remembered_schema(spark, source_dir, schema_location, fmt, default_schema)
-    if rescue:
-        return _rescued_stream(spark, source_dir, start, max_files_per_trigger)
-    reader = spark.readStream.format(fmt).schema(start)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return normalize_columns(reader.load(source_dir))
+def _append_rescued(bronze_dir: str, known: T.StructType) -> Callable[[DataFrame, int], None]:
+    """Appends the files that each micro-batch names. Only the first one after a start can have run before."""
+    started = False
+
+    def append(files: DataFrame, batch: int) -> None:
+        nonlocal started
+        spark, paths = files.sparkSession, [row.path for row in files.collect()]
+        if paths:
+            rows = rescued_rows(spark, paths, known)
+            if not started:
+                rows = _still_missing(spark, rows, bronze_dir, batch)
+            rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(bronze_dir)
+        started = True
+
+    return append
+
+
+def _still_missing(spark: SparkSession, rows: DataFrame, bronze_dir: str, batch: int) -> DataFrame:
+    try:
+        stored = spark.read.parquet(bronze_dir).where(F.col(BATCH) == batch)
+    except AnalysisException:
+        return rows
+    return rows.join(stored.select(FILE, PLACE), [FILE, PLACE], "left_anti").select(*rows.columns)
 
 
 def start_bronze_ingest(
@@ -168,16 +158,25 @@ def start_bronze_ingest(
     ``default_schema`` is remembered when no file has arrived at the first
     start.
     """
-    df = bronze_stream(
-        spark, source_dir, f"{checkpoint_dir}/schema", rescue, fmt, max_files_per_trigger, default_schema
-    )
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/query")
-    )
+    if rescue and fmt != "parquet":
+        raise ValueError("late columns can only be rescued from Parquet files")
+    start = remembered_schema(spark, source_dir, f"{checkpoint_dir}/schema", fmt, default_schema)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if rescue:
+        known = bronze_schema(spark, source_dir, checkpoint_dir)
+        own = {RESCUED: T.StringType(), FILE: T.StringType(), PLACE: T.LongType(), BATCH: T.LongType()}
+        columns = T.StructType([*known, *(T.StructField(name, kind) for name, kind in own.items())])
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(bronze_dir)  # readers find a table before the first row
+        listing = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+        writer = listing.load(source_dir).select("path").writeStream.foreachBatch(_append_rescued(bronze_dir, known))
+    else:
+        stream = normalize_columns(reader.format(fmt).schema(start).load(source_dir))
+        writer = stream.writeStream.format("parquet").outputMode("append").option("path", bronze_dir)
+    writer = writer.option("checkpointLocation", f"{checkpoint_dir}/query")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(bronze_dir)
+    return writer.start()

@@ -1,155 +1,138 @@
-"""Keyed upsert of the feed into silver, with the gold table rebuilt after every update.
-
-Parquet tables have no ``MERGE``, so the silver table is kept as a base and the
-changes since, written from ``foreachBatch``:
-
-* each micro-batch is cleaned and reduced to the latest row per key, and only
-  those rows are written. The silver table is the latest row per key over the
-  base and the changes (greatest sequence value wins; ties broken by the other
-  columns), so an older or replayed event never replaces a newer one;
-* once the changes hold as many rows as the base, the next micro-batch folds
-  everything into a new base. What is written thus follows the changed keys;
-* every write goes to a folder of its own, and a small commit log records
-  finished ones with the stream and micro-batch they came from. A replayed
-  micro-batch that is committed writes nothing. Snapshot numbers go on when a
-  stream starts over with a new checkpoint.
-
-The gold table is computed from the silver table as of the same snapshot and
-stored whole.
+"""Keyed upsert of the feed into silver, with the gold table brought up to date after every micro-batch.
+
+Spark's streaming state holds the latest rows of every match, one per key. Each micro-batch
+passes its events through the state and gets, for matches where something changed, the rows
+that counted before and those that count now:
+
+* both are appended to the silver table under the number of the micro-batch. Of all rows that ever
+  counted for a key, the one with the greatest sequence value is its latest
+  (ties broken by the other columns), so older and replayed events change nothing;
+* the gold table takes back what the earlier rows contributed and adds what the new
+  ones do. Apart from the previous gold table, a micro-batch reads only the matches it changed.
+
+Both tables are only ever appended to. A micro-batch that runs again appends the same rows once
+more, and readers take equal rows of a micro-batch once. The tables belong to the checkpoint:
+a stream that starts over with a new one needs new table folders.
 """
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from crease.functions.names import normalized_names
 from crease.operators.changes import MATCH_KEY, feed_changes, latest_by_key
-from crease.operators.cleaning import FEED_DROP_RULES, parsed_feed, silver_feed
-from crease.operators.live import live_bowling_facts
-from crease.operators.quality import violation_counts
+from crease.operators.cleaning import parse_feed_time, silver_feed
+from crease.operators.live import updated_bowling_facts
 from crease.schemas import FEED, FEED_SEQUENCE
+from crease.streaming.ingest import read_bronze
 
-log = logging.getLogger(__name__)
+#: Number of the micro-batch that appended a row, and whether the row counts since then or no longer.
+BATCH, COUNTS = "_batch", "_counts"
 
-COMMITS = "_commits"
+#: Makes a gold table from the previous one (or None), the rows that no longer count, and those that count now.
+GoldUpdate = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
 
 
-#: Changes are folded into a new base after this many micro-batches at the latest.
-MOST_CHANGE_SETS = 200
+def clean_changes(batch: DataFrame) -> DataFrame:
+    """The valid events of some bronze rows, with the silver columns and the sequence column."""
+    return feed_changes(silver_feed(batch))
 
-_COMMIT = "snapshot bigint, path string, is_base boolean, n_rows bigint, stream string, batch_id bigint, keys array<string>"
 
+def changed_matches(events: DataFrame, keys: Sequence[str], sequence: str = FEED_SEQUENCE) -> DataFrame:
+    """For every match with a changed key, its latest rows before (``_counts`` false) and after (true).
 
-def committed_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+    ``events`` is a stream and ``keys`` start with the match. Rows travel as JSON arrays of their
+    columns, the sequence first, and times as microseconds, which keeps all values exact in Python.
+    """
+    fields = [events.schema[sequence], *[f for f in events.schema if f.name != sequence]]
+    places = [i for i, f in enumerate(fields) if f.name in keys]
+
+    def plain(field: T.StructField):
+        column = F.col(field.name)
+        return (F.unix_micros(column) if isinstance(field.dataType, T.TimestampType) else column).alias(field.name)
+
+    def rank(row: list) -> list:
+        return [(value is not None, value) for value in row]
+
+    def step(match: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = list(state.get[0]) if state.exists else []
+        latest = {}
+        for text in [*before, *(text for frame in frames for text in frame["event"])]:
+            row = list(json.loads(text).values())
+            key = tuple(row[i] for i in places)
+            if key not in latest or rank(row) > rank(latest[key][0]):
+                latest[key] = row, text
+        after = [text for _, text in latest.values()]
+        if after != before:
+            state.update((after,))
+            yield pd.DataFrame({"event": before + after, COUNTS: [False] * len(before) + [True] * len(after)})
+
+    texts = events.select(keys[0], F.to_json(F.struct(*map(plain, fields)), {"ignoreNullFields": "false"}).alias("event"))
+    changed = texts.groupBy(keys[0]).applyInPandasWithState(
+        step, f"event string, {COUNTS} boolean", "events array<string>", "append", GroupStateTimeout.NoTimeout
+    )
+    moved = T.StructType([T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in fields])
+
+    def typed(field: T.StructField):
+        column = F.col(f"row.{field.name}")
+        return (F.timestamp_micros(column) if isinstance(field.dataType, T.TimestampType) else column).alias(field.name)
+
+    return changed.select(F.from_json("event", moved).alias("row"), COUNTS).select(*map(typed, events.schema), COUNTS)
+
+
+def _read(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(_COMMIT).parquet(f"{root.rstrip('/')}/{COMMITS}")
+        return spark.read.parquet(root)
     except AnalysisException:
         return None
 
 
-def _parts(spark: SparkSession, root: str, snapshot: int | None = None) -> list[Row]:
-    """Commits that make up a snapshot (the latest by default): its base and the changes since, in order."""
-    commits = committed_snapshots(spark, root)
-    if commits is None:
-        return []
-    if snapshot is not None:
-        commits = commits.where(F.col("snapshot") <= snapshot)
-    base = commits.where("is_base").agg(F.max("snapshot")).first()[0]
-    return commits.where(F.col("snapshot") >= F.lit(base)).orderBy("snapshot").collect()
-
-
-def _snapshot_of(spark: SparkSession, root: str, stream: str, batch_id: int) -> int | None:
-    """The snapshot that a micro-batch has committed, if any."""
-    commits = committed_snapshots(spark, root)
-    if commits is None:
+def read_silver(spark: SparkSession, root: str, keys: Sequence[str] = MATCH_KEY, batch: int | None = None) -> DataFrame | None:
+    """The silver feed table, now or after an earlier micro-batch; None before the first row."""
+    stored = _read(spark, root)
+    if stored is None:
         return None
-    return commits.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).agg(F.max("snapshot")).first()[0]
-
-
-def _write(df: DataFrame, root: str, snapshot: int, is_base: bool, stream: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Store ``df`` in a new folder, then append its record to the commit log."""
-    spark, root = df.sparkSession, root.rstrip("/")
-    path = f"{root}/{snapshot:012d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-    n_rows = spark.read.parquet(path).count()
-    record = (snapshot, path, is_base, n_rows, stream, batch_id, list(keys))
-    spark.createDataFrame([record], _COMMIT).coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
-
-
-def _merged(spark: SparkSession, parts: list[Row]) -> DataFrame:
-    stored = spark.read.parquet(*[p["path"] for p in parts])
-    return latest_by_key(stored, parts[-1]["keys"], FEED_SEQUENCE, keep_sequence=True) if len(parts) > 1 else stored
-
+    if batch is not None:
+        stored = stored.where(F.col(BATCH) <= batch)
+    return latest_by_key(stored.where(COUNTS).drop(COUNTS, BATCH), keys, FEED_SEQUENCE)
 
-def read_snapshot(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame | None:
-    """The table as of a committed snapshot (the latest by default), or None if nothing is committed yet."""
-    parts = _parts(spark, root, snapshot)
-    return _merged(spark, parts) if parts else None
 
+def _gold_rows(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    stored = _read(spark, root)
+    if stored is None:
+        return None
+    last = (stored if before is None else stored.where(F.col(BATCH) < before)).agg(F.max(BATCH)).first()[0]
+    return None if last is None else stored.where(F.col(BATCH) == last).drop(BATCH).dropDuplicates()
 
-def read_silver(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current silver feed table, without the stored sequence column."""
-    df = read_snapshot(spark, root)
-    return None if df is None else df.drop(FEED_SEQUENCE)
 
+def read_gold(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame | None:
+    """The gold table, now or after an earlier micro-batch; None before the first."""
+    rows = _gold_rows(spark, root, None if batch is None else batch + 1)
+    return None if rows is None else rows.drop(*[c for c in rows.columns if c.startswith("_")])
 
-def clean_changes(batch: DataFrame) -> DataFrame:
-    """The valid events of some bronze rows, with the silver columns and the sequence column."""
-    return feed_changes(silver_feed(batch))
-
-
-def upsert_batch(
-    batch: DataFrame,
-    batch_id: int,
-    silver_root: str,
-    keys: Sequence[str] = MATCH_KEY,
-    gold_root: str | None = None,
-    gold: Callable[[DataFrame], DataFrame] = live_bowling_facts,
-    stream: str = "",
-    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
-) -> None:
-    """Add one micro-batch of bronze feed rows to silver, then rebuild gold.
 
-    ``prepare`` turns bronze rows into the rows that silver keeps the latest of.
-    ``stream`` tells the micro-batches of one stream from those of another
-    that numbers them alike.
-    """
-    spark = batch.sparkSession
-    snapshot = _snapshot_of(spark, silver_root, stream, batch_id)
-    if snapshot is None:
-        changes = latest_by_key(prepare(batch), keys, FEED_SEQUENCE, keep_sequence=True)
-        parts = _parts(spark, silver_root)
-        snapshot = parts[-1]["snapshot"] + 1 if parts else 0
-        changed = sum(p["n_rows"] for p in parts[1:])
-        fold = len(parts) > 1 and (changed >= parts[0]["n_rows"] or len(parts) > MOST_CHANGE_SETS)
-        if fold:
-            changes = latest_by_key(_merged(spark, parts).unionByName(changes), keys, FEED_SEQUENCE, keep_sequence=True)
-        _write(changes, silver_root, snapshot, fold or not parts, stream, batch_id, keys)
-        dropped = violation_counts(parsed_feed(batch), FEED_DROP_RULES)
-        log.info("silver snapshot %s committed; dropped rows per rule %s", snapshot, dropped)
-    if gold_root is not None and _snapshot_of(spark, gold_root, stream, batch_id) is None:
-        _write(gold(read_snapshot(spark, silver_root, snapshot)), gold_root, snapshot, True, stream, batch_id, [])
-
-
-def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
-    """An id kept with the checkpoint: a stream that starts over with a new one gets another id."""
-    path = f"{checkpoint_dir.rstrip('/')}/stream_id"
-    try:
-        known = spark.read.text(path).first()
-    except AnalysisException:
-        known = None
-    if known is None:
-        spark.createDataFrame([(uuid.uuid4().hex,)], "id string").coalesce(1).write.mode("append").text(path)
-        known = spark.read.text(path).first()
-    return known[0]
+def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: str | None, update: GoldUpdate) -> None:
+    """Append one micro-batch's changed matches to silver, then the gold table that follows from them."""
+    spark = changes.sparkSession
+    changes.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(silver_root)
+    silver = _read(spark, silver_root) if gold_root else None
+    if silver is None:
+        return
+    changed = silver.where(F.col(BATCH) == batch).drop(BATCH).dropDuplicates()
+    if changed.isEmpty():
+        return
+    before, after = (changed.where(F.col(COUNTS) == now).drop(COUNTS) for now in (False, True))
+    gold = update(_gold_rows(spark, gold_root, before=batch), before, after)
+    gold.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(gold_root)
 
 
 def start_cdc_upsert(
@@ -159,37 +142,38 @@ def start_cdc_upsert(
     checkpoint_dir: str,
     keys: Sequence[str] = MATCH_KEY,
     gold_root: str | None = None,
-    gold: Callable[[DataFrame], DataFrame] = live_bowling_facts,
+    gold: GoldUpdate = updated_bowling_facts,
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
     prepare: Callable[[DataFrame], DataFrame] = clean_changes,
 ) -> StreamingQuery:
-    """Stream the bronze feed table into the silver table (and gold snapshots when ``gold_root`` is set).
+    """Stream the bronze feed table into the silver table (and the gold table when ``gold_root`` is set).
 
-    ``schema`` is the bronze table's schema; by default it is read from the
-    table, or, before the first bronze file exists, the declared feed schema
-    with normalised names is used.
+    ``prepare`` turns bronze rows into those that silver keeps the latest of. ``schema`` is the
+    bronze table's schema; by default it is read from the table, or, before the first bronze file
+    exists, the declared feed schema with normalised names is used. The query's progress
+    reports invalid events as the observed metrics ``feed``.
     """
     if schema is None:
         try:
-            schema = spark.read.parquet(bronze_dir).schema
+            schema = read_bronze(spark, bronze_dir).schema
         except AnalysisException:
-            schema = T.StructType(
-                [T.StructField(n, f.dataType, True) for n, f in zip(normalized_names(FEED.fieldNames()), FEED.fields)]
-            )
+            schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(normalized_names(FEED.fieldNames()), FEED.fields)])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(bronze_dir)
-
-    stream_id = _stream_id(spark, checkpoint_dir)
+    stream = reader.parquet(bronze_dir).observe(
+        "feed",
+        F.count_if(F.col("match_id").isNull()).alias("without_match_id"),
+        F.count_if(parse_feed_time("match_date").isNull()).alias("without_valid_date"),
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, silver_root, keys, gold_root, gold, stream_id, prepare)
+    def handle(changes: DataFrame, batch: int) -> None:
+        store_changes(changes, batch, silver_root, gold_root, gold)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = changed_matches(prepare(stream), keys).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

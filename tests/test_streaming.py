@@ -8,13 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crease.functions.names import ColumnNameCollision
+from crease.functions.names import ColumnNameCollision, normalize_columns
 from crease.operators import changes as C
 from crease.operators import cleaning
-from crease.operators.live import live_bowling_facts
+from crease.operators.live import live_bowling_facts, updated_bowling_facts
 from crease.plans.live_refresh import LiveLayout, live_gold, live_silver, start_live_refresh
 from crease.streaming import upsert
-from crease.streaming.ingest import start_bronze_ingest
+from crease.streaming.ingest import BATCH, _append_rescued, bronze_schema, read_bronze, start_bronze_ingest
 
 FEED_DDL = (
     "`Match ID` bigint, match_date string, inning int, over_no int, ball int, bowler string, runs int, extras int, "
@@ -68,7 +68,7 @@ def test_start_schema_is_remembered_and_late_columns_rescued(spark, tmp_path):
     late = spark.createDataFrame([e + ("note",) for e in events(9, 3, 100)], FEED_DDL + ", `Umpire Note` string")
     late.write.mode("append").parquet(landing)
     start_bronze_ingest(spark, landing, bronze, ckpt, rescue=True).awaitTermination()
-    out = spark.read.parquet(bronze)
+    out = read_bronze(spark, bronze)
     assert out.columns[-1] == "_rescued_data" and "umpire_note" not in out.columns
     notes = [r["_rescued_data"] for r in out.collect()]
     assert sorted(n for n in notes if n) == ['{"umpire_note":"note"}'] * 3
@@ -111,7 +111,7 @@ def test_columns_that_appear_while_the_stream_runs_are_rescued(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    out = spark.read.parquet(bronze)
+    out = read_bronze(spark, bronze)
     assert out.count() == 7
     rescued = sorted(r[0] for r in out.select("_rescued_data").collect() if r[0])
     assert rescued == ['{"review":3}', '{"umpire_note":"wet ball","review":3}']
@@ -119,19 +119,48 @@ def test_columns_that_appear_while_the_stream_runs_are_rescued(spark, tmp_path):
     assert bag(out.drop("_rescued_data")) == expected
 
 
-def test_upserts_write_only_changed_keys_and_replays_nothing(spark, tmp_path):
-    root = str(tmp_path / "silver")
-    batches = [spark.createDataFrame(events(first, n, second), FEED_DDL) for first, n, second in ((1, 9, 0), (3, 1, 50), (4, 1, 60))]
-    for i, batch in enumerate(batches):
-        upsert.upsert_batch(batch, i, root, stream="a")
-    commits = upsert.committed_snapshots(spark, root).orderBy("snapshot").collect()
-    assert [(c["is_base"], c["n_rows"]) for c in commits] == [(True, 3), (False, 1), (False, 1)]
-    once = bag(upsert.read_silver(spark, root))
-    upsert.upsert_batch(batches[1], 1, root, stream="a")
-    assert upsert.committed_snapshots(spark, root).count() == 3
-    # A stream that starts over reads everything again, under a new id and the same batch numbers.
-    for i, batch in enumerate(batches):
-        upsert.upsert_batch(batch, i, root, stream="b")
-    commits = upsert.committed_snapshots(spark, root).orderBy("snapshot").collect()
-    assert [c["snapshot"] for c in commits] == list(range(6)) and any(c["is_base"] for c in commits[3:])
-    assert bag(upsert.read_silver(spark, root)) == once
+def upsert_files(spark, tmp_path, batches, keys=C.MATCH_KEY):
+    """Each list of events arrives as a bronze file; the stream runs, stops, and starts again after each."""
+    bronze, silver, gold = (str(tmp_path / name) for name in ("bronze", "silver", "gold"))
+    for rows in batches:
+        normalize_columns(spark.createDataFrame(rows, FEED_DDL)).coalesce(1).write.mode("append").parquet(bronze)
+        upsert.start_cdc_upsert(spark, bronze, silver, str(tmp_path / "ckpt"), keys, gold).awaitTermination()
+    return silver, gold
+
+
+@pytest.mark.parametrize("keys", [C.MATCH_KEY, C.BALL_KEY])
+def test_gold_follows_silver_after_every_micro_batch(spark, tmp_path, keys):
+    # Made-up corrections: late and replayed events, a ball that changes its bowler, and missing values.
+    moved = [e[:5] + ("B9", None, None) + e[8:] for e in events(1, 3, 80)]
+    batches = [events(1, 20, 50), events(2, 20), events(1, 20, 50), events(9, 2), moved, events(1, 20, 100)]
+    silver, gold = upsert_files(spark, tmp_path, batches, keys)
+    seen = []
+    for number, rows in enumerate(batches):
+        seen += rows
+        expected = C.latest_feed_events(cleaning.silver_feed(spark.createDataFrame(seen, FEED_DDL)), keys)
+        assert bag(upsert.read_silver(spark, silver, keys, batch=number)) == bag(expected)
+        assert bag(upsert.read_gold(spark, gold, batch=number)) == bag(live_bowling_facts(expected))
+    stored = spark.read.parquet(silver)
+    assert stored.where("_batch = 2").isEmpty()  # replayed events change nothing
+    assert {r.match_id for r in stored.where("_batch = 3").collect()} == {9, 10}  # other matches stay untouched
+
+
+def test_micro_batch_stored_twice_changes_nothing(spark, tmp_path):
+    silver, gold = upsert_files(spark, tmp_path, [events(1, 20), events(2, 20, 60)])
+    once = bag(upsert.read_silver(spark, silver)), bag(upsert.read_gold(spark, gold))
+    again = spark.read.parquet(silver).where("_batch = 1").drop("_batch").collect()
+    schema = spark.read.parquet(silver).drop("_batch").schema
+    upsert.store_changes(spark.createDataFrame(again, schema), 1, silver, gold, updated_bowling_facts)
+    assert (bag(upsert.read_silver(spark, silver)), bag(upsert.read_gold(spark, gold))) == once
+
+
+def test_cut_off_micro_batch_is_completed(spark, tmp_path):
+    landing, bronze, ckpt = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
+    rows = events(1, 10) * 2  # made-up events that repeat exactly
+    spark.createDataFrame(rows, FEED_DDL).coalesce(1).write.parquet(landing)
+    start_bronze_ingest(spark, landing, bronze, ckpt, rescue=True).awaitTermination()
+    part, files = str(tmp_path / "part"), spark.read.format("binaryFile").load(landing).select("path")
+    spark.read.parquet(bronze).limit(7).write.parquet(part)  # as if the driver was lost while the rows were stored
+    for _ in range(2):
+        _append_rescued(part, bronze_schema(spark, landing, ckpt))(files, 0)
+        assert bag(read_bronze(spark, part)) == bag(read_bronze(spark, bronze)) and len(rows) == spark.read.parquet(part).where(f"{BATCH} = 0").count()
