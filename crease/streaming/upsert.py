@@ -38,8 +38,8 @@ from crease.streaming.ingest import read_bronze
 #: Number of the micro-batch that appended a row, and whether the row counts since then or no longer.
 BATCH, COUNTS = "_batch", "_counts"
 
-#: Makes a gold table from the previous one (or None), the rows that no longer count, and those that count now.
-GoldUpdate = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
+#: Makes a gold table from the previous one (or None), the rows of changed matches, and the name of the column that tells which of them count now.
+GoldUpdate = Callable[[DataFrame | None, DataFrame, str], DataFrame]
 
 
 def clean_changes(batch: DataFrame) -> DataFrame:
@@ -130,8 +130,7 @@ def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: s
     changed = silver.where(F.col(BATCH) == batch).drop(BATCH).dropDuplicates()
     if changed.isEmpty():
         return
-    before, after = (changed.where(F.col(COUNTS) == now).drop(COUNTS) for now in (False, True))
-    gold = update(_gold_rows(spark, gold_root, before=batch), before, after)
+    gold = update(_gold_rows(spark, gold_root, before=batch), changed, COUNTS)
     gold.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(gold_root)
 
 
