@@ -1,14 +1,16 @@
 """Find secrets in texts with regular expressions behind a trigram index.
 
 For each rule a Boolean query over trigrams is derived from its expression: every text that
-matches must hold all trigrams of at least one of the alternatives. Posting lists of just
-these trigrams are built for the corpus, unioned and intersected into the rules that each
-document is a candidate for, and only those rules are run on its text. A rule without
-mandatory trigrams is run on every text.
+matches must hold all trigrams of at least one of the alternatives. An inverted index
+lists the documents of each trigram that some rule asks for. The lists are intersected by
+document, and a rule is run only on the texts that its query leaves. A rule without mandatory
+trigrams is run on every text.
 
-All of it is column expressions, so no text leaves the JVM. A posting list is a column of
-bits, one for each trigram of the index, next to the text that it belongs to; intersecting
-lists is then a comparison of bits and needs no shuffle, however common a trigram is.
+* All of it is column expressions, joins and aggregates, so no text leaves the JVM.
+* The index is stored and can be kept. It is dealt by document when lists are intersected, so a trigram
+  that every document holds makes no large group.
+* Documents are known by a hash of id and text. Rows that repeat both have the same spans, and rows whose hashes
+  agree by chance only get more rules to run.
 
 Null and empty texts have no spans. Every input row gives one result row.
 """
@@ -22,6 +24,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import work_dir
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -141,33 +145,40 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     return F.aggregate(matches, none, step, lambda a: a["found"])
 
 
-def posting_bits(text: Column, trigrams: list[str]) -> Column:
-    """For each trigram, by its place in the list, whether the lower-case text is in its posting list."""
-    return F.array(*(F.contains(text, F.lit(g)) for g in trigrams))
+def trigram_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
+    """The inverted index: a row of ``trigram`` and ``key`` for each of the trigrams that a lower-case text holds."""
+    held = F.array_compact(F.array(*(F.when(F.contains("lowered", F.lit(g)), F.lit(g)) for g in trigrams)))
+    path = work_dir(texts.sparkSession, "trigram-index")
+    texts.select(F.lower("text").alias("lowered"), "key").select(F.explode(held).alias("trigram"), "key").write.parquet(path)
+    return texts.sparkSession.read.schema("trigram string, key long").parquet(path)
+
+
+def candidates(index: DataFrame, queries: list[list[list[str]]]) -> DataFrame:
+    """``key`` and ``rules`` of the documents in which the trigrams of some query meet; rules are numbers of queries."""
+    passes = [
+        F.when(F.exists(F.array(*(F.array(*map(F.lit, grams)) for grams in query)), lambda grams: F.size(F.array_except(grams, F.col("held"))) == 0), F.lit(number))
+        for number, query in enumerate(queries)
+        if query
+    ]
+    met = index.groupBy("key").agg(F.collect_set("trigram").alias("held"))
+    return met.select("key", F.array_compact(F.array(*passes)).alias("rules")).where(F.size("rules") > 0)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row the id and ``spans``: start, order, kind and end of every secret, in that order."""
     queries = [trigram_query(rule.pattern) for rule in rules]
     trigrams = sorted({g for query in queries for grams in query for g in grams})
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    own = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.lower(text).alias("lowered"))
-    indexed = own.select("id", "text", posting_bits(F.col("lowered"), trigrams).alias("postings"))
-
-    def candidate(query: list[list[str]]) -> Column:
-        found = F.lit(not query)
-        for grams in query:
-            both = F.lit(True)
-            for g in grams:
-                both = both & F.col("postings")[trigrams.index(g)]
-            found = found | both
-        return found
+    own = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    own = own.withColumn("key", F.xxhash64("id", "text"))
+    if trigrams:
+        own = own.join(candidates(trigram_index(own, trigrams), queries), "key", "left")
 
     spans = []
     for order, (rule, query) in enumerate(zip(rules, queries)):
-        hit = candidate(query) & F.col("text").rlike(rule.pattern)
+        open_to = F.array_contains("rules", order) if query else F.lit(True)
+        hit = open_to & F.col("text").rlike(rule.pattern)
         spans.append(F.when(hit, _spans(F.col("text"), rule, order)).otherwise(F.expr(f"cast(array() as {_SPANS})")))
-    return indexed.select(F.col("id").alias(id_column), F.array_sort(F.concat(*spans)).alias("spans"))
+    return own.select(F.col("id").alias(id_column), F.array_sort(F.concat(*spans)).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from crease.llm.secrets import RULES, document_secrets, find_secrets, trigram_query
+from crease.llm.secrets import RULES, SecretRule, candidates, document_secrets, find_secrets, trigram_index, trigram_query
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = (
@@ -26,7 +26,7 @@ def plain(text):
 
 
 def test_made_up_texts(spark):
-    docs = spark.createDataFrame([*enumerate(TEXTS), (3, TEXTS[3])], "doc_id long, text string").withColumn("postings", F.lit("clash"))
+    docs = spark.createDataFrame([*enumerate(TEXTS), (3, TEXTS[3])], "doc_id long, text string").withColumn("key", F.lit("clash")).withColumn("rules", F.lit(1))
     rows = find_secrets(docs).collect()
     assert len(rows) == len(TEXTS) + 1
     for r in rows:
@@ -50,3 +50,17 @@ def test_trigram_queries():
     assert queries["hex"] == []
     assert queries["access"] == [["aki", "kia"]]
     assert ["ass", "pas", "ssw", "swd"] in queries["assign"]
+
+
+def test_postings_are_intersected(spark):
+    texts = spark.createDataFrame([(1, "xabcdx"), (2, "ABC bcd"), (3, "abc"), (4, "wxy"), (5, "")], "key long, text string")
+    index = trigram_index(texts, ["abc", "bcd", "wxy"])
+    assert sorted(map(tuple, index.collect())) == [("abc", 1), ("abc", 2), ("abc", 3), ("bcd", 1), ("bcd", 2), ("wxy", 4)]
+    found = candidates(index, [[["abc", "bcd"]], [], [["wxy"], ["abc"]]])
+    assert {r.key: r.rules for r in found.collect()} == {1: [0, 2], 2: [0, 2], 3: [2], 4: [2]}
+
+
+def test_rules_without_trigrams(spark):
+    docs = spark.createDataFrame([(1, "a1 b2"), (None, "c3"), (None, None)], "doc_id long, text string")
+    rows = find_secrets(docs, (SecretRule("short", "[a-z][0-9]"),)).collect()
+    assert sorted(len(r.spans) for r in rows) == [0, 1, 2]
