@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.words import blocks, covered, mix
+from crease.session import work_dir
 
 REPEAT_WINDOW = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -53,6 +54,7 @@ POLICIES = {
     "base": ("few_words", "repeated_passages"),
     "2025-1": tuple(rule.name for rule in RULES),
 }
+CURRENT_POLICY = "2025-1"
 
 
 def _measure(texts: pa.Array) -> Iterator[tuple[slice, list[np.ndarray]]]:
@@ -136,9 +138,31 @@ def ablation(ledger: DataFrame, policy: str, rules: tuple[Rule, ...] = RULES) ->
     )
 
 
+def stored_ledger(ledger: DataFrame) -> DataFrame:
+    """The ledger, written to the shared work folder and read back. Policies and ablations then never touch the texts."""
+    path = work_dir(ledger.sparkSession, "rule-ledger")
+    ledger.write.parquet(path)
+    return ledger.sparkSession.read.schema(ledger.schema).parquet(path)
+
+
+def rejected_only_by(policy: str, rules: tuple[Rule, ...] = RULES):
+    """The name of the rule without which the policy would keep a document; NULL if there is no such rule."""
+    failed = F.col("failures").bitwiseAND(F.lit(policy_mask(policy, rules)))
+    return F.coalesce(*(F.when(failed == 1 << r.bit, F.lit(r.name)) for r in rules if r.name in POLICIES[policy]))
+
+
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the base policy and the current policy to every document."""
-    ledger = rule_ledger(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Store the ledger of all documents and apply the base policy and the current one to it.
+
+    A document that a single rule rejects names it in ``rejected_only_by``, with the number of documents
+    that would be kept without this rule.
+    """
+    ledger = stored_ledger(rule_ledger(spark.read.parquet(f"{sf_dir}/documents.parquet")))
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rest = [m for m in MEASURES if m not in base]
-    return ledger.select("doc_id", *base, (~passes("base")).alias("base_failed"), passes("2025-1").alias("kept"), "failures", *rest)
+    alone = ablation(ledger, CURRENT_POLICY).select(F.col("rule").alias("rejected_only_by"), F.col("n_only_this_rule").alias("n_rejected_only_by"))
+    judged = ledger.select(
+        "doc_id", *base, (~passes("base")).alias("base_failed"), passes(CURRENT_POLICY).alias("kept"), "failures", *rest,
+        rejected_only_by(CURRENT_POLICY).alias("rejected_only_by"),
+    )
+    return judged.join(F.broadcast(alone), "rejected_only_by", "left").select(*judged.columns, "n_rejected_only_by")  # one row for each rule

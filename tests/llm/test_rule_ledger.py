@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from crease.llm.rule_ledger import POLICIES, ablation, passes, policy_mask, rule_ledger
+from crease.llm.rule_ledger import POLICIES, RULES, ablation, document_rules, passes, policy_mask, rule_ledger
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,3 +39,18 @@ def test_keeps_good_documents_and_rejects_junk(spark, mid_dir):
     assert share[1] > 0.97
     assert share[0] < 0.1
     assert set(POLICIES["base"]) <= set(POLICIES["2025-1"])
+
+
+def test_every_document_is_judged_from_the_ledger(spark, odd_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    rows = document_rules(spark, odd_dir).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    alone = Counter(r.rejected_only_by for r in rows)
+    for r in rows:
+        measured = plain(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measured
+        assert r.base_failed == (measured[0] < 20 or 100 * measured[4] > 30 * measured[0])
+        assert r.kept == (r.failures == 0) and not (r.kept and r.base_failed)
+        single = [rule.name for rule in RULES if r.failures == 1 << rule.bit]
+        assert r.rejected_only_by == (single[0] if single else None)
+        assert r.n_rejected_only_by == (alone[r.rejected_only_by] if single else None)
