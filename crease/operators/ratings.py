@@ -1,6 +1,6 @@
-"""Ratings of batsmen and bowlers that allow for the opposition they met.
+"""Ratings of batsmen and bowlers that allow for the opposition they met, and projections of their next season.
 
-Each batsman has a number ``a`` and each bowler a number ``b``, so that a ball is expected to
+For the ratings, each batsman has a number ``a`` and each bowler a number ``b``, so that a ball is expected to
 bring ``mean + a + b`` runs. They minimise the squared error over all balls plus a penalty
 that pulls players with few balls towards the mean.
 
@@ -88,3 +88,41 @@ def opposition_adjusted_ratings(deliveries: DataFrame, shrinkage: float = SHRINK
         )
 
     return report("batsman", batsmen, against, "a").unionByName(report("bowler", bowlers, found, "b"))
+
+
+#: What a ball of the latest season, the one before and the one before that weighs in a projection.
+SEASON_WEIGHTS = (5, 4, 3)
+#: Weight of average play that is mixed into every player's record.
+AVERAGE_PLAY = 1200
+
+
+def next_season_projection(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Runs and dismissals per 100 balls that each batsman and bowler can be expected to have next season.
+
+    Recent seasons weigh more, and records are pulled towards the average, the more so the fewer balls they
+    have. Equal rows count once; a match belongs to its greatest season. Balls are summed per pair of players
+    and match before they meet the match list; the sums of each season are all that reaches Spark's driver.
+    """
+    names = [F.lower(F.trim(c)).alias(c) for c in ("batsman", "bowler")]
+    met = deliveries.distinct().groupBy("match_key", *names).agg(
+        F.count("*").alias("balls"), F.sum("runs_batsman").alias("runs"), F.count("mode_of_dismissal").alias("dismissals")
+    )
+    sums = [F.sum(c).alias(c) for c in ("balls", "runs", "dismissals")]
+    roles = F.array(*(F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batsman", "bowler")))
+    dated = met.join(matches.groupBy("match_key").agg(F.max("season").alias("season")), "match_key").where("season IS NOT NULL")
+    records = stored(dated.select("season", "balls", "runs", "dismissals", F.inline(roles)).groupBy("role", "player", "season").agg(*sums), "season-records")
+
+    seasons = {row.season: row for row in records.where("role = 'batsman'").groupBy("season").agg(*sums).collect()}
+    last = max(seasons, default=0)
+    weights = {last - i: weight for i, weight in enumerate(SEASON_WEIGHTS)}
+    total = {c: sum(weights[s] * row[c] for s, row in seasons.items() if s in weights) for c in ("balls", "runs", "dismissals")}
+    weight = F.coalesce(*(F.when(F.col("season") == s, F.lit(w)) for s, w in weights.items()))
+
+    def projected(column: str):
+        average = total[column] / max(total["balls"], 1)
+        return 100 * (F.sum(weight * F.col(column)) + AVERAGE_PLAY * average) / (F.sum(weight * F.col("balls")) + AVERAGE_PLAY)
+
+    return records.where(F.col("season") > last - len(SEASON_WEIGHTS)).groupBy("role", "player").agg(
+        F.lit(last + 1).cast("int").alias("season"), F.sum("balls").alias("balls"), projected("runs").alias("projected_runs_per_100"),
+        projected("dismissals").alias("projected_dismissals_per_100"),
+    )

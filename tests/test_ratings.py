@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from crease.operators.ratings import opposition_adjusted_ratings
+from crease.operators.ratings import next_season_projection, opposition_adjusted_ratings
 from crease.plans import inputs, players
 
 
@@ -54,3 +55,32 @@ def test_groups_that_hardly_meet(spark):
 
 def test_no_balls(spark):
     assert opposition_adjusted_ratings(spark.createDataFrame([], "batsman string, bowler string, runs_batsman int")).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_projection_over_whole_table(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    seasons = defaultdict(int)
+    for r in spark.read.parquet(f"{tables_dir}/match_info.parquet").collect():
+        seasons[r.match_key] = max(seasons[r.match_key], r.season)
+    balls = [b for b in set(inputs.deliveries(spark, tables_dir).collect()) if b.match_key in seasons and b.match_key is not None]
+    last = max(seasons[b.match_key] for b in balls)
+    records, everyone = defaultdict(lambda: [0, 0, 0, 0]), [0, 0, 0, 0]
+    for b in balls:
+        weight = {last: 5, last - 1: 4, last - 2: 3}.get(seasons[b.match_key])
+        if weight:
+            keys = [("batsman", b.batsman.strip(" ").lower()), ("bowler", b.bowler.strip(" ").lower())]
+            for record in (everyone, *(records[key] for key in keys)):
+                for i, value in enumerate((1, weight, weight * b.runs_batsman, weight * (b.mode_of_dismissal is not None))):
+                    record[i] += value
+    got = {(r.role, r.player): r for r in players.next_season_projection(spark, tables_dir).collect()}
+    assert got.keys() == records.keys()
+    for key, (n, weight, runs, outs) in records.items():
+        expected = [100 * (x + 1200 * total / everyone[1]) / (weight + 1200) for x, total in ((runs, everyone[2]), (outs, everyone[3]))]
+        assert (got[key].season, got[key].balls) == (last + 1, n)
+        assert [got[key].projected_runs_per_100, got[key].projected_dismissals_per_100] == pytest.approx(expected)
+
+
+def test_projection_without_balls(spark, small_dir):
+    balls, matches = inputs.deliveries(spark, small_dir), spark.read.parquet(f"{small_dir}/match_info.parquet")
+    assert next_season_projection(balls.limit(0), matches).collect() == []
