@@ -22,9 +22,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crease.operators.changes import MATCH_KEY
 from crease.operators.live import SCORED_BALL, scored_events, updated_bowling_facts, updated_scoreboard
-from crease.schemas import FEED
+from crease.operators.live_balls import (
+    BALL_VERSION,
+    FEED_BALL,
+    ball_correction_history,
+    bowled_events,
+    events_of_both,
+    live_batting_card,
+    live_feed_gaps,
+    replaced_by_match,
+    updated_wicket_facts,
+)
+from crease.schemas import FEED, PLAYER_FEED
 from crease.streaming.ingest import bronze_schema, start_bronze_ingest
-from crease.streaming.upsert import GoldUpdate, clean_changes, read_gold, read_silver, start_cdc_upsert
+from crease.streaming.upsert import GoldUpdate, bronze_stream, clean_changes, read_gold, read_silver, start_cdc_upsert, start_upsert
 
 
 @dataclass(frozen=True)
@@ -45,10 +56,18 @@ class LiveLayout:
     def gold(self) -> str:
         return f"{self.root}/gold/bowling_facts_streamdata"
 
+    @property
+    def players(self) -> str:
+        return f"{self.root}/bronze/player_feed"
+
     @property
     def ingest_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/ingest"
 
+    @property
+    def players_checkpoint(self) -> str:
+        return f"{self.root}/_checkpoints/ingest_players"
+
     @property
     def upsert_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/upsert"
@@ -101,6 +120,41 @@ def run_scoreboard(spark: SparkSession, source_dir: str, root: str, **options) -
     )
 
 
+def run_ball_history(spark: SparkSession, source_dir: str, root: str, **options) -> LiveLayout:
+    """Bring the stored history of ball corrections up to date with the feed files, then stop."""
+    history = replaced_by_match(ball_correction_history)
+    return run_live_refresh(spark, source_dir, root, keys=BALL_VERSION, gold=history, prepare=bowled_events, **options)
+
+
+#: Reports on the balls of both live feeds, by name, as stored tables that are brought up to date.
+TWO_FEED_REPORTS: dict[str, GoldUpdate] = {
+    "live_batting_card": replaced_by_match(live_batting_card),
+    "live_feed_gaps": replaced_by_match(live_feed_gaps),
+    "live_wicket_facts": updated_wicket_facts,
+}
+
+
+def run_two_feed_report(
+    spark: SparkSession, report: str, ball_dir: str, player_dir: str, root: str, max_files_per_trigger: int | None = None
+) -> LiveLayout:
+    """Process the files that have arrived of both live feeds, then stop; safe to call again later.
+
+    Both feeds are appended to bronze tables. One stream reads these, so a ball counts as soon as
+    both feeds have it, whichever comes first. Each report needs a ``root`` of its own.
+    """
+    layout = LiveLayout(root)
+    feeds = ((ball_dir, layout.bronze, layout.ingest_checkpoint, FEED), (player_dir, layout.players, layout.players_checkpoint, PLAYER_FEED))
+    for source, bronze, checkpoint, schema in feeds:
+        start_bronze_ingest(
+            spark, source, bronze, checkpoint, max_files_per_trigger=max_files_per_trigger, default_schema=schema, rescue=True
+        ).awaitTermination()
+    balls, players = (bronze_stream(spark, bronze, max_files_per_trigger, declared=schema) for _, bronze, _, schema in feeds)
+    start_upsert(
+        events_of_both(balls, players), layout.silver, layout.upsert_checkpoint, FEED_BALL, layout.gold, TWO_FEED_REPORTS[report]
+    ).awaitTermination()
+    return layout
+
+
 def start_live_refresh(
     spark: SparkSession,
     source_dir: str,

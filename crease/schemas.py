@@ -56,6 +56,12 @@ FEED = _schema(
     "partition_id INT, event_enqueued_utc_time TIMESTAMP, umpire_note STRING"
 )
 
+#: Scorer's feed on the same live balls: who batted and who got out.
+PLAYER_FEED = _schema(
+    "match_id BIGINT, inning INT, over_no INT, ball INT, batsman STRING, non_striker STRING, "
+    "mode_of_dismissal STRING, player_out STRING, event_processed_utc_time TIMESTAMP"
+)
+
 #: Broker bookkeeping columns that the silver feed does not keep.
 FEED_BROKER_COLUMNS = ("event_processed_utc_time", "partition_id", "event_enqueued_utc_time")
 

@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from crease.functions.names import normalized_names
 from crease.operators.changes import MATCH_KEY, feed_changes, latest_by_key
 from crease.operators.cleaning import parse_feed_time, silver_feed
-from crease.operators.live import updated_bowling_facts
+from crease.operators.live import DETAIL, updated_bowling_facts
 from crease.schemas import FEED, FEED_SEQUENCE
 from crease.streaming.ingest import read_bronze
 
@@ -117,7 +117,11 @@ def _gold_rows(spark: SparkSession, root: str, before: int | None = None) -> Dat
 def read_gold(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame | None:
     """The gold table, now or after an earlier micro-batch; None before the first."""
     rows = _gold_rows(spark, root, None if batch is None else batch + 1)
-    return None if rows is None else rows.drop(*[c for c in rows.columns if c.startswith("_")])
+    if rows is None:
+        return None
+    if DETAIL in rows.columns:
+        rows = rows.where(~F.col(DETAIL))
+    return rows.drop(*[c for c in rows.columns if c.startswith("_")])
 
 
 def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: str | None, update: GoldUpdate) -> None:
@@ -134,47 +138,74 @@ def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: s
     gold.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(gold_root)
 
 
-def start_cdc_upsert(
+def bronze_stream(
     spark: SparkSession,
     bronze_dir: str,
-    silver_root: str,
-    checkpoint_dir: str,
-    keys: Sequence[str] = MATCH_KEY,
-    gold_root: str | None = None,
-    gold: GoldUpdate = updated_bowling_facts,
-    available_now: bool = True,
-    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
-) -> StreamingQuery:
-    """Stream the bronze feed table into the silver table (and the gold table when ``gold_root`` is set).
+    declared: T.StructType = FEED,
+) -> DataFrame:
+    """A bronze table as a stream.
 
-    ``prepare`` turns bronze rows into those that silver keeps the latest of. ``schema`` is the
-    bronze table's schema; by default it is read from the table, or, before the first bronze file
-    exists, the declared feed schema with normalised names is used. The query's progress
-    reports invalid events as the observed metrics ``feed``.
+    ``schema`` is the table's; by default it is read from the table, or, before the first bronze
+    file exists, the ``declared`` schema with normalised names is used.
     """
     if schema is None:
         try:
             schema = read_bronze(spark, bronze_dir).schema
         except AnalysisException:
-            schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(normalized_names(FEED.fieldNames()), FEED.fields)])
+            schema = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(normalized_names(declared.fieldNames()), declared.fields)])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(bronze_dir).observe(
-        "feed",
-        F.count_if(F.col("match_id").isNull()).alias("without_match_id"),
-        F.count_if(parse_feed_time("match_date").isNull()).alias("without_valid_date"),
-    )
+    return reader.parquet(bronze_dir)
+
+
+def start_upsert(
+    events: DataFrame,
+    silver_root: str,
+    checkpoint_dir: str,
+    keys: Sequence[str] = MATCH_KEY,
+    gold_root: str | None = None,
+    gold: GoldUpdate = updated_bowling_facts,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep the latest of the streamed events per key in silver (and the gold table when ``gold_root`` is set)."""
 
     def handle(changes: DataFrame, batch: int) -> None:
         store_changes(changes, batch, silver_root, gold_root, gold)
 
-    writer = changed_matches(prepare(stream), keys).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = changed_matches(events, keys).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_cdc_upsert(
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_root: str,
+    checkpoint_dir: str,
+    keys: Sequence[str] = MATCH_KEY,
+    gold_root: str | None = None,
+    gold: GoldUpdate = updated_bowling_facts,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = clean_changes,
+) -> StreamingQuery:
+    """Stream the bronze feed table into the silver table (and the gold table when ``gold_root`` is set).
+
+    ``prepare`` turns bronze rows into those that silver keeps the latest of. For ``schema`` see
+    :func:`bronze_stream`. The query's progress reports invalid events as the observed metrics ``feed``.
+    """
+    stream = bronze_stream(spark, bronze_dir, max_files_per_trigger, schema).observe(
+        "feed",
+        F.count_if(F.col("match_id").isNull()).alias("without_match_id"),
+        F.count_if(parse_feed_time("match_date").isNull()).alias("without_valid_date"),
+    )
+    return start_upsert(prepare(stream), silver_root, checkpoint_dir, keys, gold_root, gold, available_now, processing_time)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("deliveries", "batting", "match_info", "ball_feed")
+TABLES = ("deliveries", "batting", "match_info", "ball_feed", "player_feed")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
