@@ -6,8 +6,11 @@ mean, by inverting the distribution at a hash of its id and a seed. Copies are t
 shuffled over the whole output. No document needs to know of any other, so the draw is the
 same however the input is split, and a source of any size is handled row by row.
 
+Texts are read twice: once for the sizes of the sources, which are stored, and once to be copied.
+
 Rows without a source form a source of their own. Null and empty texts count as one
-character. Repeated rows draw the same number of copies. All columns are kept.
+character. Repeated rows draw the same number of copies; rows without an id are told
+apart by their text. All columns are kept.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.sources.tables import stored
+
 SEED = 17
 TEMPERATURE = 0.7
 SOURCES_AT_ONCE = 50_000
@@ -33,6 +38,7 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None, temperature:
     """
     length = F.greatest(F.coalesce(F.length(F.col(text_column).cast("string")), F.lit(1)), F.lit(1))
     sizes = docs.groupBy(F.col(source_column).cast("string").alias(_SOURCE)).agg(F.sum(length).cast("double").alias("size"))
+    sizes = stored(sizes, "source-sizes")
     if weights is None:
         target = F.pow("size", F.lit(temperature))
     else:
@@ -72,16 +78,18 @@ def mix_sources(
     """The documents, each as often as drawn, in an order shuffled over all of them."""
     rates = source_rates(docs, weights, temperature, epochs, source_column, text_column)
     own = docs.withColumn(_SOURCE, F.col(source_column).cast("string"))
+    # A null adds nothing to a hash, so the text only counts where there is no id.
+    key = (F.col(id_column), F.when(F.col(id_column).isNull(), F.col(text_column).cast("string")))
     if rates.count() <= SOURCES_AT_ONCE:
         rated = own.join(F.broadcast(rates.withColumnRenamed(_SOURCE, "__name")), F.col(_SOURCE).eqNullSafe(F.col("__name"))).drop("__name")
     else:  # too many sources to send to every task: spread each over many join keys
         spread = rates.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).withColumnRenamed(_SOURCE, "__name").withColumnRenamed(_SALT, "__n")
-        own = own.withColumn(_SALT, F.pmod(F.xxhash64(id_column), F.lit(_SALTS)).cast("int"))
+        own = own.withColumn(_SALT, F.pmod(F.xxhash64(*key), F.lit(_SALTS)).cast("int"))
         rated = own.join(spread, F.col(_SOURCE).eqNullSafe(F.col("__name")) & (F.col(_SALT) == F.col("__n"))).drop("__name", "__n", _SALT)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / F.lit(float(2**53))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / F.lit(float(2**53))
     copies = poisson_copies(F.col(_RATE), uniform)
     drawn = rated.withColumn(_COPY, copies).filter(F.col(_COPY) > 0).withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.col(_COPY))))
-    placed = drawn.withColumn(_PLACE, F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(_COPY)))
+    placed = drawn.withColumn(_PLACE, F.xxhash64(F.lit(seed + 1), *key, F.col(_COPY)))
     return placed.repartition(_PLACE).sortWithinPartitions(_PLACE).select(*docs.columns, F.col(_COPY).alias("copy"))
 
 

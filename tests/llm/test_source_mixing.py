@@ -53,3 +53,23 @@ def test_odd_rows(spark):
     assert out.columns == ["doc_id", "text", "source", "size", "target", "copy"]
     assert out.filter("doc_id = 1").count() % 2 == 0
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_draw_by_their_text(spark):
+    docs = corpus(spark).limit(2000).withColumn("text", F.concat(F.lit("t"), "doc_id")).withColumn("doc_id", F.lit(None).cast("long"))
+    mixed = mix_sources(docs, epochs=1.0)
+    copies = Counter(r["count"] for r in mixed.groupBy("text").count().collect())
+    assert {1, 2, 3} <= set(copies) and abs(mixed.count() / 2000 - 1) < 0.1
+
+
+def test_copies_match_a_plain_draw(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    rows = docs.select("doc_id", "source", F.greatest(F.coalesce(F.length("text"), F.lit(1)), F.lit(1)).alias("n"), F.xxhash64(F.lit(17), "doc_id").alias("hash")).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.source] += r.n
+    wanted = {s: n**0.7 for s, n in sizes.items()}
+    rate = {s: wanted[s] / sum(wanted.values()) * sum(sizes.values()) / n for s, n in sizes.items()}
+    expected = {r.doc_id: quantile(rate[r.source], ((r.hash % 2**64) >> 11) / 2**53) for r in rows}
+    found = {r.doc_id: r["count"] for r in mix_sources(docs).groupBy("doc_id").count().collect()}
+    assert found == {i: n for i, n in expected.items() if n}
