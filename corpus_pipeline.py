@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from pathlib import PurePosixPath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from crease.llm.quality_classifier import score_quality, train_quality_model, tr
 from crease.llm.source_mixing import mix_sources
 from crease.llm.token_records import read_records, token_summary, write_records
 from crease.session import work_dir
+from crease.sources.tables import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +31,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, stored so that the keys stay; ids can be missing or repeat."""
-    path = work_dir(spark, "corpus-rows")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    """The documents with a key for each row; ids can be missing or repeat.
+
+    The key follows from the row's file and its place there, which stay the same when a task runs
+    again. Documents that don't come straight from files are stored first.
+    """
+    place = ("_metadata.file_path", "_metadata.row_index")
+    try:
+        return docs.withColumn("__row", F.xxhash64(*place))
+    except AnalysisException:
+        return stored(docs, "corpus-rows").withColumn("__row", F.xxhash64(*place))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
