@@ -5,8 +5,7 @@ runs that process whatever has arrived and stop) or side by side
 (``start_live_refresh``, for an always-on job):
 
 1. file ingest into the bronze table (exactly-once file sink);
-2. keyed upsert of bronze into silver through Spark's streaming state, with
-   the gold table brought up to date after each micro-batch.
+2. keyed upsert of bronze into silver, with the gold table brought up to date after each micro-batch.
 
 Both resume from their checkpoints, so stopping and restarting at any point
 gives the same final tables as one uninterrupted run.

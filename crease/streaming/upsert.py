@@ -1,14 +1,16 @@
 """Keyed upsert of the feed into silver, with the gold table brought up to date after every micro-batch.
 
-Spark's streaming state holds the latest rows of every match, one per key. Each micro-batch
-passes its events through the state and gets, for matches where something changed, the rows
-that counted before and those that count now:
+Each micro-batch compares its events with the rows that the silver table has of their matches and
+gets, for matches where something changed, the rows that counted before and those that count now:
 
 * both are appended to the silver table under the number of the micro-batch. Of all rows that ever
   counted for a key, the one with the greatest sequence value is its latest
   (ties broken by the other columns), so older and replayed events change nothing;
 * the gold table takes back what the earlier rows contributed and adds what the new
-  ones do. Apart from the previous gold table, a micro-batch reads only the matches it changed.
+  ones do.
+
+Apart from the previous gold table, a micro-batch reads only row groups whose range of match ids
+overlaps with that of its events. No rows are held in memory between micro-batches.
 
 Both tables are only ever appended to. A micro-batch that runs again appends the same rows once
 more, and readers take equal rows of a micro-batch once. The tables belong to the checkpoint:
@@ -17,15 +19,13 @@ a stream that starts over with a new one needs new table folders.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from crease.functions.names import normalized_names
@@ -47,46 +47,21 @@ def clean_changes(batch: DataFrame) -> DataFrame:
     return feed_changes(silver_feed(batch))
 
 
-def changed_matches(events: DataFrame, keys: Sequence[str], sequence: str = FEED_SEQUENCE) -> DataFrame:
-    """For every match with a changed key, its latest rows before (``_counts`` false) and after (true).
+def changed_matches(events: DataFrame, before: DataFrame | None, keys: Sequence[str], sequence: str = FEED_SEQUENCE) -> DataFrame:
+    """For every match in which ``events`` change a key, its latest rows before (``_counts`` false) and after (true).
 
-    ``events`` is a stream and ``keys`` start with the match. Rows travel as JSON arrays of their
-    columns, the sequence first, and times as microseconds, which keeps all values exact in Python.
+    ``before`` has the columns of ``events`` and every row that ever counted, at least for the matches
+    of the events. ``keys`` start with the match, by which rows are shuffled once for all steps.
     """
-    fields = [events.schema[sequence], *[f for f in events.schema if f.name != sequence]]
-    places = [i for i, f in enumerate(fields) if f.name in keys]
-
-    def plain(field: T.StructField):
-        column = F.col(field.name)
-        return (F.unix_micros(column) if isinstance(field.dataType, T.TimestampType) else column).alias(field.name)
-
-    def rank(row: list) -> list:
-        return [(value is not None, value) for value in row]
-
-    def step(match: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = list(state.get[0]) if state.exists else []
-        latest = {}
-        for text in [*before, *(text for frame in frames for text in frame["event"])]:
-            row = list(json.loads(text).values())
-            key = tuple(row[i] for i in places)
-            if key not in latest or rank(row) > rank(latest[key][0]):
-                latest[key] = row, text
-        after = [text for _, text in latest.values()]
-        if after != before:
-            state.update((after,))
-            yield pd.DataFrame({"event": before + after, COUNTS: [False] * len(before) + [True] * len(after)})
-
-    texts = events.select(keys[0], F.to_json(F.struct(*map(plain, fields)), {"ignoreNullFields": "false"}).alias("event"))
-    changed = texts.groupBy(keys[0]).applyInPandasWithState(
-        step, f"event string, {COUNTS} boolean", "events array<string>", "append", GroupStateTimeout.NoTimeout
-    )
-    moved = T.StructType([T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in fields])
-
-    def typed(field: T.StructField):
-        column = F.col(f"row.{field.name}")
-        return (F.timestamp_micros(column) if isinstance(field.dataType, T.TimestampType) else column).alias(field.name)
-
-    return changed.select(F.from_json("event", moved).alias("row"), COUNTS).select(*map(typed, events.schema), COUNTS)
+    row = F.struct(sequence, *[c for c in events.columns if c not in keys and c != sequence])
+    rows = events.withColumn(COUNTS, F.lit(False))
+    if before is not None:
+        rows = rows.unionByName(before.withColumn(COUNTS, F.lit(True)))
+    latest = rows.repartition(keys[0]).groupBy(*keys).agg(F.max(F.when(F.col(COUNTS), row)).alias("before"), F.max(row).alias("after"))
+    moved = F.max(~F.col("before").eqNullSafe(F.col("after"))).over(Window.partitionBy(keys[0]))
+    both = F.array(*[F.struct(F.col(side).alias("row"), F.lit(side == "after").alias(COUNTS)) for side in ("before", "after")])
+    changed = latest.withColumn("moved", moved).where("moved").select(*keys, F.inline(both)).where("row IS NOT NULL")
+    return changed.select(*[c if c in keys else F.col(f"row.{c}") for c in events.columns], COUNTS)
 
 
 def _read(spark: SparkSession, root: str) -> DataFrame | None:
@@ -127,11 +102,15 @@ def read_gold(spark: SparkSession, root: str, batch: int | None = None) -> DataF
 def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: str | None, update: GoldUpdate) -> None:
     """Append one micro-batch's changed matches to silver, then the gold table that follows from them."""
     spark = changes.sparkSession
+    earlier = _read(spark, silver_root)
+    again = earlier is not None and not earlier.where(F.col(BATCH) == batch).isEmpty()
     changes.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(silver_root)
     silver = _read(spark, silver_root) if gold_root else None
     if silver is None:
         return
-    changed = silver.where(F.col(BATCH) == batch).drop(BATCH).dropDuplicates()
+    changed = silver.where(F.col(BATCH) == batch).drop(BATCH)
+    if again:
+        changed = changed.dropDuplicates()
     if changed.isEmpty():
         return
     gold = update(_gold_rows(spark, gold_root, before=batch), changed, COUNTS)
@@ -173,10 +152,18 @@ def start_upsert(
 ) -> StreamingQuery:
     """Keep the latest of the streamed events per key in silver (and the gold table when ``gold_root`` is set)."""
 
-    def handle(changes: DataFrame, batch: int) -> None:
-        store_changes(changes, batch, silver_root, gold_root, gold)
+    def handle(arrived: DataFrame, batch: int) -> None:
+        before = _read(arrived.sparkSession, silver_root)
+        if before is not None:
+            arrived.persist(StorageLevel.DISK_ONLY)  # read twice
+            low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
+            before = before.where(F.col(COUNTS) & (F.col(BATCH) < batch) & F.col(keys[0]).between(low, high)).select(*arrived.columns)
+        try:
+            store_changes(changed_matches(arrived, before, keys), batch, silver_root, gold_root, gold)
+        finally:
+            arrived.unpersist()
 
-    writer = changed_matches(events, keys).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -154,6 +154,13 @@ def test_micro_batch_stored_twice_changes_nothing(spark, tmp_path):
     assert (bag(upsert.read_silver(spark, silver)), bag(upsert.read_gold(spark, gold))) == once
 
 
+def test_no_rows_are_held_between_micro_batches(spark, tmp_path):
+    normalize_columns(spark.createDataFrame(events(1, 20), FEED_DDL)).write.parquet(str(tmp_path / "bronze"))
+    query = upsert.start_cdc_upsert(spark, *(str(tmp_path / name) for name in ("bronze", "silver", "ckpt")))
+    query.awaitTermination()
+    assert query.recentProgress and not any(progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_cut_off_micro_batch_is_completed(spark, tmp_path):
     landing, bronze, ckpt = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "ckpt")
     rows = events(1, 10) * 2  # made-up events that repeat exactly
