@@ -9,8 +9,9 @@ import re
 import pytest
 
 from crease.operators import bowling as operators
+from crease.operators import chases, ratings, replacements
 from crease.plans import inputs
-from crease.plans import batting, bowling, cleaning, live, matches, seasons
+from crease.plans import batting, bowling, cleaning, live, matches, players, seasons
 
 
 def plan(df) -> str:
@@ -75,3 +76,18 @@ def test_reports_run_without_python_evaluation(spark, mid_dir, report):
     text = plan(report(spark, mid_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        players.batting_order_report,
+    ],
+)
+def test_equal_balls_are_found_within_their_match(spark, small_dir, monkeypatch, report):
+    plans = []
+    for module in (chases, ratings, replacements):
+        monkeypatch.setattr(module, "stored", lambda df, name: plans.append(plan(df)) or df)
+    plans.append(plan(report(spark, small_dir)))
+    keys = re.findall(r"hashpartitioning\((.*)", "\n".join(plans))
+    assert keys and not any("extras_type" in key for key in keys)
