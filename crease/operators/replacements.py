@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.cleaning import distinct_balls
 from crease.sources.tables import stored
 
 #: Fewest balls that say enough of a batsman.
@@ -35,7 +36,7 @@ MEASURES = {
 
 def batting_styles(deliveries: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     """Every batsman with enough balls and their standardised measures, as an array; equal rows count once."""
-    faced = deliveries.where("match_key IS NOT NULL").distinct().groupBy(F.lower(F.trim("batsman")).alias("batsman"))
+    faced = distinct_balls(deliveries).groupBy(F.lower(F.trim("batsman")).alias("batsman"))
     shares = [(F.count_if(F.expr(test)) / F.count("*")).alias(name) for name, test in MEASURES.items()]
     known = stored(faced.agg(F.count("*").alias("balls"), *shares).where(F.col("balls") >= min_balls), "batting-shares")
     spread = known.agg(*[f(m).alias(f"{m}_{n}") for m in MEASURES for n, f in (("mean", F.mean), ("dev", F.stddev_pop), ("low", F.min), ("high", F.max))]).first()

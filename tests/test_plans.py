@@ -82,6 +82,7 @@ def test_reports_run_without_python_evaluation(spark, mid_dir, report):
     "report",
     [
         players.batting_order_report,
+        players.replacement_players,
     ],
 )
 def test_equal_balls_are_found_within_their_match(spark, small_dir, monkeypatch, report):
