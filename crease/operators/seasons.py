@@ -14,6 +14,7 @@ from crease.functions.metrics import BOWLER_CREDITED_MODES
 from crease.functions.numeric import ratio, round2
 from crease.functions.rolling import number_by_day, roll
 from crease.operators.bowling import facts_from_overs, over_level_facts
+from crease.operators.cleaning import distinct_balls
 
 #: log2 of the sketch size; 14 gives a relative standard error near 0.8%.
 DEFAULT_LG_K = 14
@@ -135,7 +136,7 @@ def season_points_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         F.count_if(~won & ~no_result).alias("lost"),
         F.count_if(no_result).alias("no_result"),
     )
-    innings = deliveries.distinct().groupBy("match_key", F.col("playing_batsman_team").alias("side")).agg(
+    innings = distinct_balls(deliveries).groupBy("match_key", F.col("playing_batsman_team").alias("side")).agg(
         F.sum("runs_total").alias("runs"),
         F.count_if(~F.coalesce(F.col("extras_type").isin(*NOT_BOWLED), F.lit(False))).alias("balls"),
     )
