@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.cleaning import distinct_balls
 from crease.sources.tables import stored
 
 FOLDS = 4
@@ -30,7 +31,7 @@ def chase_positions(deliveries: DataFrame) -> DataFrame:
 
     Repeated rows count once. The target is one more than the first innings' runs.
     """
-    overs = deliveries.where("match_key IS NOT NULL AND innings_order IN (1, 2)").distinct()
+    overs = distinct_balls(deliveries.where("innings_order IN (1, 2)"))
     overs = overs.groupBy("match_key", "innings_order", "bowling_over").agg(
         F.sum("runs_total").alias("runs"), F.count("player_out").alias("wickets")
     )
