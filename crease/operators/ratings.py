@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.cleaning import distinct_balls
 from crease.sources.tables import stored
 
 #: Weight of the penalty, as a number of balls.
@@ -104,7 +105,7 @@ def next_season_projection(deliveries: DataFrame, matches: DataFrame) -> DataFra
     and match before they meet the match list; the sums of each season are all that reaches Spark's driver.
     """
     names = [F.lower(F.trim(c)).alias(c) for c in ("batsman", "bowler")]
-    met = deliveries.distinct().groupBy("match_key", *names).agg(
+    met = distinct_balls(deliveries).groupBy("match_key", *names).agg(
         F.count("*").alias("balls"), F.sum("runs_batsman").alias("runs"), F.count("mode_of_dismissal").alias("dismissals")
     )
     sums = [F.sum(c).alias(c) for c in ("balls", "runs", "dismissals")]

@@ -82,6 +82,7 @@ def test_reports_run_without_python_evaluation(spark, mid_dir, report):
     "report",
     [
         players.batting_order_report,
+        players.next_season_projection,
         players.scorecard_reconciliation,
         players.chase_win_probability,
         seasons.season_points_table,
