@@ -12,6 +12,7 @@ their columns in different orders or have different ones.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,8 @@ _EMPTY_MARK = "\u0000"
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": _EMPTY_MARK, "mode": "PERMISSIVE", "enforceSchema": "false"}
 
-#: Header lines read by one job.
-_HEADERS_AT_ONCE = 64
+#: Header lines read at the same time, each by a small job of its own.
+_HEADERS_AT_ONCE = 16
 
 
 def write_csv_folder(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 0) -> None:
@@ -56,13 +57,10 @@ def header_layouts(spark: SparkSession, path: str) -> list[list[str]]:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = sorted(r["path"] for r in listing.where("length > 0").select("path").collect())
     layouts: dict[str, list[str]] = {}
-    for at in range(0, len(files), _HEADERS_AT_ONCE):
-        lines = [
-            spark.read.text(file).limit(1).select("value", F.lit(file).alias("file"))
-            for file in files[at : at + _HEADERS_AT_ONCE]
-        ]
-        for row in reduce(DataFrame.union, lines).collect():
-            layouts.setdefault(row["value"], []).append(row["file"])
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, first in zip(files, pool.map(lambda file: spark.read.text(file).first(), files)):
+            if first is not None:
+                layouts.setdefault(first["value"], []).append(file)
     return list(layouts.values())
 
 

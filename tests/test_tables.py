@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.sources import tables
-from crease.sources.csv import read_csv_folder, write_csv_folder
+from crease.sources.csv import header_layouts, read_csv_folder, write_csv_folder
 from crease.sources.tables import scan_table, table_comment, table_properties, write_table
 
 
@@ -93,3 +93,10 @@ def test_failed_change_of_columns_keeps_the_old_table(spark, tmp_path, monkeypat
         assert sorted(r.text for r in spark.table("probe_columns").collect()) == sorted(r.text for r in rows.collect())
     assert table_comment(spark, "probe_columns") == "new"
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("probe_columns__")]
+
+
+def test_headers_are_read_without_one_plan_over_many_files(spark, tmp_path, monkeypatch):
+    for name in ("a", "b", "a"):
+        write_csv_folder(spark.range(2).withColumnRenamed("id", name).coalesce(1), str(tmp_path), mode="append")
+    monkeypatch.setattr("pyspark.sql.DataFrame.union", None)
+    assert sorted(map(len, header_layouts(spark, str(tmp_path)))) == [1, 2]
