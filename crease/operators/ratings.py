@@ -101,29 +101,36 @@ def next_season_projection(deliveries: DataFrame, matches: DataFrame) -> DataFra
     """Runs and dismissals per 100 balls that each batsman and bowler can be expected to have next season.
 
     Recent seasons weigh more, and records are pulled towards the average, the more so the fewer balls they
-    have. Equal rows count once; a match belongs to its greatest season. Balls are summed per pair of players
-    and match before they meet the match list; the sums of each season are all that reaches Spark's driver.
+    have. Equal rows count once; a match belongs to its greatest season. Only balls of the seasons that weigh
+    something are sorted and summed; the sums of each season are all that reaches Spark's driver.
     """
-    names = [F.lower(F.trim(c)).alias(c) for c in ("batsman", "bowler")]
-    met = distinct_balls(deliveries).groupBy("match_key", *names).agg(
-        F.count("*").alias("balls"), F.sum("runs_batsman").alias("runs"), F.count("mode_of_dismissal").alias("dismissals")
+    played = deliveries.select("match_key").distinct()
+    dated = matches.groupBy("match_key").agg(F.max("season").alias("season")).where("season IS NOT NULL")
+    last = dated.join(played, "match_key", "left_semi").agg(F.max("season")).first()[0] or 0
+    weights = {last - i: weight for i, weight in enumerate(SEASON_WEIGHTS)}
+
+    # A hash join needs no sort, so balls of other seasons are gone before rows are sorted.
+    recent = deliveries.join(dated.where(F.col("season").isin(*weights)).hint("shuffle_hash"), "match_key")
+    names = [F.lower(F.trim(c)).alias("player") for c in ("batsman", "bowler")]
+    roles = F.array(*(F.struct(F.lit(role).alias("role"), name) for role, name in zip(("batsman", "bowler"), names)))
+    balls = distinct_balls(recent).select("season", "runs_batsman", "mode_of_dismissal", F.inline(roles))
+    records = stored(
+        balls.groupBy("role", "player", "season").agg(
+            F.count("*").alias("balls"), F.sum("runs_batsman").alias("runs"), F.count("mode_of_dismissal").alias("dismissals")
+        ),
+        "season-records",
     )
-    sums = [F.sum(c).alias(c) for c in ("balls", "runs", "dismissals")]
-    roles = F.array(*(F.struct(F.lit(role).alias("role"), F.col(role).alias("player")) for role in ("batsman", "bowler")))
-    dated = met.join(matches.groupBy("match_key").agg(F.max("season").alias("season")), "match_key").where("season IS NOT NULL")
-    records = stored(dated.select("season", "balls", "runs", "dismissals", F.inline(roles)).groupBy("role", "player", "season").agg(*sums), "season-records")
 
+    sums = [F.sum(c).alias(c) for c in ("balls", "runs", "dismissals")]
     seasons = {row.season: row for row in records.where("role = 'batsman'").groupBy("season").agg(*sums).collect()}
-    last = max(seasons, default=0)
-    weights = {last - i: weight for i, weight in enumerate(SEASON_WEIGHTS)}
-    total = {c: sum(weights[s] * row[c] for s, row in seasons.items() if s in weights) for c in ("balls", "runs", "dismissals")}
+    total = {c: sum(weights[s] * row[c] for s, row in seasons.items()) for c in ("balls", "runs", "dismissals")}
     weight = F.coalesce(*(F.when(F.col("season") == s, F.lit(w)) for s, w in weights.items()))
 
     def projected(column: str):
         average = total[column] / max(total["balls"], 1)
         return 100 * (F.sum(weight * F.col(column)) + AVERAGE_PLAY * average) / (F.sum(weight * F.col("balls")) + AVERAGE_PLAY)
 
-    return records.where(F.col("season") > last - len(SEASON_WEIGHTS)).groupBy("role", "player").agg(
+    return records.groupBy("role", "player").agg(
         F.lit(last + 1).cast("int").alias("season"), F.sum("balls").alias("balls"), projected("runs").alias("projected_runs_per_100"),
         projected("dismissals").alias("projected_dismissals_per_100"),
     )

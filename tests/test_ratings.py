@@ -84,3 +84,10 @@ def test_projection_over_whole_table(spark, request, folder):
 def test_projection_without_balls(spark, small_dir):
     balls, matches = inputs.deliveries(spark, small_dir), spark.read.parquet(f"{small_dir}/match_info.parquet")
     assert next_season_projection(balls.limit(0), matches).collect() == []
+
+
+def test_projection_sums_only_balls_of_seasons_that_count(spark, mid_dir):
+    found = players.next_season_projection(spark, mid_dir)
+    last = found.first().season - 1
+    records = spark.read.parquet(*found.inputFiles())
+    assert {r.season for r in records.select("season").distinct().collect()} == {last, last - 1, last - 2}
