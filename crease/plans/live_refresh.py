@@ -80,11 +80,13 @@ def run_live_refresh(
     max_files_per_trigger: int | None = None,
     gold: GoldUpdate | None = updated_bowling_facts,
     prepare: Callable[[DataFrame], DataFrame] = clean_changes,
+    with_earlier: bool = True,
 ) -> LiveLayout:
     """Process every feed file that has arrived, then stop; safe to call again later.
 
     ``gold`` brings the gold table up to date (None: no gold table);
-    ``prepare`` makes the silver rows from bronze ones.
+    ``prepare`` makes the silver rows from bronze ones; ``with_earlier`` tells whether ``gold``
+    needs the rows of changed matches that counted before.
     """
     layout = LiveLayout(root)
     ingest = start_bronze_ingest(
@@ -107,6 +109,7 @@ def run_live_refresh(
         gold=gold or updated_bowling_facts,
         max_files_per_trigger=max_files_per_trigger,
         prepare=prepare,
+        with_earlier=with_earlier,
     )
     upsert.awaitTermination()
     return layout
@@ -122,7 +125,7 @@ def run_scoreboard(spark: SparkSession, source_dir: str, root: str, **options) -
 def run_ball_history(spark: SparkSession, source_dir: str, root: str, **options) -> LiveLayout:
     """Bring the stored history of ball corrections up to date with the feed files, then stop."""
     history = replaced_by_match(ball_correction_history)
-    return run_live_refresh(spark, source_dir, root, keys=BALL_VERSION, gold=history, prepare=bowled_events, **options)
+    return run_live_refresh(spark, source_dir, root, keys=BALL_VERSION, gold=history, prepare=bowled_events, with_earlier=False, **options)
 
 
 #: Reports on the balls of both live feeds, by name, as stored tables that are brought up to date.
@@ -149,7 +152,7 @@ def run_two_feed_report(
         ).awaitTermination()
     balls, players = (bronze_stream(spark, bronze, max_files_per_trigger, declared=schema) for _, bronze, _, schema in feeds)
     start_upsert(
-        events_of_both(balls, players), layout.silver, layout.upsert_checkpoint, FEED_BALL, layout.gold, TWO_FEED_REPORTS[report]
+        events_of_both(balls, players), layout.silver, layout.upsert_checkpoint, FEED_BALL, layout.gold, TWO_FEED_REPORTS[report], with_earlier=False
     ).awaitTermination()
     return layout
 

@@ -3,7 +3,7 @@
 Each micro-batch compares its events with the rows that the silver table has of their matches and
 gets, for matches where something changed, the rows that counted before and those that count now:
 
-* both are appended to the silver table under the number of the micro-batch. Of all rows that ever
+* both (or only the latter, if the gold table doesn't need the others) are appended to the silver table under the number of the micro-batch. Of all rows that ever
   counted for a key, the one with the greatest sequence value is its latest
   (ties broken by the other columns), so older and replayed events change nothing;
 * the gold table takes back what the earlier rows contributed and adds what the new
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,20 +46,28 @@ def clean_changes(batch: DataFrame) -> DataFrame:
     return feed_changes(silver_feed(batch))
 
 
-def changed_matches(events: DataFrame, before: DataFrame | None, keys: Sequence[str], sequence: str = FEED_SEQUENCE) -> DataFrame:
+def changed_matches(
+    events: DataFrame, before: DataFrame | None, keys: Sequence[str], sequence: str = FEED_SEQUENCE, with_earlier: bool = True
+) -> DataFrame:
     """For every match in which ``events`` change a key, its latest rows before (``_counts`` false) and after (true).
 
     ``before`` has the columns of ``events`` and every row that ever counted, at least for the matches
     of the events. ``keys`` start with the match, by which rows are shuffled once for all steps.
+    Without ``with_earlier`` only the rows after are returned.
     """
     row = F.struct(sequence, *[c for c in events.columns if c not in keys and c != sequence])
     rows = events.withColumn(COUNTS, F.lit(False))
     if before is not None:
         rows = rows.unionByName(before.withColumn(COUNTS, F.lit(True)))
     latest = rows.repartition(keys[0]).groupBy(*keys).agg(F.max(F.when(F.col(COUNTS), row)).alias("before"), F.max(row).alias("after"))
-    moved = F.max(~F.col("before").eqNullSafe(F.col("after"))).over(Window.partitionBy(keys[0]))
-    both = F.array(*[F.struct(F.col(side).alias("row"), F.lit(side == "after").alias(COUNTS)) for side in ("before", "after")])
-    changed = latest.withColumn("moved", moved).where("moved").select(*keys, F.inline(both)).where("row IS NOT NULL")
+    if before is not None:  # else every match is new
+        moved = F.max(~F.col("before").eqNullSafe(F.col("after"))).over(Window.partitionBy(keys[0]))
+        latest = latest.withColumn("moved", moved).where("moved")
+    if before is None or not with_earlier:
+        changed = latest.select(*keys, F.col("after").alias("row"), F.lit(True).alias(COUNTS))
+    else:
+        both = F.array(*[F.struct(F.col(side).alias("row"), F.lit(side == "after").alias(COUNTS)) for side in ("before", "after")])
+        changed = latest.select(*keys, F.inline(both)).where("row IS NOT NULL")
     return changed.select(*[c if c in keys else F.col(f"row.{c}") for c in events.columns], COUNTS)
 
 
@@ -149,19 +156,19 @@ def start_upsert(
     gold: GoldUpdate = updated_bowling_facts,
     available_now: bool = True,
     processing_time: str | None = None,
+    with_earlier: bool = True,
 ) -> StreamingQuery:
-    """Keep the latest of the streamed events per key in silver (and the gold table when ``gold_root`` is set)."""
+    """Keep the latest of the streamed events per key in silver (and the gold table when ``gold_root`` is set).
+
+    ``with_earlier`` tells whether ``gold`` needs the rows of changed matches that counted before.
+    """
 
     def handle(arrived: DataFrame, batch: int) -> None:
         before = _read(arrived.sparkSession, silver_root)
         if before is not None:
-            arrived.persist(StorageLevel.DISK_ONLY)  # read twice
             low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
             before = before.where(F.col(COUNTS) & (F.col(BATCH) < batch) & F.col(keys[0]).between(low, high)).select(*arrived.columns)
-        try:
-            store_changes(changed_matches(arrived, before, keys), batch, silver_root, gold_root, gold)
-        finally:
-            arrived.unpersist()
+        store_changes(changed_matches(arrived, before, keys, with_earlier=with_earlier), batch, silver_root, gold_root, gold)
 
     writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -184,15 +191,16 @@ def start_cdc_upsert(
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
     prepare: Callable[[DataFrame], DataFrame] = clean_changes,
+    with_earlier: bool = True,
 ) -> StreamingQuery:
     """Stream the bronze feed table into the silver table (and the gold table when ``gold_root`` is set).
 
     ``prepare`` turns bronze rows into those that silver keeps the latest of. For ``schema`` see
-    :func:`bronze_stream`. The query's progress reports invalid events as the observed metrics ``feed``.
+    :func:`bronze_stream`, for ``with_earlier`` :func:`start_upsert`. The query's progress reports invalid events as the observed metrics ``feed``.
     """
     stream = bronze_stream(spark, bronze_dir, max_files_per_trigger, schema).observe(
         "feed",
         F.count_if(F.col("match_id").isNull()).alias("without_match_id"),
         F.count_if(parse_feed_time("match_date").isNull()).alias("without_valid_date"),
     )
-    return start_upsert(prepare(stream), silver_root, checkpoint_dir, keys, gold_root, gold, available_now, processing_time)
+    return start_upsert(prepare(stream), silver_root, checkpoint_dir, keys, gold_root, gold, available_now, processing_time, with_earlier)

@@ -84,3 +84,10 @@ def test_late_events_find_their_place_in_the_history(spark, tmp_path):
         [(1, "B", 4, 0, at(10), at(30)), (2, None, 4, 0, at(30), None)],
         [(1, "B", 4, 0, at(10), at(15)), (2, "B", 1, 0, at(15), at(20)), (3, "B", 4, 0, at(20), at(30)), (4, None, 4, 0, at(30), None)],
     ]
+
+
+def test_only_rows_that_count_are_stored(spark, tmp_path):
+    first, corrected = ([bowled(1, 1, 1, "B", 4)], [batted(1, 1, 1, "X")]), ([bowled(1, 1, 1, "B", 6, second=5)], [])
+    waves(spark, tmp_path, "live_batting_card", [first, corrected])
+    silver = spark.read.parquet(str(tmp_path / "live" / "silver"))
+    assert silver.where("_batch = 1").count() == 2 and silver.where("NOT _counts").isEmpty()
