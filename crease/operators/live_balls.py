@@ -52,10 +52,10 @@ def events_of_both(balls: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _complete_balls(latest: DataFrame) -> DataFrame:
-    """Balls that both feeds have, with the columns of both."""
+    """Balls that both feeds have, with the columns of both. Rows are shuffled once, by match, also for later steps."""
     bowled = F.max(F.when(~F.col(FROM_SCORER), F.struct("bowler", "runs", "extras"))).alias("bowled")
     batted = F.max(F.when(F.col(FROM_SCORER), F.struct("batsman", "mode_of_dismissal", "player_out"))).alias("batted")
-    return latest.groupBy(*BALL_KEY).agg(bowled, batted).where("bowled IS NOT NULL AND batted IS NOT NULL").select(*BALL_KEY, "bowled.*", "batted.*")
+    return latest.repartition("match_id").groupBy(*BALL_KEY).agg(bowled, batted).where("bowled IS NOT NULL AND batted IS NOT NULL").select(*BALL_KEY, "bowled.*", "batted.*")
 
 
 def live_batting_card(latest: DataFrame) -> DataFrame:

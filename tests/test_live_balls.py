@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from crease.operators import live_balls
 from crease.plans.live_refresh import live_gold, run_ball_history, run_two_feed_report
 from crease.schemas import FEED, PLAYER_FEED
 
@@ -91,3 +94,11 @@ def test_only_rows_that_count_are_stored(spark, tmp_path):
     waves(spark, tmp_path, "live_batting_card", [first, corrected])
     silver = spark.read.parquet(str(tmp_path / "live" / "silver"))
     assert silver.where("_batch = 1").count() == 2 and silver.where("NOT _counts").isEmpty()
+
+
+@pytest.mark.parametrize(("report", "shuffles"), [("live_batting_card", 1), ("live_wicket_facts", 2)])
+def test_balls_are_shuffled_once_by_match(spark, report, shuffles):
+    columns = "match_id long, inning int, over_no int, ball int, from_scorer boolean, bowler string, runs int, extras int"
+    latest = spark.createDataFrame([], columns + ", batsman string, mode_of_dismissal string, player_out string")
+    plan = getattr(live_balls, report)(latest)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles
