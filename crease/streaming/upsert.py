@@ -13,7 +13,8 @@ Apart from the previous gold table, a micro-batch reads only row groups whose ra
 overlaps with that of its events. No rows are held in memory between micro-batches.
 
 Both tables are only ever appended to. A micro-batch that runs again appends the same rows once
-more, and readers take equal rows of a micro-batch once. The tables belong to the checkpoint:
+more: readers take equal silver rows of a micro-batch once, and its last attempt at the gold table.
+The tables belong to the checkpoint:
 a stream that starts over with a new one needs new table folders.
 """
 
@@ -36,6 +37,8 @@ from crease.streaming.ingest import read_bronze
 
 #: Number of the micro-batch that appended a row, and whether the row counts since then or no longer.
 BATCH, COUNTS = "_batch", "_counts"
+#: How many times the micro-batch had begun to store the gold table before.
+ATTEMPT = "_attempt"
 
 #: Makes a gold table from the previous one (or None), the rows of changed matches, and the name of the column that tells which of them count now.
 GoldUpdate = Callable[[DataFrame | None, DataFrame, str], DataFrame]
@@ -92,8 +95,15 @@ def _gold_rows(spark: SparkSession, root: str, before: int | None = None) -> Dat
     stored = _read(spark, root)
     if stored is None:
         return None
-    last = (stored if before is None else stored.where(F.col(BATCH) < before)).agg(F.max(BATCH)).first()[0]
-    return None if last is None else stored.where(F.col(BATCH) == last).drop(BATCH).dropDuplicates()
+    earlier = stored if before is None else stored.where(F.col(BATCH) < before)
+    last = earlier.groupBy(BATCH).agg(F.max(ATTEMPT)).orderBy(F.desc(BATCH)).first()
+    return None if last is None else stored.where((F.col(BATCH) == last[0]) & (F.col(ATTEMPT) == last[1])).drop(BATCH, ATTEMPT)
+
+
+def _attempts(spark: SparkSession, root: str, batch: int) -> int:
+    stored = _read(spark, root)
+    last = None if stored is None else stored.where(F.col(BATCH) == batch).agg(F.max(ATTEMPT)).first()[0]
+    return 0 if last is None else last + 1
 
 
 def read_gold(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame | None:
@@ -121,7 +131,8 @@ def store_changes(changes: DataFrame, batch: int, silver_root: str, gold_root: s
     if changed.isEmpty():
         return
     gold = update(_gold_rows(spark, gold_root, before=batch), changed, COUNTS)
-    gold.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(gold_root)
+    attempt = _attempts(spark, gold_root, batch)
+    gold.withColumns({BATCH: F.lit(batch), ATTEMPT: F.lit(attempt)}).write.mode("append").partitionBy(BATCH, ATTEMPT).parquet(gold_root)
 
 
 def bronze_stream(

@@ -102,3 +102,9 @@ def test_balls_are_shuffled_once_by_match(spark, report, shuffles):
     latest = spark.createDataFrame([], columns + ", batsman string, mode_of_dismissal string, player_out string")
     plan = getattr(live_balls, report)(latest)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == shuffles
+
+
+def test_stored_history_is_read_without_a_shuffle(spark, tmp_path):
+    spark.createDataFrame([bowled(1, 1, 1, "B", 4)], FEED).write.parquet(str(tmp_path / "balls"))
+    gold = live_gold(spark, run_ball_history(spark, str(tmp_path / "balls"), str(tmp_path / "live")))
+    assert gold.count() == 1 and "Exchange" not in gold._jdf.queryExecution().executedPlan().toString()

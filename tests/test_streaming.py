@@ -171,3 +171,16 @@ def test_cut_off_micro_batch_is_completed(spark, tmp_path):
     for _ in range(2):
         _append_rescued(part, bronze_schema(spark, landing, ckpt))(files, 0)
         assert bag(read_bronze(spark, part)) == bag(read_bronze(spark, bronze)) and len(rows) == spark.read.parquet(part).where(f"{BATCH} = 0").count()
+
+
+def test_gold_of_a_cut_off_attempt_is_left_out(spark, tmp_path):
+    silver, gold = upsert_files(spark, tmp_path, [events(1, 20)])
+    expected = bag(upsert.read_gold(spark, gold))
+    # Made-up rest of an attempt that was cut off: a row that the whole table doesn't have.
+    stored = spark.read.parquet(gold).limit(1).replace({"B0": "B8", "B1": "B8", "B2": "B8", "B3": "B8", "B4": "B8"}, subset="bowler")
+    part = str(tmp_path / "cut_off")
+    stored.write.partitionBy("_batch", "_attempt").parquet(part)
+    changes = spark.read.parquet(silver).where("_batch = 0").drop("_batch")
+    rows = spark.createDataFrame(changes.collect(), changes.schema)
+    upsert.store_changes(rows, 0, silver, part, updated_bowling_facts)
+    assert bag(upsert.read_gold(spark, part)) == expected
